@@ -13,12 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymetrics.functions.dates import DEFAULT_AS_OF
 from staymetrics.plans import activations as A
+from staymetrics.plans import analytics as AN
 from staymetrics.plans import channels as CH
 from staymetrics.plans import churn as CU
 from staymetrics.plans import contracts as CO
 from staymetrics.plans import directory as DI
+from staymetrics.plans import profile as PR
+from staymetrics.plans import quality as QU
 from staymetrics.plans import sales as SA
-from staymetrics.publish.tables import publish_and_read
+from staymetrics.publish import refresh as RF
+from staymetrics.publish.tables import publish_and_read, publish_root, publish_table
+from staymetrics.sources import schema_check as SC
+from staymetrics.sources.schema_check import require_declared_schemas, schema_findings
 from staymetrics.session import configure_session
 from staymetrics.sources.tables import SourceTables
 
@@ -111,3 +117,223 @@ def activation_workflow_send(spark: SparkSession, root: str) -> DataFrame:
 
 def activation_credits(spark: SparkSession, root: str) -> DataFrame:
     return A.activation_credits(_sources(spark, root).wallets)
+
+
+# Building blocks of the reports, runnable on their own ------------------------------------
+
+
+def company_settings(spark: SparkSession, root: str) -> DataFrame:
+    return DI.company_settings(_sources(spark, root).companies)
+
+
+def tenant_names(spark: SparkSession, root: str) -> DataFrame:
+    return DI.tenant_names(_sources(spark, root).flow_orgs)
+
+
+def tenant_company_links(spark: SparkSession, root: str) -> DataFrame:
+    return DI.tenant_company_links(_sources(spark, root).flow_orgs)
+
+
+def company_first_contract(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    return CO.company_first_contract(t.companies, t.contracts, t.countries)
+
+
+def latest_booking_engine(spark: SparkSession, root: str) -> DataFrame:
+    return SA.latest_booking_engine(_sources(spark, root).reservations)
+
+
+def trailing_sales_windows(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return SA.trailing_sales_windows(_sources(spark, root).reservations, as_of)
+
+
+def channel_running_totals(spark: SparkSession, root: str) -> DataFrame:
+    return CH.channel_running_totals(_sources(spark, root).daily_indicators)
+
+
+def churn_window_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    return CU.churn_window_rows(t.contracts, t.daily_indicators)
+
+
+def human_attended_days(spark: SparkSession, root: str) -> DataFrame:
+    return CH.human_attended_days(_sources(spark, root).daily_indicators)
+
+
+def company_channel_flags(spark: SparkSession, root: str) -> DataFrame:
+    return CH.company_channel_flags(_sources(spark, root).daily_indicators)
+
+
+def bot_human_lifetime_sales(spark: SparkSession, root: str) -> DataFrame:
+    return SA.bot_human_lifetime_sales(_sources(spark, root).reservations)
+
+
+def round_report_floats(spark: SparkSession, root: str) -> DataFrame:
+    return SA.round_report_floats(_sources(spark, root).reservations)
+
+
+# Analytics ---------------------------------------------------------------------------------
+
+
+def last_activity_before_churn(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    return CU.last_activity_before_churn(t.contracts, t.daily_indicators)
+
+
+def tenant_run_stats(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    return AN.tenant_run_stats(t.flow_runs, t.flow_orgs)
+
+
+def inactive_enabled_companies(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    return QU.inactive_enabled_companies(t.companies, t.reservations, t.daily_indicators)
+
+
+def company_profile(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t = _sources(spark, root)
+    return publish_and_read(PR.company_profile(t, as_of), "company_profile", as_of=as_of)
+
+
+def normalized_engine_summary(spark: SparkSession, root: str) -> DataFrame:
+    return AN.normalized_engine_summary(_sources(spark, root).reservations)
+
+
+def monthly_engine_adoption(spark: SparkSession, root: str) -> DataFrame:
+    return AN.monthly_engine_adoption(_sources(spark, root).reservations)
+
+
+def monthly_company_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return AN.monthly_company_revenue(_sources(spark, root).reservations)
+
+
+def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    return AN.revenue_by_country(t.reservations, t.companies, t.contracts, t.countries)
+
+
+def booking_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return AN.booking_cohort_retention(_sources(spark, root).reservations)
+
+
+def channel_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return CH.channel_mix_by_month(_sources(spark, root).daily_indicators)
+
+
+def flow_run_success_rate(spark: SparkSession, root: str) -> DataFrame:
+    return AN.flow_run_success_rate(_sources(spark, root).flow_runs)
+
+
+def product_adoption_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    activations = A.all_activations(
+        t.attendance_conversations, t.daily_indicators, t.flow_orgs, t.flow_runs, t.flow_events, t.wallets
+    )
+    return A.product_adoption_summary(activations)
+
+
+def days_to_first_sale(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    return SA.days_to_first_sale(t.companies, t.reservations)
+
+
+def booking_engine_switches(spark: SparkSession, root: str) -> DataFrame:
+    return AN.booking_engine_switches(_sources(spark, root).reservations)
+
+
+def addon_churn_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    return CO.addon_churn_by_plan(t.flow_contracts, t.flow_plans)
+
+
+# Data quality ------------------------------------------------------------------------------
+
+
+def reservations_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the de-duplicated bookings as ``reservations_dedup`` and returns them."""
+    t = _sources(spark, root)
+    return _publish_plain(QU.reservations_dedup(t.reservations), "reservations_dedup")
+
+
+def conversations_dedup(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    return _publish_plain(QU.conversations_dedup(t.attendance_conversations), "conversations_dedup")
+
+
+def daily_indicators_dedup(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    return _publish_plain(QU.daily_indicators_dedup(t.daily_indicators), "daily_indicators_dedup")
+
+
+def reservation_price_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Writes clean and quarantined bookings and returns the list of invalid money texts."""
+    t = _sources(spark, root)
+    clean, quarantine = QU.split_by_money_validity(t.reservations)
+    target = publish_root(spark)
+    publish_table(clean, "reservations_clean", target)
+    publish_table(quarantine, "reservations_quarantine", target)
+    return QU.invalid_money_rows(t.reservations)
+
+
+def company_json_validation(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    return _publish_plain(DI.company_json_validation(t.companies), "company_json_validation")
+
+
+def tenant_id_array_validation(spark: SparkSession, root: str) -> DataFrame:
+    return DI.tenant_id_array_validation(_sources(spark, root).flow_orgs)
+
+
+def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    return _publish_plain(QU.orphan_reference_report(t), "orphan_reference_report")
+
+
+def source_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    """Returns the per-table check; fails after listing when a table does not match."""
+    configure_session(spark)
+    findings = schema_findings(spark, root)
+    result = SC.source_schema_check(spark, root)
+    if not all(ok for _, _, ok in findings):
+        _publish_plain(result, "source_schema_check")
+        require_declared_schemas(findings)
+    return result
+
+
+# Publishing and refresh --------------------------------------------------------------------
+
+# Example statement for sql_to_table: BRL revenue per booking currency.
+CURRENCY_REVENUE_SQL = """
+SELECT currency,
+       count(*) AS n_reservations,
+       sum(try_cast(total_price_brl AS double)) AS revenue_brl
+FROM reservations
+GROUP BY currency
+"""
+
+
+def publish_report_table(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Publishes the recent sales split as an atomically replaced table and reads it back."""
+    t = _sources(spark, root)
+    return publish_and_read(SA.recent_sales_split(t.reservations, as_of), "recent_sales_split", as_of=as_of)
+
+
+def sql_to_table(spark: SparkSession, root: str) -> DataFrame:
+    configure_session(spark)
+    return RF.sql_to_table(spark, root, CURRENCY_REVENUE_SQL, "revenue_by_currency", publish_root(spark))
+
+
+def refresh_reports(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    configure_session(spark)
+    return RF.refresh_reports(spark, root, publish_root(spark), as_of)
+
+
+def resume_refresh(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    configure_session(spark)
+    return RF.resume_refresh(spark, root, publish_root(spark), as_of)
+
+
+def _publish_plain(df: DataFrame, name: str) -> DataFrame:
+    spark = df.sparkSession
+    pub = publish_table(df, name, publish_root(spark))
+    return spark.read.parquet(pub.path)
