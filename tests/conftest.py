@@ -20,6 +20,11 @@ def sf001(data_dir) -> str:
     return os.path.join(data_dir, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_dir) -> str:
+    return os.path.join(data_dir, "odd")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("staymetrics-tests", cores=4)

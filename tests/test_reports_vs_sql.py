@@ -1,32 +1,22 @@
-"""Each report equals an independently written SQL statement over the same tables."""
+"""Each job with a reference SQL file equals that independently written statement."""
 
 from __future__ import annotations
 
 import pytest
 
 from staymetrics import jobs
-from staymetrics.plans.reference_sql import reference_sql
+from staymetrics.plans.reference_sql import available, reference_sql
 from tests.compare import assert_same_bag
 
-CHECKED = [
-    "company_directory",
-    "recent_sales_split",
-    "booking_engine_summary",
-    "channel_activation_dates",
-    "active_addon_contracts",
-    "product_activations",
-    "company_sales_scorecard",
-    "pre_churn_activity",
-    "activation_webchat",
-    "activation_whatsapp",
-    "activation_voice",
-    "activation_workflow",
-    "activation_workflow_send",
-    "activation_credits",
-]
 
-
-@pytest.mark.parametrize("name", CHECKED)
-def test_report_matches_sql(spark, sf001, name):
+@pytest.mark.parametrize("name", available())
+def test_job_matches_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same_bag(df, reference_sql(name), sf001)
+
+
+@pytest.mark.parametrize("name", available())
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
+    """The same check over tables seeded with NULLs, repeated rows and repeated keys."""
+    df = getattr(jobs, name)(spark, odd_dir)
+    assert_same_bag(df, reference_sql(name), odd_dir)
