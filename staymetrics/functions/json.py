@@ -20,7 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CONTAINER_OR_NULL = ("OBJECT", "ARRAY")
+# Variant type names (as given by schema_of_variant) that are not scalars.
+_NOT_SCALAR = "^(OBJECT|ARRAY|VOID)"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,10 +40,12 @@ def is_well_formed(text: Column | str) -> Column:
 
 
 def variant_scalar_text(value: Column) -> Column:
-    """Text of a variant scalar; NULL for JSON null, objects and arrays."""
-    kind = F.schema_of_variant(value)
-    is_scalar = ~(kind.startswith(_CONTAINER_OR_NULL[0]) | kind.startswith(_CONTAINER_OR_NULL[1]) | (kind == "VOID"))
-    return F.when(is_scalar, value.cast("string"))
+    """Text of a variant scalar; NULL for JSON null, objects and arrays.
+
+    The type is read once per value, so a pushed-down filter over this expression re-reads the
+    document as few times as possible.
+    """
+    return F.when(~F.schema_of_variant(value).rlike(_NOT_SCALAR), value.cast("string"))
 
 
 def path_of(*steps: str | int) -> str:

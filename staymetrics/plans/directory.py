@@ -18,7 +18,7 @@ NAME_LOCALES = ("pt-br", "en-us", "es-es", "text")
 
 def enabled_flag(disabled_raw):
     """A company is enabled when its ``disabled`` setting is missing or exactly 'false'."""
-    return disabled_raw.isNull() | (disabled_raw == F.lit("false"))
+    return F.coalesce(disabled_raw, F.lit("false")) == F.lit("false")
 
 
 def company_settings(companies: DataFrame) -> DataFrame:

@@ -52,6 +52,7 @@ def local_session(app_name: str = "staymetrics", cores: int | None = None) -> Sp
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", os.environ.get("STAYMETRICS_SHUFFLE_PARTITIONS", "8"))
         .config("spark.driver.memory", "8g")
     )
