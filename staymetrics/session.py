@@ -8,6 +8,7 @@ join strategy, partition coalescing and skew splitting follow the real data size
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -29,23 +30,30 @@ def configure_session(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_CHECKPOINT_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and stream state, as named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be shared storage set by the operator. Only when the setting is
-    absent (a local session, as in tests) is a fresh local folder created and recorded.
+    On a cluster this must be shared storage set by the operator; the folder itself (not a
+    per-application subfolder) is returned, so stream state found there survives restarts.
+    Only a local session without the setting (as in tests) gets a fresh local folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-        value = tempfile.mkdtemp(prefix="staymetrics-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+        value = _LOCAL_CHECKPOINT_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="staymetrics-ckpt-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
+    return value.rstrip("/")
 
 
-def local_session(app_name: str = "staymetrics", cores: int | None = None) -> SparkSession:
+def local_session(
+    app_name: str = "staymetrics", cores: int | None = None, checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session with the report settings, for development and tests."""
     master = f"local[{cores}]" if cores else "local[*]"
     builder = (
@@ -56,8 +64,29 @@ def local_session(app_name: str = "staymetrics", cores: int | None = None) -> Sp
         .config("spark.sql.shuffle.partitions", os.environ.get("STAYMETRICS_SHUFFLE_PARTITIONS", "8"))
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return configure_session(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Jobs that run Python code inside tasks (grouped pandas state) need it; this does what
+    ``--py-files`` does at submission, for sessions started without it.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or sc.getConf().get("spark.submit.pyFiles", ""):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive_base = os.path.join(tempfile.mkdtemp(prefix="staymetrics-pkg-"), "staymetrics")
+    archive = shutil.make_archive(archive_base, "zip", root_dir=os.path.dirname(package_dir), base_dir="staymetrics")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

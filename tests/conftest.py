@@ -27,7 +27,7 @@ def odd_dir(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("staymetrics-tests", cores=4)
+    session = local_session("staymetrics-tests", cores=4, checkpoint_dir=tempfile.mkdtemp(prefix="staymetrics-ckpt-"))
     session.conf.set("spark.sql.shuffle.partitions", "8")
     session.conf.set("spark.staymetrics.publish.root", tempfile.mkdtemp(prefix="staymetrics-publish-"))
     yield session
