@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from staymetrics.functions.dates import DEFAULT_AS_OF
 from staymetrics.plans import activations as A
 from staymetrics.plans import analytics as AN
+from staymetrics.plans import approximate as AP
 from staymetrics.plans import channels as CH
 from staymetrics.plans import churn as CU
 from staymetrics.plans import contracts as CO
 from staymetrics.plans import directory as DI
+from staymetrics.plans import links as LI
 from staymetrics.plans import profile as PR
 from staymetrics.plans import quality as QU
 from staymetrics.plans import sales as SA
@@ -25,8 +27,9 @@ from staymetrics.publish import refresh as RF
 from staymetrics.publish.tables import publish_and_read, publish_root, publish_table
 from staymetrics.sources import schema_check as SC
 from staymetrics.sources.schema_check import require_declared_schemas, schema_findings
-from staymetrics.session import configure_session
-from staymetrics.sources.tables import SourceTables
+from staymetrics.operators.dedup import with_file_order
+from staymetrics.session import checkpoint_root, configure_session
+from staymetrics.sources.tables import SourceTables, read_table
 
 
 def _sources(spark: SparkSession, root: str) -> SourceTables:
@@ -337,3 +340,35 @@ def _publish_plain(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     pub = publish_table(df, name, publish_root(spark))
     return spark.read.parquet(pub.path)
+
+
+# Approximate analytics, sampling and clusters ------------------------------------------------
+
+
+def approx_companies_per_engine(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_companies_per_engine(_sources(spark, root).reservations)
+
+
+def approx_monthly_bookers(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_monthly_bookers(_sources(spark, root).reservations)
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return AP.approx_price_quantiles(_sources(spark, root).reservations)
+
+
+def approx_heavy_booking_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Companies with at least 1% of all bookings; the total is counted first (from file footers)."""
+    reservations = _sources(spark, root).reservations
+    return AP.heavy_booking_companies(reservations, reservations.count())
+
+
+def booking_sample(spark: SparkSession, root: str) -> DataFrame:
+    configure_session(spark)
+    return AP.booking_sample(with_file_order(read_table(spark, root, "reservations")))
+
+
+def company_link_components(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    checkpoint_root(spark)
+    return LI.company_link_components(t.companies, t.flow_orgs, t.wallets)

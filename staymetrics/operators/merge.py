@@ -1,0 +1,30 @@
+"""Keyed upserts: merging a batch of rows into a table keyed by some columns.
+
+The newest batch row per key (by a given order) wholly replaces the table's row for that key,
+and keys not in the table are inserted. Merging the same batch twice gives the same table, so
+a replayed batch changes nothing. NULL key parts are key values of their own.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from staymetrics.operators.dedup import last_per_key
+
+
+def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The table after merging ``batch`` into ``target``.
+
+    ``batch`` carries the ``order`` columns (its rows' arrival order); the result has the
+    target's columns. Within a batch the last row per key wins; batch rows replace target rows.
+    """
+    latest = last_per_key(batch, keys, order)
+    if target is None:
+        return latest
+    latest = latest.select(*target.columns)
+    key_rows = latest.select(*keys)
+    on = reduce(lambda a, b: a & b, [target[k].eqNullSafe(key_rows[k]) for k in keys])
+    kept = target.join(key_rows, on, "left_anti")
+    return kept.unionByName(latest)

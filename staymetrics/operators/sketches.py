@@ -1,0 +1,53 @@
+"""Distinct counts from mergeable sketches, exact for small groups.
+
+Each group gets an HLL sketch (combined map-side, a few kilobytes per group). Groups whose
+estimate is small are then counted exactly from their distinct (group, value) pairs, so a small
+group's count carries no sketch error while large groups keep the sketch estimate (about 1%
+relative error at the default precision).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SKETCH_LG_K = 14
+EXACT_UP_TO = 100
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def distinct_counts(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    count_name: str,
+    distinct_name: str,
+    exact_up_to: int = EXACT_UP_TO,
+    lg_k: int = SKETCH_LG_K,
+) -> DataFrame:
+    """Per group: the row count and the number of distinct non-NULL ``value``s.
+
+    NULL key values form groups of their own.
+    """
+    keys = list(keys)
+    est = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(count_name),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).alias("_estimate"),
+    )
+    margin = 2 * exact_up_to
+    small = est.where(F.col("_estimate") <= margin).select(*keys)
+    pairs = df.where(F.col(value).isNotNull()).select(*keys, value).distinct()
+    in_small = pairs.join(small, _null_safe_on(pairs, small, keys), "left_semi")
+    exact = in_small.groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact"))
+    joined = est.join(exact, _null_safe_on(est, exact, keys), "left")
+    return joined.select(
+        *[est[k] for k in keys],
+        est[count_name],
+        F.coalesce(exact["_exact"], est["_estimate"]).cast("long").alias(distinct_name),
+    )
