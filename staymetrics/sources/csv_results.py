@@ -13,7 +13,13 @@ def read_csv_result(spark: SparkSession, path: str, schema: StructType | None =
     declared schema: inference needs an extra pass over the files and can turn identifiers such
     as phone numbers or tax ids into numbers.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -22,5 +28,14 @@ def read_csv_result(spark: SparkSession, path: str, schema: StructType | None =
 
 
 def write_csv_result(df: DataFrame, path: str) -> None:
-    """Export a result as CSV with a header (the format :func:`read_csv_result` reads)."""
-    df.write.option("header", True).option("escape", '"').csv(path)
+    """Export a result as CSV with a header (the format :func:`read_csv_result` reads).
+
+    Surrounding spaces are kept, since they can be part of a value such as an engine name.
+    """
+    (
+        df.write.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
