@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from staymetrics.plans import churn as CU
 from staymetrics.plans import contracts as CO
 from staymetrics.plans import directory as DI
 from staymetrics.plans import sales as SA
-from staymetrics.publish.tables import Publication, publications, publish_report
+from staymetrics.publish.tables import Publication, publications, publish_report, record_publications, write_version
 from staymetrics.sources.schema_check import require_declared_schemas, schema_findings
 from staymetrics.sources.tables import SourceTables
 
@@ -57,6 +58,8 @@ REPORTS: dict[str, ReportBuilder] = {
     "company_sales_scorecard": lambda t, as_of: SA.company_sales_scorecard(t.companies, t.reservations, as_of),
     "pre_churn_activity": lambda t, as_of: CU.pre_churn_activity(t.contracts, t.daily_indicators),
 }
+# Report versions written at the same time during a refresh.
+MAX_CONCURRENT_WRITES = 8
 # Reports that read tenant company-id lists and must not run when one is malformed.
 TENANT_LIST_READERS = {"company_directory", "product_activations"}
 
@@ -92,12 +95,33 @@ def publish_reports(
     run_id: str,
     reports: dict[str, ReportBuilder] | None = None,
 ) -> list[Publication]:
-    """Publish the named reports in order, stopping at the first failure."""
+    """Publish the named reports in order, stopping at the first failure.
+
+    The reports' new versions are written concurrently (one Spark job each), then made visible
+    in report order up to the first report that failed; that report and all later ones keep
+    their previous content, and the first failure is raised.
+    """
     reports = reports or REPORTS
-    done = []
-    for name in names:
-        df = round_double_columns(reports[name](tables, as_of))
-        done.append(publish_report(df, name, target, as_of, run_id))
+    spark = tables.spark
+    frames = [(name, round_double_columns(reports[name](tables, as_of))) for name in names]
+    with ThreadPoolExecutor(max_workers=max(1, min(len(frames), MAX_CONCURRENT_WRITES))) as pool:
+        futures = [pool.submit(write_version, df, name, target, as_of, run_id) for name, df in frames]
+        outcomes = []
+        for future in futures:
+            try:
+                outcomes.append((future.result(), None))
+            except Exception as exc:
+                outcomes.append((None, exc))
+    done: list[Publication] = []
+    failure = None
+    for pub, exc in outcomes:
+        if exc is not None:
+            failure = exc
+            break
+        done.append(pub)
+    record_publications(spark, target, done)
+    if failure is not None:
+        raise failure
     return done
 
 

@@ -6,6 +6,7 @@ table through the log, so they see the previous version until the new one is com
 write leaves the previous content readable, and a schema change needs no migration. The log
 records the as-of date of each publication, which is what lets a stopped refresh resume.
 
+The log is partitioned by table name, so resolving one table reads only that table's entries.
 Old versions are kept; removing them is a retention decision for the operator.
 """
 
@@ -61,28 +62,40 @@ def _log_path(root: str) -> str:
     return f"{root}/{LOG_FOLDER}"
 
 
-def publish_table(
-    df: DataFrame,
-    name: str,
-    root: str,
-    as_of: dt.date | None = None,
-    run_id: str | None = None,
-) -> Publication:
-    """Write ``df`` as the new whole content of table ``name`` and record it in the log.
+def write_version(df: DataFrame, name: str, root: str, as_of: dt.date | None = None, run_id: str | None = None) -> Publication:
+    """Write ``df`` as a new, not yet visible version of table ``name``.
 
     The row count is observed during the write itself, so the data is computed once.
     """
-    spark = df.sparkSession
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version = now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     path = f"{root}/{name}/version={version}"
     observation = Observation(f"publish_{name}_{version}")
-    observed = df.observe(observation, F.count(F.lit(1)).alias("n_rows"))
-    observed.write.mode("errorifexists").parquet(path)
-    n_rows = int(observation.get["n_rows"])
-    entry = spark.createDataFrame([(name, version, path, n_rows, as_of, run_id, now)], LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(_log_path(root))
-    return Publication(name, version, path, n_rows, as_of, run_id)
+    df.observe(observation, F.count(F.lit(1)).alias("n_rows")).write.mode("errorifexists").parquet(path)
+    return Publication(name, version, path, int(observation.get["n_rows"]), as_of, run_id)
+
+
+def record_publications(spark: SparkSession, root: str, done: list[Publication]) -> None:
+    """Make written versions visible: one append to the log for all of them."""
+    if not done:
+        return
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = [(p.table_name, p.version, p.path, p.n_rows, p.as_of, p.run_id, now) for p in done]
+    entries = spark.createDataFrame(rows, LOG_SCHEMA)
+    entries.coalesce(1).write.mode("append").partitionBy("table_name").parquet(_log_path(root))
+
+
+def publish_table(
+    df: DataFrame,
+    name: str,
+    root: str,
+    as_of: dt.date | None = None,
+    run_id: str | None = None,
+) -> Publication:
+    """Write ``df`` as the new whole content of table ``name`` and record it in the log."""
+    pub = write_version(df, name, root, as_of, run_id)
+    record_publications(df.sparkSession, root, [pub])
+    return pub
 
 
 def publish_report(
@@ -128,5 +141,6 @@ def publish_and_read(df: DataFrame, name: str, root: str | None = None, as_of: d
     """Publish a report and return the published table as read back."""
     spark = df.sparkSession
     root = root or publish_root(spark)
-    pub = publish_report(df, name, root, as_of)
-    return spark.read.parquet(pub.path)
+    rounded = round_double_columns(df)
+    pub = publish_table(rounded, name, root, as_of)
+    return spark.read.schema(rounded.schema).parquet(pub.path)
