@@ -13,6 +13,7 @@ Old versions are kept; removing them is a retention decision for the operator.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from staymetrics.functions.rounding import round_double_columns
 
+LOG = logging.getLogger("staymetrics.publish")
+
 PUBLISH_ROOT_SETTING = "spark.staymetrics.publish.root"
 LOG_FOLDER = "_publications"
 
@@ -83,6 +86,8 @@ def record_publications(spark: SparkSession, root: str, done: list[Publication])
     rows = [(p.table_name, p.version, p.path, p.n_rows, p.as_of, p.run_id, now) for p in done]
     entries = spark.createDataFrame(rows, LOG_SCHEMA)
     entries.coalesce(1).write.mode("append").partitionBy("table_name").parquet(_log_path(root))
+    for p in done:
+        LOG.info("published %s: %d rows (version %s)", p.table_name, p.n_rows, p.version)
 
 
 def publish_table(
