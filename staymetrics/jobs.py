@@ -372,3 +372,7 @@ def company_link_components(spark: SparkSession, root: str) -> DataFrame:
     t = _sources(spark, root)
     checkpoint_root(spark)
     return LI.company_link_components(t.companies, t.flow_orgs, t.wallets)
+
+
+def daily_booking_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return AN.daily_booking_anomalies(_sources(spark, root).reservations)

@@ -178,3 +178,41 @@ def booking_engine_switches(reservations: DataFrame) -> DataFrame:
         .join(engines, "company_id")
         .select("company_id", "n_bookings", "n_engines", "n_switches", "first_engine", "last_engine")
     )
+
+
+BASELINE_DAYS = 28
+ANOMALY_Z = 3.0
+
+
+def daily_booking_anomalies(reservations: DataFrame, days: int = BASELINE_DAYS, z: float = ANOMALY_Z) -> DataFrame:
+    """Company-days whose booking count is far above the company's previous ``days`` days.
+
+    Bookings are counted per company and day, then a range window over the day number sums the
+    counts and their squares over the ``days`` calendar days before each day (days without
+    bookings add zero), giving the baseline mean and population standard deviation. Each
+    company's window holds one row per day with bookings.
+    """
+    per_day = reservations.groupBy("company_id", F.to_date("reservation_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    day_number = F.datediff(F.col("day"), F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("company_id").orderBy(day_number).rangeBetween(-days, -1)
+    with_sums = per_day.select(
+        "company_id",
+        "day",
+        "n",
+        F.coalesce(F.sum("n").over(w), F.lit(0)).cast("double").alias("_s"),
+        F.coalesce(F.sum(F.col("n") * F.col("n")).over(w), F.lit(0)).cast("double").alias("_ss"),
+    )
+    mean = F.col("_s") / F.lit(float(days))
+    variance = F.greatest(F.col("_ss") / F.lit(float(days)) - mean * mean, F.lit(0.0))
+    scored = with_sums.select("company_id", "day", "n", mean.alias("mean"), F.sqrt(variance).alias("std"))
+    anomaly = (F.col("std") > 0) & ((F.col("n") - F.col("mean")) / F.col("std") > F.lit(z))
+    return scored.select(
+        "company_id",
+        "day",
+        "n",
+        round_half_even(F.col("mean"), 4).alias("mean"),
+        round_half_even(F.col("std"), 4).alias("std"),
+        F.coalesce(anomaly, F.lit(False)).alias("anomaly"),
+    )
