@@ -30,11 +30,6 @@ def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
-def days_from_to(start: Column, end: Column) -> Column:
-    """Whole days from the date of ``start`` to the date of ``end`` (negative when earlier)."""
-    return F.datediff(F.to_date(end), F.to_date(start))
-
-
 def date_text(value: Column) -> Column:
     """The date of a timestamp or date as text yyyy-MM-dd."""
     return F.date_format(F.to_date(value), "yyyy-MM-dd")

@@ -23,6 +23,7 @@ from staymetrics.plans import links as LI
 from staymetrics.plans import profile as PR
 from staymetrics.plans import quality as QU
 from staymetrics.plans import sales as SA
+from staymetrics.plans import segments as SG
 from staymetrics.publish import refresh as RF
 from staymetrics.publish.tables import publish_and_read, publish_root, publish_table
 from staymetrics.sources import schema_check as SC
@@ -376,3 +377,9 @@ def company_link_components(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_booking_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return AN.daily_booking_anomalies(_sources(spark, root).reservations)
+
+
+def company_activity_segments(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    checkpoint_root(spark)
+    return SG.company_activity_segments(t.daily_indicators)
