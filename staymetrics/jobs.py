@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from staymetrics.functions.dates import DEFAULT_AS_OF
+from staymetrics.operators.dedup import with_file_order
 from staymetrics.plans import activations as A
 from staymetrics.plans import analytics as AN
 from staymetrics.plans import approximate as AP
@@ -26,10 +27,9 @@ from staymetrics.plans import sales as SA
 from staymetrics.plans import segments as SG
 from staymetrics.publish import refresh as RF
 from staymetrics.publish.tables import publish_and_read, publish_root, publish_table
+from staymetrics.session import checkpoint_root, configure_session
 from staymetrics.sources import schema_check as SC
 from staymetrics.sources.schema_check import require_declared_schemas, schema_findings
-from staymetrics.operators.dedup import with_file_order
-from staymetrics.session import checkpoint_root, configure_session
 from staymetrics.sources.tables import SourceTables, read_table
 
 
@@ -383,3 +383,8 @@ def company_activity_segments(spark: SparkSession, root: str) -> DataFrame:
     t = _sources(spark, root)
     checkpoint_root(spark)
     return SG.company_activity_segments(t.daily_indicators)
+
+
+def company_revenue_forecast(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t = _sources(spark, root)
+    return SA.company_revenue_forecast(t.companies, t.reservations, as_of)

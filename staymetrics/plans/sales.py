@@ -182,3 +182,38 @@ def round_report_floats(reservations: DataFrame) -> DataFrame:
     return reservations.select(
         "id", "currency", round_half_even(money(F.col("total_price_brl")), 2).alias("price_rounded")
     )
+
+
+FORECAST_HORIZON_DAYS = 30
+FORECAST_HISTORY_DAYS = 90
+
+
+def company_revenue_forecast(
+    companies: DataFrame,
+    reservations: DataFrame,
+    as_of: dt.date | str | None = DEFAULT_AS_OF,
+    horizon: int = FORECAST_HORIZON_DAYS,
+    history: int = FORECAST_HISTORY_DAYS,
+    cap: float = PRICE_CAP,
+) -> DataFrame:
+    """BRL sales revenue expected in the ``horizon`` days after ``as_of`` for every company.
+
+    The forecast is the company's daily revenue rate from sales (bookings de-duplicated by id
+    and priced below ``cap``, as in the scorecard) over the ``history`` days up to and including
+    ``as_of``, times ``horizon``. Companies without sales in that period get 0.
+    """
+    days = _days_before(as_of)
+    recent = capped_sales(reservations.where((days >= 0) & (days < history)).dropDuplicates(["id"]), cap)
+    per_company = recent.groupBy("company_id").agg(
+        F.coalesce(F.sum("price"), F.lit(0.0)).alias("history_revenue"),
+        F.count(F.lit(1)).alias("history_bookings"),
+    )
+    out = companies.select("company_id").join(per_company, "company_id", "left").select(
+        "company_id",
+        F.coalesce(F.col("history_bookings"), F.lit(0)).alias("history_bookings"),
+        F.coalesce(F.col("history_revenue"), F.lit(0.0)).alias("history_revenue"),
+        (F.coalesce(F.col("history_revenue"), F.lit(0.0)) / F.lit(float(history)) * F.lit(float(horizon))).alias(
+            "forecast_revenue"
+        ),
+    )
+    return round_double_columns(out)

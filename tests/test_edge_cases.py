@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from staymetrics.functions import json as J
 from staymetrics.functions.money import is_valid_money, money
