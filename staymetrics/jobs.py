@@ -18,6 +18,7 @@ from staymetrics.plans import analytics as AN
 from staymetrics.plans import approximate as AP
 from staymetrics.plans import channels as CH
 from staymetrics.plans import churn as CU
+from staymetrics.plans import churn_risk as CR
 from staymetrics.plans import contracts as CO
 from staymetrics.plans import directory as DI
 from staymetrics.plans import links as LI
@@ -388,3 +389,8 @@ def company_activity_segments(spark: SparkSession, root: str) -> DataFrame:
 def company_revenue_forecast(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     t = _sources(spark, root)
     return SA.company_revenue_forecast(t.companies, t.reservations, as_of)
+
+
+def churn_risk_scores(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t = _sources(spark, root)
+    return CR.churn_risk_scores(t.contracts, t.daily_indicators, as_of)
