@@ -5,7 +5,7 @@ before the churn time (label 1), and contracts that did not, described by the 90
 the as-of date (label 0). Features are log-scaled counter totals plus the number of active days,
 built with the same look-back join as the pre-churn report. A logistic regression (Spark ML,
 trained on the executors) is fitted on a deterministic 80% of contracts, its ranking quality is
-measured on the other 20% (area under the ROC curve, logged), and active contracts are scored
+measured on the other 20% (area under the ROC curve from a score histogram, logged), and active contracts are scored
 with their activity before the as-of date.
 """
 
@@ -16,7 +16,6 @@ import logging
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -56,6 +55,32 @@ def churn_examples(
     return anchors.join(activity, "contract_id", "left").fillna(0.0, subset=FEATURE_COLUMNS)
 
 
+AUC_BINS = 1000
+
+
+def area_under_roc(predictions: DataFrame, label: str = "label", score: str = "score", bins: int = AUC_BINS) -> float:
+    """Area under the ROC curve from a histogram of scores in ``[0, 1]``.
+
+    Positives and negatives are counted per score bin by one aggregation (at most ``bins`` rows
+    reach the driver); a negative and a positive in the same bin count as a tie.
+    """
+    b = F.least(F.floor(F.col(score) * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    hist = (
+        predictions.groupBy(b.alias("b"))
+        .agg(F.sum(F.col(label)).alias("pos"), F.sum(F.lit(1.0) - F.col(label)).alias("neg"))
+        .collect()
+    )
+    pos_total = sum(r.pos for r in hist)
+    neg_total = sum(r.neg for r in hist)
+    if not pos_total or not neg_total:
+        return float("nan")
+    above, wins = 0.0, 0.0
+    for r in sorted(hist, key=lambda r: r.b, reverse=True):
+        wins += r.neg * (above + 0.5 * r.pos)
+        above += r.pos
+    return wins / (pos_total * neg_total)
+
+
 def _is_holdout():
     return F.pmod(F.xxhash64(F.col("contract_id")), F.lit(HOLDOUT_BUCKETS)) == 0
 
@@ -69,8 +94,10 @@ def fit_churn_model(examples: DataFrame):
         ]
     )
     model = pipeline.fit(examples.where(~_is_holdout()))
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
-    auc = evaluator.evaluate(model.transform(examples.where(_is_holdout())))
+    held_out = model.transform(examples.where(_is_holdout())).select(
+        "label", vector_to_array("probability")[1].alias("score")
+    )
+    auc = area_under_roc(held_out)
     LOG.info("churn model held-out area under ROC: %.4f", auc)
     return model, auc
 

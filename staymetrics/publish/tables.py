@@ -18,7 +18,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -68,14 +68,15 @@ def _log_path(root: str) -> str:
 def write_version(df: DataFrame, name: str, root: str, as_of: dt.date | None = None, run_id: str | None = None) -> Publication:
     """Write ``df`` as a new, not yet visible version of table ``name``.
 
-    The row count is observed during the write itself, so the data is computed once.
+    The row count is read back from the written files' Parquet footers, so the data is computed
+    once and counting costs no scan of the rows.
     """
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version = now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     path = f"{root}/{name}/version={version}"
-    observation = Observation(f"publish_{name}_{version}")
-    df.observe(observation, F.count(F.lit(1)).alias("n_rows")).write.mode("errorifexists").parquet(path)
-    return Publication(name, version, path, int(observation.get["n_rows"]), as_of, run_id)
+    df.write.mode("errorifexists").parquet(path)
+    n_rows = df.sparkSession.read.schema(df.schema).parquet(path).count()
+    return Publication(name, version, path, int(n_rows), as_of, run_id)
 
 
 def record_publications(spark: SparkSession, root: str, done: list[Publication]) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from staymetrics.plans.churn_risk import churn_examples, churn_risk_scores, fit_churn_model
+from staymetrics.plans.churn_risk import area_under_roc, churn_examples, churn_risk_scores, fit_churn_model
 from staymetrics.sources.schemas import COUNTER_COLUMNS, SOURCE_SCHEMAS
 
 
@@ -40,3 +40,12 @@ def test_model_learns_activity_signal(spark):
     assert len(scores) == 200
     assert all(0.0 <= r.churn_risk <= 1.0 for r in scores)
     assert {r.scored_at for r in scores} == {as_of}
+
+
+def test_area_under_roc_matches_pair_count(spark):
+    # Made-up scores for the test, with ties inside one histogram bin.
+    rows = [(1.0, 0.9), (1.0, 0.7), (0.0, 0.7), (0.0, 0.2), (1.0, 0.2), (0.0, 0.1)]
+    pairs = [(p, n) for lp, p in rows if lp == 1.0 for ln, n in rows if ln == 0.0]
+    want = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p, n in pairs) / len(pairs)
+    df = spark.createDataFrame(rows, "label double, score double")
+    assert abs(area_under_roc(df) - want) < 1e-12
