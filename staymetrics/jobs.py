@@ -394,3 +394,11 @@ def company_revenue_forecast(spark: SparkSession, root: str, as_of: dt.date = DE
 def churn_risk_scores(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     t = _sources(spark, root)
     return CR.churn_risk_scores(t.contracts, t.daily_indicators, as_of)
+
+
+def revenue_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    return AN.revenue_by_currency(_sources(spark, root).reservations)
+
+
+def engine_price_mix(spark: SparkSession, root: str) -> DataFrame:
+    return AN.engine_price_mix(_sources(spark, root).reservations)

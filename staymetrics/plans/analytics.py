@@ -216,3 +216,37 @@ def daily_booking_anomalies(reservations: DataFrame, days: int = BASELINE_DAYS,
         round_half_even(F.col("std"), 4).alias("std"),
         F.coalesce(anomaly, F.lit(False)).alias("anomaly"),
     )
+
+
+def revenue_by_currency(reservations: DataFrame) -> DataFrame:
+    """Per booking currency: bookings, companies, revenue in that currency and in BRL.
+
+    Bookings are reduced per currency and company first, so companies are counted as rows of
+    that reduced set.
+    """
+    per_company = reservations.groupBy("currency", "company_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(money(F.col("total_price"))).alias("local"),
+        F.sum(money(F.col("total_price_brl"))).alias("brl"),
+    )
+    out = per_company.groupBy("currency").agg(
+        F.sum("n").alias("n_reservations"),
+        F.count(F.lit(1)).alias("n_companies"),
+        F.sum("local").alias("revenue_local"),
+        F.sum("brl").alias("revenue_brl"),
+    )
+    return round_double_columns(out)
+
+
+def engine_price_mix(reservations: DataFrame) -> DataFrame:
+    """Per booking engine (as stored) and currency: bookings and their share of the engine's
+    bookings, to spot engines that price outside BRL. The share window runs over the reduced
+    (engine, currency) rows."""
+    counts = reservations.groupBy("booking_engine", "currency").agg(F.count(F.lit(1)).alias("n_reservations"))
+    engine_total = F.sum("n_reservations").over(Window.partitionBy("booking_engine"))
+    return counts.select(
+        "booking_engine",
+        "currency",
+        "n_reservations",
+        round_half_even(F.col("n_reservations") / engine_total, 4).alias("share"),
+    )
