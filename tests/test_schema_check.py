@@ -35,3 +35,25 @@ def test_retyped_column_fails(spark, data_dir):
         jobs.source_schema_check(spark, root)
     with pytest.raises(SourceSchemaError):
         RF.refresh_reports(spark, root, tempfile.mkdtemp(prefix="schema-target-"))
+
+
+def test_malformed_tenant_list_blocks_refresh(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.001")
+    root = tempfile.mkdtemp(prefix="tenants-")
+    for name in SOURCE_TABLES:
+        if name != "flow_orgs":
+            shutil.copy(table_path(src, name), table_path(root, name))
+    orgs = spark.read.parquet(table_path(src, "flow_orgs"))
+    # A made-up broken list for the test: a nested object inside the id array.
+    broken = orgs.withColumn(
+        "ids_external_partner",
+        F.when(F.col("id_organization") == orgs.agg(F.min("id_organization")).first()[0], F.lit('[{"id": 1}]')).otherwise(
+            F.col("ids_external_partner")
+        ),
+    )
+    broken.write.parquet(table_path(root, "flow_orgs"))
+    problems = [tuple(r)[2] for r in jobs.tenant_id_array_validation(spark, root).collect()]
+    assert problems == ["nested"]
+    target = tempfile.mkdtemp(prefix="tenants-target-")
+    with pytest.raises(RF.InvalidTenantLists):
+        RF.refresh_reports(spark, root, target)
