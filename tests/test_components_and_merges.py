@@ -10,7 +10,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from staymetrics import jobs
+from staymetrics.operators.components import connected_components
 from staymetrics.operators.merge import upsert
+from staymetrics.session import checkpoint_root
 from staymetrics.sources.tables import read_table, table_path
 from staymetrics.streaming import merges
 
@@ -66,6 +68,21 @@ def test_components_match_union_find(spark, data_dir):
         assert got == _union_find_clusters(root)
 
 
+def test_components_of_long_chain_and_star(spark):
+    # Made-up graph: a 60-link chain whose ids are scrambled, a star of 40 members sharing one
+    # group, an isolated node and a member that is not a node.
+    order = [f"n{(i * 37) % 61:02d}" for i in range(61)]
+    chain = [(f"c{i}", a) for i, pair in enumerate(zip(order, order[1:])) for a in pair]
+    star = [("hub", f"s{i:02d}") for i in range(40)]
+    memberships = chain + star + [("hub", "ghost")]
+    node_ids = sorted(set(order) | {f"s{i:02d}" for i in range(40)} | {"lone"})
+    nodes = spark.createDataFrame([(n,) for n in node_ids], "node string")
+    groups = spark.createDataFrame(memberships, "group string, node string")
+    checkpoint_root(spark)
+    got = {r.node: r.component for r in connected_components(nodes, groups).collect()}
+    assert got == {**{n: "n00" for n in order}, **{f"s{i:02d}": "s00" for i in range(40)}, "lone": "lone"}
+
+
 def _last_per_key(pdf, keys):
     return pdf.drop_duplicates(keys, keep="last")
 
