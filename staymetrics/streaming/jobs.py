@@ -11,6 +11,7 @@ state store provider on a cluster so that this state lives on executor disk.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,22 +197,30 @@ BURST_STATE_SCHEMA = "starts array<timestamp_ntz>, ends array<timestamp_ntz>, co
 def merge_bursts(bursts: pd.DataFrame, times: pd.Series, gap: pd.Timedelta) -> pd.DataFrame:
     """Merge new session start times into a company's bursts.
 
-    ``bursts`` has columns start, end, n (sorted, non-overlapping). Every new time becomes a
-    one-session burst; then bursts whose gap is at most ``gap`` are merged in one sorted pass.
+    ``bursts`` has columns start, end, n (sorted, non-overlapping). Every new non-NULL time
+    becomes a one-session burst; after sorting by start, a burst opens a new group when its
+    start is more than ``gap`` after the furthest end seen so far (a running maximum), and each
+    group collapses to its first start, last end and summed count. All steps are vectorized.
     """
-    new = pd.DataFrame({"start": times.values, "end": times.values, "n": 1})
-    allb = pd.concat([bursts, new], ignore_index=True).sort_values(["start", "end"], kind="mergesort")
-    starts, ends, counts = [], [], []
-    for s, e, n in zip(allb["start"], allb["end"], allb["n"]):
-        if starts and s - ends[-1] <= gap:
-            if e > ends[-1]:
-                ends[-1] = e
-            counts[-1] += n
-        else:
-            starts.append(s)
-            ends.append(e)
-            counts.append(n)
-    return pd.DataFrame({"start": starts, "end": ends, "n": counts})
+    times = pd.to_datetime(times).dropna()
+    start = np.concatenate([bursts["start"].to_numpy("datetime64[ns]"), times.to_numpy("datetime64[ns]")]).view("int64")
+    end = np.concatenate([bursts["end"].to_numpy("datetime64[ns]"), times.to_numpy("datetime64[ns]")]).view("int64")
+    n = np.concatenate([bursts["n"].to_numpy("int64"), np.ones(len(times), dtype="int64")])
+    order = np.lexsort((end, start))
+    start, end, n = start[order], end[order], n[order]
+    opens = np.ones(len(start), dtype=bool)
+    opens[1:] = start[1:] - np.maximum.accumulate(end)[:-1] > gap.value
+    group = np.cumsum(opens) - 1
+    merged = pd.DataFrame({"g": group, "start": start, "end": end, "n": n}).groupby("g", sort=True).agg(
+        start=("start", "min"), end=("end", "max"), n=("n", "sum")
+    )
+    return pd.DataFrame(
+        {
+            "start": merged["start"].to_numpy().view("datetime64[ns]"),
+            "end": merged["end"].to_numpy().view("datetime64[ns]"),
+            "n": merged["n"].to_numpy("int64"),
+        }
+    )
 
 
 def _burst_state_fn(gap: pd.Timedelta):

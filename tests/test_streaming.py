@@ -106,3 +106,33 @@ def test_session_bursts_split_on_gaps_over_thirty_minutes(spark):
         pd.Timedelta("30 minutes"),
     )
     assert list(merged["n"]) == [2, 1]
+
+
+def _bursts_brute_force(times, gap):
+    bursts = []
+    for t in sorted(times):
+        if bursts and t - bursts[-1][1] <= gap:
+            bursts[-1][1] = t
+            bursts[-1][2] += 1
+        else:
+            bursts.append([t, t, 1])
+    return [tuple(b) for b in bursts]
+
+
+def test_merge_bursts_matches_brute_force_over_chunks():
+    import numpy as np
+    import pandas as pd
+
+    gap = pd.Timedelta("30 minutes")
+    rng = np.random.default_rng(7)
+    for trial in range(30):
+        # Made-up session times: clustered minutes with repeats, merged in a few chunks.
+        minutes = np.cumsum(rng.choice([0, 1, 5, 29, 30, 31, 120], size=int(rng.integers(1, 80))))
+        times = list(pd.Timestamp("2024-03-01") + pd.to_timedelta(minutes, unit="min"))
+        rng.shuffle(times)
+        bursts = pd.DataFrame({"start": pd.to_datetime([]), "end": pd.to_datetime([]), "n": []})
+        for chunk in np.array_split(np.arange(len(times)), int(rng.integers(1, 4))):
+            part = pd.Series([times[i] for i in chunk] + [pd.NaT], dtype="datetime64[us]")
+            bursts = SJ.merge_bursts(bursts, part, gap)
+        got = [(pd.Timestamp(s), pd.Timestamp(e), int(n)) for s, e, n in zip(bursts["start"], bursts["end"], bursts["n"])]
+        assert got == _bursts_brute_force(times, gap), trial
