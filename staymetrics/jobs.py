@@ -402,3 +402,8 @@ def revenue_by_currency(spark: SparkSession, root: str) -> DataFrame:
 
 def engine_price_mix(spark: SparkSession, root: str) -> DataFrame:
     return AN.engine_price_mix(_sources(spark, root).reservations)
+
+
+def monthly_sessions_and_bookings(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    return AN.monthly_sessions_and_bookings(t.attendance_conversations, t.reservations)

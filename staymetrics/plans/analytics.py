@@ -250,3 +250,48 @@ def engine_price_mix(reservations: DataFrame) -> DataFrame:
         "n_reservations",
         round_half_even(F.col("n_reservations") / engine_total, 4).alias("share"),
     )
+
+
+def monthly_sessions_and_bookings(conversations: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Per company and calendar month: distinct support sessions, distinct bookings and bookings
+    per session, to see whether messaging activity goes with bookings.
+
+    Sessions are months of ``attendance_created_at`` (distinct ``attendance_id``), bookings months
+    of ``reservation_date`` (distinct ``id``); rows with a NULL time or id are left out, and a NULL
+    company is one group. Both sides are unioned as ``(company, month, kind, key)`` rows, made
+    distinct (combined map-side) and counted per company and month in one aggregation, so there
+    is no join and only two shuffles. ``bookings_per_session`` is NULL for a month without
+    sessions.
+    """
+    sessions = conversations.where(
+        F.col("attendance_created_at").isNotNull() & F.col("attendance_id").isNotNull()
+    ).select(
+        "company_id",
+        month_start(F.col("attendance_created_at")).alias("month"),
+        F.lit(True).alias("is_session"),
+        F.col("attendance_id").alias("key"),
+    )
+    bookings = reservations.where(F.col("reservation_date").isNotNull() & F.col("id").isNotNull()).select(
+        "company_id",
+        month_start(F.col("reservation_date")).alias("month"),
+        F.lit(False).alias("is_session"),
+        F.col("id").alias("key"),
+    )
+    counts = (
+        sessions.unionByName(bookings)
+        .distinct()
+        .groupBy("company_id", "month")
+        .agg(
+            F.count_if(F.col("is_session")).alias("n_sessions"),
+            F.count_if(~F.col("is_session")).alias("n_bookings"),
+        )
+    )
+    return counts.select(
+        "company_id",
+        "month",
+        "n_sessions",
+        "n_bookings",
+        round_half_even(
+            F.when(F.col("n_sessions") > 0, F.col("n_bookings") / F.col("n_sessions")), 4
+        ).alias("bookings_per_session"),
+    )
