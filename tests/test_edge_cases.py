@@ -9,6 +9,7 @@ from staymetrics.functions import json as J
 from staymetrics.functions.money import is_valid_money, money
 from staymetrics.functions.rounding import round_half_even
 from staymetrics.plans import activations as A
+from staymetrics.plans import analytics as AN
 from staymetrics.plans import channels as CH
 from staymetrics.plans import churn as CU
 from staymetrics.plans import contracts as CO
@@ -236,3 +237,39 @@ def test_pre_churn_window_boundaries_and_pooling(spark):
     assert got["p"] == [(10, True, 1), (10, True, 1)]
     assert got["q"] == [(0, False, 0)]
     assert got["z"] == [(None, None, None)]
+
+
+def test_monthly_sessions_and_bookings_groups(spark):
+    conversations = frame(
+        spark,
+        "attendance_conversations",
+        [
+            {"attendance_id": 1, "company_id": "a", "attendance_created_at": T(2024, 3, 1, 9)},
+            {"attendance_id": 1, "company_id": "a", "attendance_created_at": T(2024, 3, 1, 9)},
+            {"attendance_id": 2, "company_id": "a", "attendance_created_at": T(2024, 3, 31, 23, 59)},
+            {"attendance_id": 3, "company_id": None, "attendance_created_at": T(2024, 3, 2)},
+            {"attendance_id": 4, "company_id": "a", "attendance_created_at": None},
+            {"attendance_id": None, "company_id": "a", "attendance_created_at": T(2024, 3, 3)},
+        ],
+    )
+    reservations = frame(
+        spark,
+        "reservations",
+        [
+            {"id": 10, "company_id": "a", "reservation_date": T(2024, 3, 5)},
+            {"id": 10, "company_id": "a", "reservation_date": T(2024, 3, 5)},
+            {"id": 11, "company_id": "a", "reservation_date": T(2024, 4, 1)},
+            {"id": 12, "company_id": None, "reservation_date": T(2024, 3, 9)},
+            {"id": 13, "company_id": None, "reservation_date": T(2024, 3, 10)},
+            {"id": 14, "company_id": "b", "reservation_date": None},
+        ],
+    )
+    got = sorted(
+        (tuple(r) for r in AN.monthly_sessions_and_bookings(conversations, reservations).collect()),
+        key=lambda r: (r[0] or "", r[1]),
+    )
+    assert got == [
+        (None, D(2024, 3, 1), 1, 2, 2.0),
+        ("a", D(2024, 3, 1), 2, 1, 0.5),
+        ("a", D(2024, 4, 1), 0, 1, None),
+    ]
