@@ -191,7 +191,9 @@ def streaming_daily_bookings_watermark(spark: SparkSession, root: str) -> DataFr
 
 
 BURST_SCHEMA = "company_id string, burst_start timestamp_ntz, burst_end timestamp_ntz, n_sessions long"
-BURST_STATE_SCHEMA = "starts array<timestamp_ntz>, ends array<timestamp_ntz>, counts array<long>"
+# Burst bounds are kept in state as microseconds since the epoch, so reading and writing the
+# state are array conversions rather than one Python datetime per burst.
+BURST_STATE_SCHEMA = "starts array<long>, ends array<long>, counts array<long>"
 
 
 def merge_bursts(bursts: pd.DataFrame, times: pd.Series, gap: pd.Timedelta) -> pd.DataFrame:
@@ -223,18 +225,26 @@ def merge_bursts(bursts: pd.DataFrame, times: pd.Series, gap: pd.Timedelta) -> p
     )
 
 
+def _micros_to_times(values) -> np.ndarray:
+    return np.asarray(values, dtype="int64").astype("datetime64[us]").astype("datetime64[ns]")
+
+
+def _times_to_micros(values: pd.Series) -> list[int]:
+    return values.to_numpy("datetime64[us]").astype("int64").tolist()
+
+
 def _burst_state_fn(gap: pd.Timedelta):
     def fn(key, batches, state):
         if state.exists:
             starts, ends, counts = state.get
-            bursts = pd.DataFrame({"start": pd.to_datetime(list(starts)), "end": pd.to_datetime(list(ends)), "n": list(counts)})
+            bursts = pd.DataFrame(
+                {"start": _micros_to_times(starts), "end": _micros_to_times(ends), "n": np.asarray(counts, dtype="int64")}
+            )
         else:
             bursts = pd.DataFrame({"start": pd.to_datetime([]), "end": pd.to_datetime([]), "n": []})
         times = pd.concat([b["attendance_created_at"] for b in batches], ignore_index=True)
         bursts = merge_bursts(bursts, pd.to_datetime(times), gap)
-        state.update(
-            ([t.to_pydatetime() for t in bursts["start"]], [t.to_pydatetime() for t in bursts["end"]], [int(n) for n in bursts["n"]])
-        )
+        state.update((_times_to_micros(bursts["start"]), _times_to_micros(bursts["end"]), bursts["n"].astype("int64").tolist()))
         yield pd.DataFrame(
             {"company_id": key[0], "burst_start": bursts["start"], "burst_end": bursts["end"], "n_sessions": bursts["n"].astype("int64")}
         )
