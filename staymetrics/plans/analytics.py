@@ -136,36 +136,37 @@ def booking_engine_switches(reservations: DataFrame) -> DataFrame:
 
     Bookings (de-duplicated by id, NULL engines left out) are ordered by date then id within each
     company. To keep a company with a very large share of bookings from being ordered in one
-    task, the ordering is done per company and day: switches inside a day come from a window
-    over that day's bookings, and the switch at each day boundary from a second window over one
-    summary row per company and day (first and last engine of the day).
+    task, the ordering is done per company and hour: switches inside an hour come from a window
+    over that hour's bookings, and the switch at each hour boundary from a second window over
+    one summary row per company and hour (first and last engine of the hour), which is bounded
+    by the hours of history.
     """
     bookings = dedup_by_key(
         reservations.where(F.col("booking_engine").isNotNull()).select(
             "id", "company_id", "reservation_date", "booking_engine"
         ),
         ["id"],
-    ).withColumn("_day", F.to_date("reservation_date"))
-    in_day = Window.partitionBy("company_id", "_day").orderBy("reservation_date", "id")
+    ).withColumn("_hour", F.date_trunc("hour", "reservation_date"))
+    in_hour = Window.partitionBy("company_id", "_hour").orderBy("reservation_date", "id")
     flagged = bookings.withColumn(
-        "_switch", (F.lag("booking_engine").over(in_day) != F.col("booking_engine")).cast("long")
+        "_switch", (F.lag("booking_engine").over(in_hour) != F.col("booking_engine")).cast("long")
     )
     order = F.struct("reservation_date", "id")
-    per_day = flagged.groupBy("company_id", "_day").agg(
+    per_hour = flagged.groupBy("company_id", "_hour").agg(
         F.count(F.lit(1)).alias("_n"),
         F.coalesce(F.sum("_switch"), F.lit(0)).alias("_inside"),
         F.min_by("booking_engine", order).alias("_first"),
         F.max_by("booking_engine", order).alias("_last"),
     )
-    across = Window.partitionBy("company_id").orderBy("_day")
-    per_day = per_day.withColumn(
+    across = Window.partitionBy("company_id").orderBy("_hour")
+    per_hour = per_hour.withColumn(
         "_boundary", F.coalesce((F.lag("_last").over(across) != F.col("_first")).cast("long"), F.lit(0))
     )
-    totals = per_day.groupBy("company_id").agg(
+    totals = per_hour.groupBy("company_id").agg(
         F.sum("_n").alias("n_bookings"),
         (F.sum("_inside") + F.sum("_boundary")).alias("n_switches"),
-        F.min_by("_first", F.col("_day")).alias("first_engine"),
-        F.max_by("_last", F.col("_day")).alias("last_engine"),
+        F.min_by("_first", F.col("_hour")).alias("first_engine"),
+        F.max_by("_last", F.col("_hour")).alias("last_engine"),
     )
     engines = (
         bookings.select("company_id", "booking_engine")
