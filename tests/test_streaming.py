@@ -14,6 +14,7 @@ from staymetrics.plans.channels import channel_activation_dates
 from staymetrics.sources.tables import read_table
 from staymetrics.streaming import jobs as SJ
 from tests.compare import normalized
+from tests.skewed import skewed_copy
 
 
 def _split_copy(spark, root, name, out_root, parts):
@@ -67,6 +68,19 @@ def test_stream_survives_restart_and_matches_batch(spark, sf001, stream_root, jo
     assert _rows(got.select(*expected.columns)) == _rows(expected)
 
 
+@pytest.mark.parametrize("job", sorted(CASES))
+def test_stream_matches_batch_with_a_hot_company(spark, sf001, stream_root, job):
+    table, batch_version = CASES[job]
+    skewed = skewed_copy(sf001, tempfile.mkdtemp(prefix="skewed-"))
+    files = _split_copy(spark, skewed, table, stream_root, 4)
+    _link_files(files[:2], stream_root, table)
+    getattr(SJ, job)(spark, stream_root)
+    _link_files(files[2:], stream_root, table, start=2)
+    got = getattr(SJ, job)(spark, stream_root)
+    expected = round_double_columns(batch_version(read_table(spark, skewed, table)))
+    assert _rows(got.select(*expected.columns)) == _rows(expected)
+
+
 def test_watermarked_days_are_final_and_never_overcount(spark, sf001, stream_root):
     files = _split_copy(spark, sf001, "reservations", stream_root, 4)
     _link_files(files, stream_root, "reservations")
