@@ -286,10 +286,14 @@ def streaming_session_bursts(spark: SparkSession, root: str) -> DataFrame:
     name = "streaming_session_bursts"
     target = publish_root(spark)
     def sink(batch: DataFrame, batch_id: int) -> None:
-        try:
-            previous = read_published(batch.sparkSession, target, name)
-        except LookupError:
-            previous = None
+        # The first batch of a checkpoint starts from an empty table, so bursts published by an
+        # earlier run with other state never survive; later batches replace touched companies.
+        previous = None
+        if batch_id > 0:
+            try:
+                previous = read_published(batch.sparkSession, target, name)
+            except LookupError:
+                previous = None
         touched = batch.select("company_id").distinct()
         merged = batch if previous is None else previous.join(touched, "company_id", "left_anti").unionByName(batch)
         publish_report(merged, name, target, run_id=f"batch-{batch_id}")

@@ -27,10 +27,14 @@ def merge_stream(spark: SparkSession, root: str, source: str, name: str, keys: S
     target = publish_root(spark)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        try:
-            current = read_published(batch.sparkSession, target, name)
-        except LookupError:
-            current = None
+        # The first batch of a checkpoint starts from an empty table: a table published by an
+        # earlier run with other state must not leak into this one; later batches build on it.
+        current = None
+        if batch_id > 0:
+            try:
+                current = read_published(batch.sparkSession, target, name)
+            except LookupError:
+                current = None
         merged = upsert(current, batch, keys, ARRIVAL_ORDER)
         publish_table(merged, name, target, run_id=f"batch-{batch_id}")
 
