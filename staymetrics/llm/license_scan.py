@@ -52,10 +52,13 @@ def _pairs(words: Column) -> Column:
     return F.transform(numbers, lambda i: F.xxhash64(F.get(words, i - 1), F.get(words, i)))
 
 
-def _windows(df: DataFrame) -> DataFrame:
-    """One row per window of ``pairs``, with its zero-based place ``at``."""
-    last = F.greatest(F.ceil((F.size("pairs") - (WINDOW - 1)) / _STEP), F.lit(0)).cast("int")
-    return df.withColumn("at", F.explode(F.transform(F.sequence(F.lit(0), last), lambda i: i * _STEP)))
+def _windows(pairs: Column, known: list[int]) -> Column:
+    """Every window that has a known pair: its zero-based place ``at`` and its hashes in ``own``."""
+    places = F.when(F.size(pairs) > 0, F.sequence(F.lit(0), F.size(pairs) - 1)).otherwise(F.array().cast("array<int>"))
+    hits = F.filter(places, lambda i: F.get(pairs, i).isin(known))
+    steps = F.array_distinct(F.transform(hits, lambda i: F.floor(i / _STEP).cast("int")))
+    starts = F.array_distinct(F.flatten(F.transform(steps, lambda k: F.array(F.greatest(k - 1, F.lit(0)), k))))
+    return F.transform(starts, lambda k: F.struct((k * _STEP).alias("at"), F.slice(pairs, k * _STEP + 1, WINDOW - 1).alias("own")))
 
 
 def _seeded(band: int) -> Callable[[Column], Column]:
@@ -64,9 +67,8 @@ def _seeded(band: int) -> Callable[[Column], Column]:
 
 def _bands(df: DataFrame, bands: int) -> DataFrame:
     """One row per window and band: ``band`` and the smallest hash in ``value``."""
-    own = F.slice("pairs", F.col("at") + 1, WINDOW - 1)
-    values = F.array(*(F.array_min(F.transform("own", _seeded(b))) for b in range(bands)))
-    return df.withColumn("own", own).select("*", F.posexplode(values).alias("band", "value")).drop("own")
+    values = F.array(*(F.array_min(F.transform("window.own", _seeded(b))) for b in range(bands)))
+    return df.select("*", F.posexplode(values).alias("band", "value"))
 
 
 def license_notices(documents: DataFrame, templates: DataFrame) -> DataFrame:
@@ -75,23 +77,25 @@ def license_notices(documents: DataFrame, templates: DataFrame) -> DataFrame:
     ``templates`` has ``license`` and ``text``, of at least two words; it is a catalogue that fits in
     memory. ``first_word`` is the place of the first window of ``documents`` the notice was found in and
     ``contained`` the share of its word pairs. Null and short texts hold no notices, and rows that
-    repeat a ``doc_id`` count as one document. Other columns are ignored.
+    repeat a ``doc_id`` are judged one by one. Other columns are ignored.
     """
     catalogue = templates.select("license", _words(F.col("text")).alias("words")).select("license", _pairs(F.col("words")).alias("pairs"))
     catalogue = catalogue.where(F.size("pairs") > 0)
-    facts = catalogue.agg(F.min(F.size("pairs")), F.array_distinct(F.flatten(F.collect_list("pairs")))).first()
+    facts = catalogue.agg(F.min(F.size("pairs")), F.array_distinct(F.flatten(F.collect_list("pairs"))), F.max(F.size("pairs"))).first()
     shortest, known = min(facts[0] or 1, WINDOW - 1), facts[1] or [0]
     alike = shortest / (WINDOW - 1)
     bands = math.ceil(math.log(MISSED) / math.log(1 - alike)) if alike < 1 else 1
 
+    # The row number names a row, and keeps filters from being moved below the costly hashing.
     words = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _words(F.col("text")).alias("words"))
-    pairs = words.select("doc_id", _pairs(F.col("words")).alias("pairs")).where(F.exists("pairs", lambda h: h.isin(known)))
-    # Only windows around a template pair can collide.
-    close = _windows(pairs).where(F.exists(F.slice("pairs", F.col("at") + 1, WINDOW - 1), lambda h: h.isin(known)))
-    reach = F.lit(WINDOW) + F.size("template")
-    around = F.slice("pairs", F.greatest(F.col("at") - reach, F.lit(0)) + 1, 2 * reach + WINDOW)
-    template_bands = _bands(_windows(catalogue), bands).select("license", F.col("pairs").alias("template"), "band", "value").distinct()
+    pairs = words.select(F.monotonically_increasing_id().alias("row"), "doc_id", _pairs(F.col("words")).alias("pairs"))
+    longest = facts[2] or 0
+    around = lambda w: F.slice(F.col("pairs"), F.greatest(w["at"] - longest, F.lit(0)) + 1, 2 * longest + WINDOW)
+    windows = F.transform(_windows(F.col("pairs"), known), lambda w: F.struct(w["at"].alias("at"), w["own"].alias("own"), around(w).alias("around")))
+    close = pairs.select("row", "doc_id", F.explode(windows).alias("window"))
+    templates_cut = catalogue.select("license", F.col("pairs").alias("template"), F.explode(_windows(F.col("pairs"), known)).alias("window"))
+    template_bands = _bands(templates_cut, bands).select("license", "template", "band", "value").distinct()
     candidates = _bands(close, bands).join(F.broadcast(template_bands), ["band", "value"])
-    checked = candidates.select("doc_id", "license", "at", (F.size(F.array_intersect("template", around)) / F.size(F.array_distinct("template"))).alias("contained"))
-    found = checked.where(F.col("contained") >= CONTAINED).groupBy("doc_id", "license")
-    return found.agg(F.min("at").alias("first_word"), F.max("contained").alias("contained"))
+    contained = F.size(F.array_intersect("template", "window.around")) / F.size(F.array_distinct("template"))
+    found = candidates.select("row", "doc_id", "license", "window.at", contained.alias("contained")).where(F.col("contained") >= CONTAINED)
+    return found.groupBy("row", "doc_id", "license").agg(F.min("at").alias("first_word"), F.max("contained").alias("contained")).drop("row")
