@@ -17,21 +17,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
 
-
-def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     """``(node, component)`` with ``component`` the smallest node id in its component.
 
     ``nodes`` has column ``node``; ``memberships`` has ``group`` and ``node``. Members not in
-    ``nodes`` are ignored. Needs a checkpoint folder on the session's context. Raises when the
-    labels have not settled after ``max_rounds``.
+    ``nodes`` are ignored. Needs a checkpoint folder on the session's context. Labels only ever
+    fall, so the rounds come to an end.
     """
     members = (
         memberships.select("group", "node").join(nodes.select("node"), "node", "left_semi").distinct().checkpoint()
     )
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         group_labels = members.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
         offered = members.join(group_labels, "group").groupBy("node").agg(F.min("glabel").alias("offer"))
         propagated = labels.join(offered, "node", "left").select(
@@ -52,4 +50,3 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, max_rounds: i
         labels = updated
         if not changed:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"component labels did not settle within {max_rounds} rounds")

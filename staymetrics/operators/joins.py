@@ -1,8 +1,7 @@
 """Join building blocks.
 
 Catalyst and adaptive execution choose the join algorithm from measured sizes. The helpers here
-only encode the report semantics (look-back windows, id-list expansion) and an explicit
-broadcast for dimension tables whose size is checked first.
+only encode the report semantics (look-back windows and id-list expansion).
 """
 
 from __future__ import annotations
@@ -13,19 +12,6 @@ from pyspark.sql import functions as F
 from staymetrics.functions import json as J
 from staymetrics.functions.dates import midnight
 
-# Largest dimension table (in rows) that is broadcast on request.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension table for broadcast only when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the table is returned
-    unchanged and Spark falls back to a shuffled join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def lookback_join(
     anchors: DataFrame,

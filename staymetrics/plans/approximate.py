@@ -1,8 +1,8 @@
 """Fast approximate booking analytics for dashboards, and the audit sample.
 
-Distinct counts use mergeable sketches (see ``operators.sketches``), quantiles use Spark's
-Greenwald-Khanna ``percentile_approx``; both aggregate map-side and keep a small, bounded state
-per group, so a very large group costs no more memory than a small one.
+Distinct counts combine equal values first (see ``operators.distinct_counts``) and are exact; quantiles
+use Spark's Greenwald-Khanna ``percentile_approx``, which keeps a small, bounded state per group. A very
+large group costs no more memory than a small one.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staymetrics.functions.dates import month_start
 from staymetrics.functions.money import money
-from staymetrics.operators.sketches import distinct_counts
+from staymetrics.operators.distinct_counts import distinct_counts
 
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
@@ -64,15 +64,14 @@ def heavy_booking_companies(reservations: DataFrame, total_rows: int, share: flo
     return counts.where(F.col("approx_count") >= F.lit(share * total_rows))
 
 
-def booking_sample(reservations_with_position: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
+def booking_sample(reservations: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """A reproducible Bernoulli sample of reservation rows, independent per row and engine.
 
-    A row is kept when a hash of its file position and the seed falls below ``fraction``; the
-    hash depends only on the row's place in the source files, so the same seed and input give
-    the same rows however the work is partitioned. Expects ``_file`` and ``_row`` columns (see
-    ``operators.dedup.with_file_order``), which are dropped from the output.
+    A row is kept when a hash of its values, the seed and its number among identical rows falls below
+    ``fraction``, so the same seed and rows give the same sample wherever the files lie.
     """
-    u = (F.xxhash64(F.col("_file"), F.col("_row"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(
-        float(1 << 53)
-    )
-    return reservations_with_position.where(u < F.lit(fraction)).drop("_file", "_row")
+    columns = reservations.columns
+    counted = reservations.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))
+    u = F.xxhash64(*columns, "_copy", F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+    return copies.where(u < F.lit(fraction)).select(*columns)

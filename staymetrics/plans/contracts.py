@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staymetrics.functions import json as J
-from staymetrics.operators.joins import broadcast_if_small
 
 
 def active_addon_contracts(contracts: DataFrame, flow_contracts: DataFrame, flow_plans: DataFrame) -> DataFrame:
@@ -17,7 +16,7 @@ def active_addon_contracts(contracts: DataFrame, flow_contracts: DataFrame, flow
         (F.col("approved") == "true") & (F.col("churn") == "false") & (F.col("has_flow") == "true")
     ).select("company_id", "flow_contract_id")
     addons = flow_contracts.where((F.col("churned") == "false") | F.col("churned").isNull())
-    plans = broadcast_if_small(flow_plans.select("flow_pricing_plan_id", F.col("name").alias("plan_name")))
+    plans = flow_plans.select("flow_pricing_plan_id", F.col("name").alias("plan_name"))
     return (
         live.join(addons, "flow_contract_id", "inner")
         .join(plans, "flow_pricing_plan_id", "inner")
@@ -38,9 +37,7 @@ def company_first_contract(companies: DataFrame, contracts: DataFrame, countries
         F.col("cnpj").alias("tax_id"),
         "country_id",
     )
-    country_cols = broadcast_if_small(
-        countries.select(F.col("id").alias("_country_key"), "country_name", F.col("initials").alias("country_initials"))
-    )
+    country_cols = countries.select(F.col("id").alias("_country_key"), "country_name", F.col("initials").alias("country_initials"))
     with_contract = first.join(
         contract_cols, F.col("contract_id").try_cast("long") == F.col("_contract_key"), "left"
     )
@@ -67,7 +64,7 @@ def addon_churn_by_plan(flow_contracts: DataFrame, flow_plans: DataFrame) -> Dat
         F.count_if((F.col("churned") == "false") | F.col("churned").isNull()).alias("n_live"),
         F.median(F.when(churned, days.cast("double"))).alias("median_days_to_churn"),
     )
-    plans = broadcast_if_small(flow_plans.select("flow_pricing_plan_id", F.col("name").alias("plan_name")))
+    plans = flow_plans.select("flow_pricing_plan_id", F.col("name").alias("plan_name"))
     return counted.join(plans, "flow_pricing_plan_id", "left").select(
         "flow_pricing_plan_id", "plan_name", "n_contracts", "n_churned", "n_live", "median_days_to_churn"
     )

@@ -185,7 +185,8 @@ def round_report_floats(reservations: DataFrame) -> DataFrame:
 
 
 FORECAST_HORIZON_DAYS = 30
-FORECAST_HISTORY_DAYS = 90
+FORECAST_HALF_LIFE_DAYS = 90
+FORECAST_POOLED_BOOKINGS = 200
 
 
 def company_revenue_forecast(
@@ -193,27 +194,36 @@ def company_revenue_forecast(
     reservations: DataFrame,
     as_of: dt.date | str | None = DEFAULT_AS_OF,
     horizon: int = FORECAST_HORIZON_DAYS,
-    history: int = FORECAST_HISTORY_DAYS,
-    cap: float = PRICE_CAP,
+    half_life: int = FORECAST_HALF_LIFE_DAYS,
+    pooled: int = FORECAST_POOLED_BOOKINGS,
 ) -> DataFrame:
-    """BRL sales revenue expected in the ``horizon`` days after ``as_of`` for every company.
+    """BRL booking revenue expected in the ``horizon`` days after ``as_of`` for every company.
 
-    The forecast is the company's daily revenue rate from sales (bookings de-duplicated by id
-    and priced below ``cap``, as in the scorecard) over the ``history`` days up to and including
-    ``as_of``, times ``horizon``. Companies without sales in that period get 0.
+    The forecast is the company's bookings per day times their mean price times ``horizon``, over all
+    bookings up to and including ``as_of`` (de-duplicated by id, of any price). A day counts half as
+    much as one ``half_life`` days later. Single very large bookings decide few companies' means, so
+    each mean takes in ``pooled`` bookings at the overall mean price. Days run from the first booking
+    of any company, and companies without bookings get 0.
     """
-    days = _days_before(as_of)
-    recent = capped_sales(reservations.where((days >= 0) & (days < history)).dropDuplicates(["id"]), cap)
-    per_company = recent.groupBy("company_id").agg(
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("history_revenue"),
-        F.count(F.lit(1)).alias("history_bookings"),
+    until = F.date_add(as_of_literal(as_of), 1).cast("timestamp_ntz")
+    past = reservations.where(F.col("reservation_date") < until).dropDuplicates(["id"])
+    priced = past.select("company_id", _days_before(as_of).alias("age"), money(F.col("total_price_brl")).alias("price"))
+    weight = lambda age: F.pow(F.lit(0.5), age / F.lit(float(half_life)))
+    weighted = priced.withColumn("weight", F.when(F.col("price").isNotNull(), weight(F.col("age"))))
+    totals = [F.sum(F.col("price") * F.col("weight")).alias("revenue"), F.sum("weight").alias("bookings")]
+    per_company = weighted.groupBy("company_id").agg(
+        F.sum("price").alias("history_revenue"), F.count(F.lit(1)).alias("history_bookings"), *totals
     )
-    out = companies.select("company_id").join(per_company, "company_id", "left").select(
+    # The weights of all days since the first booking, as a geometric series.
+    days = (1 - weight(F.max("age") + 1)) / (1 - weight(F.lit(1)))
+    overall = weighted.agg((F.sum(F.col("price") * F.col("weight")) / F.sum("weight")).alias("usual_price"), days.alias("days"))
+    known = companies.select("company_id").join(per_company, "company_id", "left").join(F.broadcast(overall))
+    price = (F.col("revenue") + F.col("usual_price") * F.lit(float(pooled))) / (F.col("bookings") + F.lit(float(pooled)))
+    forecast = F.coalesce(price * F.col("bookings") / F.col("days"), F.lit(0.0)) * F.lit(float(horizon))
+    out = known.select(
         "company_id",
-        F.coalesce(F.col("history_bookings"), F.lit(0)).alias("history_bookings"),
-        F.coalesce(F.col("history_revenue"), F.lit(0.0)).alias("history_revenue"),
-        (F.coalesce(F.col("history_revenue"), F.lit(0.0)) / F.lit(float(history)) * F.lit(float(horizon))).alias(
-            "forecast_revenue"
-        ),
+        F.coalesce("history_bookings", F.lit(0)).alias("history_bookings"),
+        F.coalesce("history_revenue", F.lit(0.0)).alias("history_revenue"),
+        forecast.alias("forecast_revenue"),
     )
     return round_double_columns(out)

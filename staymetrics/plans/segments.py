@@ -20,7 +20,6 @@ from staymetrics.sources.schemas import COUNTER_COLUMNS
 
 SEGMENTS = 5
 SEED = 7
-MAX_ITERATIONS = 100
 FEATURES = [f"c{i}" for i in range(len(COUNTER_COLUMNS))]
 
 
@@ -59,22 +58,26 @@ def _means(assigned: DataFrame) -> tuple[dict[int, list[float]], int]:
 
 
 def company_activity_segments(
-    daily_indicators: DataFrame, k: int = SEGMENTS, seed: int = SEED, max_iterations: int = MAX_ITERATIONS
+    daily_indicators: DataFrame, k: int = SEGMENTS, seed: int = SEED
 ) -> DataFrame:
-    """Each company's segment and its segment's centroid ``c0``..``c9`` in a stable state."""
+    """Each company's segment and its segment's centroid ``c0``..``c9`` in a stable state.
+
+    Iterations go on until no company moves, or until centroids come back to an earlier state, which
+    only happens when companies lie equally near to two of them.
+    """
     features = activity_features(daily_indicators).checkpoint()
     centroids = _initial_centroids(features, k, seed)
-    previous = None
-    for _ in range(max_iterations):
+    previous, n_changed, seen = None, 1, set()
+    while n_changed:
         current = _nearest(centroids)
         changed = F.lit(True) if previous is None else current != _nearest(previous)
         assigned = features.select("company_id", *FEATURES, current.alias("segment"), changed.alias("_changed"))
         new_centroids, n_changed = _means(assigned)
         previous, centroids = centroids, new_centroids
-        if n_changed == 0:
+        state = tuple((j, *(round(x, 9) for x in center)) for j, center in sorted(centroids.items()))
+        if state in seen:
             break
-    else:
-        raise RuntimeError(f"segments did not settle within {max_iterations} iterations")
+        seen.add(state)
     segment = _nearest(previous)
     table = features.sparkSession.createDataFrame(
         [(j, *c) for j, c in sorted(centroids.items())], ["segment", *FEATURES]

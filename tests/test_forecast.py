@@ -21,16 +21,19 @@ def test_forecast_beats_no_change_baselines_on_held_out_month(spark, data_dir):
         reservations.dropDuplicates(["id"])
         .where((F.to_date("reservation_date") > F.lit(cutoff)) & (F.to_date("reservation_date") <= F.lit(cutoff + dt.timedelta(days=30))))
         .withColumn("price", money(F.col("total_price_brl")))
-        .where(F.col("price") < 100000)
         .groupBy("company_id")
         .agg(F.coalesce(F.sum("price"), F.lit(0.0)).alias("actual"))
     )
     scored = forecast.join(held_out, "company_id", "left").fillna({"actual": 0.0})
+    # Few very large bookings make up most revenue, so an expected value is judged by squared errors.
+    squared = lambda guess: F.sum((guess - F.col("actual")) ** 2)
     errors = scored.agg(
-        F.sum(F.abs(F.col("forecast_revenue") - F.col("actual"))).alias("model"),
-        F.sum(F.abs(F.col("actual"))).alias("zero"),
-        F.sum(F.abs(F.col("history_revenue") - F.col("actual"))).alias("raw_history"),
+        squared(F.col("forecast_revenue")).alias("model"),
+        squared(F.lit(0.0)).alias("zero"),
+        squared(F.col("history_revenue")).alias("raw_history"),
+        (F.sum("forecast_revenue") / F.sum("actual")).alias("share"),
     ).first()
     assert forecast.count() == companies.count()
     assert errors.model < errors.zero
     assert errors.model < errors.raw_history
+    assert 0.6 < errors.share < 1.6
