@@ -10,6 +10,7 @@ publishing only what is missing for that date.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -103,9 +104,12 @@ def publish_reports(
     """
     reports = reports or REPORTS
     spark = tables.spark
-    frames = [(name, round_double_columns(reports[name](tables, as_of))) for name in names]
-    with ThreadPoolExecutor(max_workers=max(1, min(len(frames), MAX_CONCURRENT_WRITES))) as pool:
-        futures = [pool.submit(write_version, df, name, target, as_of, run_id) for name, df in frames]
+
+    def write(name: str) -> Publication:
+        return write_version(round_double_columns(reports[name](tables, as_of)), name, target, as_of, run_id)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(names), MAX_CONCURRENT_WRITES))) as pool:
+        futures = [pool.submit(write, name) for name in names]
         outcomes = []
         for future in futures:
             try:
@@ -134,17 +138,32 @@ def refresh_reports(
 ) -> DataFrame:
     """Recompute and publish every report for ``as_of``; one ``(report, n_rows)`` row each."""
     tables = _prepare(spark, root)
-    run_id = uuid.uuid4().hex
+    run_id = _new_run(root)
     reports = reports or REPORTS
     done = publish_reports(tables, list(reports), target, as_of, run_id, reports)
     return spark.createDataFrame([(p.table_name, p.n_rows) for p in done], REFRESH_SCHEMA)
 
 
-def completed_for(spark: SparkSession, target: str, as_of: dt.date, names: list[str]) -> dict[str, int]:
-    """Reports with a completed publication for ``as_of``, with the rows of the latest one."""
-    log = publications(spark, target).where((F.col("as_of") == F.lit(as_of)) & F.col("table_name").isin(names))
-    latest = log.groupBy("table_name").agg(F.max_by("n_rows", F.struct("published_at", "version")).alias("n_rows"))
-    return {r.table_name: int(r.n_rows) for r in latest.collect()}
+def _source(root: str) -> str:
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def _new_run(root: str) -> str:
+    """A run id that also tells which source folder the run reads."""
+    return f"{_source(root)}-{uuid.uuid4().hex}"
+
+
+def completed_for(spark: SparkSession, root: str, target: str, as_of: dt.date, names: list[str]) -> tuple[str, dict[str, int]]:
+    """The latest refresh of ``root`` for ``as_of``, and the rows of each report whose current version
+    comes from it. Without such a refresh, a new run id and no reports."""
+    log = publications(spark, target).where(F.col("table_name").isin(names))
+    order = F.struct("published_at", "version")
+    current = log.groupBy("table_name").agg(F.max_by(F.struct("as_of", "run_id", "n_rows"), order).alias("now"), F.max("published_at").alias("at"))
+    rows = [r for r in current.collect() if r.now.as_of == as_of and (r.now.run_id or "").startswith(_source(root))]
+    if not rows:
+        return _new_run(root), {}
+    run_id = max(rows, key=lambda r: r["at"]).now.run_id
+    return run_id, {r.table_name: int(r.now.n_rows) for r in rows if r.now.run_id == run_id}
 
 
 def resume_refresh(
@@ -154,20 +173,20 @@ def resume_refresh(
     as_of: dt.date = DEFAULT_AS_OF,
     reports: dict[str, ReportBuilder] | None = None,
 ) -> DataFrame:
-    """Finish a stopped refresh for ``as_of``: publish each report without a completed
-    publication for that date and leave the others untouched.
+    """Finish a stopped refresh of ``root`` for ``as_of``: publish each report whose current version
+    does not come from that refresh and leave the others untouched.
 
     A publication counts as completed only once it is in the log, which happens after its data
     is fully written, so an interrupted publication is simply redone.
     """
     reports = reports or REPORTS
     names = list(reports)
-    completed = completed_for(spark, target, as_of, names)
+    run_id, completed = completed_for(spark, root, target, as_of, names)
     missing = [n for n in names if n not in completed]
     rows = []
     if missing:
         tables = _prepare(spark, root)
-        published = {p.table_name: p.n_rows for p in publish_reports(tables, missing, target, as_of, uuid.uuid4().hex, reports)}
+        published = {p.table_name: p.n_rows for p in publish_reports(tables, missing, target, as_of, run_id, reports)}
     else:
         published = {}
     for name in names:

@@ -1,7 +1,7 @@
 """Merging arriving batches of a source table into keyed target tables.
 
 Batches arrive as a file stream. Each micro-batch is merged into the current published target
-(newest row per key wins, in arrival order: file, then row within the file) and the merged
+(newest row per key wins, in arrival order: time of the file, its name, then row within the file) and the merged
 table is published as the next version. A batch replayed after a failure merges to the same
 table, so replays change nothing.
 """
@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymetrics.operators.merge import upsert
-from staymetrics.publish.tables import publish_root, publish_table, read_published
+from staymetrics.publish.tables import publish_table, read_published
 from staymetrics.session import configure_session
-from staymetrics.streaming.runner import checkpoint_for, stream_table
+from staymetrics.streaming.runner import checkpoint_for, stream_table, stream_tables
 
-ARRIVAL_ORDER = ["_file", "_row"]
+ARRIVAL_ORDER = ["_written", "_file", "_row"]
 
 
 def merge_stream(spark: SparkSession, root: str, source: str, name: str, keys: Sequence[str]) -> DataFrame:
     """Merge all available batches of ``source`` into table ``name`` keyed by ``keys``."""
     configure_session(spark)
-    target = publish_root(spark)
+    target = stream_tables(spark, root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # The first batch of a checkpoint starts from an empty table: a table published by an
@@ -39,7 +39,10 @@ def merge_stream(spark: SparkSession, root: str, source: str, name: str, keys: S
         publish_table(merged, name, target, run_id=f"batch-{batch_id}")
 
     stream = stream_table(spark, root, source).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+        "*",
+        F.col("_metadata.file_modification_time").alias("_written"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
     )
     query = (
         stream.writeStream.foreachBatch(sink)

@@ -27,9 +27,18 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.parquet(path)
 
 
+def source_key(root: str) -> str:
+    """A short name for a source folder, under which its stream state and tables are kept."""
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def checkpoint_for(spark: SparkSession, job: str, root: str) -> str:
-    key = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark).rstrip('/')}/streams/{job}/{key}"
+    return f"{checkpoint_root(spark).rstrip('/')}/streams/{job}/{source_key(root)}"
+
+
+def stream_tables(spark: SparkSession, root: str) -> str:
+    """Folder of the tables published from streams over one source folder."""
+    return f"{publish_root(spark)}/streams/{source_key(root)}"
 
 
 def publish_each_batch(name: str, target: str, digits: int = 2) -> Callable[[DataFrame, int], None]:
@@ -70,7 +79,7 @@ def run_and_read(
 ) -> DataFrame:
     """Build a streaming result from the sources, run it over the available data and return the
     published table."""
-    target = target or publish_root(spark)
+    target = target or stream_tables(spark, root)
     checkpoint = checkpoint or checkpoint_for(spark, name, root)
     run_available(build(spark, root), name, checkpoint, target, output_mode)
     return read_published(spark, target, name)

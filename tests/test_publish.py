@@ -79,6 +79,28 @@ def test_refresh_stops_at_first_failure_and_resume_completes(spark, data_dir):
     assert not any(r.resumed for r in again)
 
 
+def test_resume_redoes_reports_of_another_date_or_source(spark, data_dir):
+    root, target = f"{data_dir}/sf0.001", _target()
+    first, other = dt.date(2024, 12, 31), dt.date(2024, 6, 30)
+    few = {n: RF.REPORTS[n] for n in ("recent_sales_split", "company_sales_scorecard")}
+    want = {r.report: r.n_rows for r in RF.refresh_reports(spark, root, target, first, reports=few).collect()}
+    RF.refresh_reports(spark, root, target, other, reports=few)
+    for source in (root, f"{data_dir}/odd", root):
+        resumed = RF.resume_refresh(spark, source, target, first, reports=few).collect()
+        assert all(r.resumed for r in resumed)
+        assert all(read_published(spark, target, r.report).count() == r.n_rows for r in resumed)
+    assert {r.report: r.n_rows for r in resumed} == want
+
+
+def test_a_report_that_cannot_be_planned_leaves_earlier_ones_published(spark, data_dir):
+    target = _target()
+    reports = {"recent_sales_split": RF.REPORTS["recent_sales_split"], "broken": lambda tables, as_of: tables.reservations.select("no_such_column")}
+    with pytest.raises(Exception, match="no_such_column"):
+        RF.refresh_reports(spark, f"{data_dir}/sf0.001", target, reports=reports)
+    assert latest_publication(spark, target, "recent_sales_split") is not None
+    assert latest_publication(spark, target, "broken") is None
+
+
 def test_refresh_row_counts_match_reports(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     target = _target()
