@@ -10,7 +10,7 @@ whole-stage code generation. Parse a column once with :func:`parse` and pass the
 to several extractions so each document is parsed a single time.
 
 Known limits of the variant encoding: a decimal's trailing zeros are not kept (``1.50`` reads as
-``1.5``), and a document with a repeated key counts as malformed.
+``1.5``). Of a repeated key the last value counts, once ``session.configure_session`` has run.
 """
 
 from __future__ import annotations
@@ -29,14 +29,21 @@ def _col(c: Column | str) -> Column:
 
 
 def parse(text: Column | str) -> Column:
-    """Parse JSON text into a variant; malformed text and NULL give NULL."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text into a variant; malformed text and NULL give NULL.
+
+    The parser stops after the first document. Text is one document only if it is also valid as the
+    single element of an array and as the value of an object key.
+    """
+    t = _col(text)
+    in_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(t))
 
 
 def is_well_formed(text: Column | str) -> Column:
     """True when the text is one well-formed JSON document, NULL for NULL input."""
     t = _col(text)
-    return F.when(t.isNotNull(), F.try_parse_json(t).isNotNull())
+    return F.when(t.isNotNull(), parse(t).isNotNull())
 
 
 def variant_scalar_text(value: Column) -> Column:
@@ -101,9 +108,10 @@ def element_json_unquoted(value: Column) -> Column:
 
 
 def array_problem(text: Column | str) -> Column:
-    """Why a text is not a JSON array of scalars: 'malformed', 'not_array', 'nested' or NULL."""
+    """Why a text is not a JSON array of strings, numbers and nulls: 'malformed', 'not_array',
+    'nested', 'boolean' or NULL."""
     t = _col(text)
-    doc = F.try_parse_json(t)
+    doc = parse(t)
     arr = array_elements(doc)
     nested = F.exists(arr, lambda e: F.schema_of_variant(e).startswith("OBJECT") | F.schema_of_variant(e).startswith("ARRAY"))
     return (
@@ -111,4 +119,5 @@ def array_problem(text: Column | str) -> Column:
         .when(doc.isNull(), F.lit("malformed"))
         .when(arr.isNull(), F.lit("not_array"))
         .when(nested, F.lit("nested"))
+        .when(F.exists(arr, lambda e: F.schema_of_variant(e) == "BOOLEAN"), F.lit("boolean"))
     )

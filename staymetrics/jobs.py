@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from staymetrics.functions.dates import DEFAULT_AS_OF
-from staymetrics.operators.dedup import with_file_order
 from staymetrics.plans import activations as A
 from staymetrics.plans import analytics as AN
 from staymetrics.plans import approximate as AP
@@ -367,7 +366,7 @@ def approx_heavy_booking_companies(spark: SparkSession, root: str) -> DataFrame:
 
 def booking_sample(spark: SparkSession, root: str) -> DataFrame:
     configure_session(spark)
-    return AP.booking_sample(with_file_order(read_table(spark, root, "reservations")))
+    return AP.booking_sample(read_table(spark, root, "reservations"))
 
 
 def company_link_components(spark: SparkSession, root: str) -> DataFrame:

@@ -175,8 +175,7 @@ def booking_engine_switches(reservations: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_engines"))
     )
     return (
-        totals.where(F.col("n_switches") > 0)
-        .join(engines, "company_id")
+        totals.join(engines, "company_id")
         .select("company_id", "n_bookings", "n_engines", "n_switches", "first_engine", "last_engine")
     )
 

@@ -37,12 +37,18 @@ def churn_examples(
     contracts: DataFrame, daily_indicators: DataFrame, as_of: dt.date | str | None = DEFAULT_AS_OF, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """One row per contract: its anchor time, label and activity features before the anchor."""
-    at = F.coalesce(F.col("churned_at").try_cast("timestamp_ntz"), midnight(as_of_literal(as_of)))
-    anchors = contracts.select(
+    today = midnight(as_of_literal(as_of))
+    left = F.col("churned_at").try_cast("timestamp_ntz")
+    gone = F.coalesce(left < today, F.lit(False))
+    at = F.when(gone, left).otherwise(today)
+    # A contract flagged as churned without a known time tells nothing about either class.
+    open_end = F.coalesce(F.col("churn"), F.lit("false")) != "true"
+    anchors = contracts.where(gone | open_end).select(
         F.col("id").alias("contract_id"),
         "company_id",
         at.alias("anchor_at"),
-        F.col("churned_at").isNotNull().cast("double").alias("label"),
+        gone.cast("double").alias("label"),
+        (~gone & F.coalesce(F.col("approved") == "true", F.lit(False))).alias("active"),
     )
     daily = daily_totals(
         daily_indicators.where(F.col("grouped_date").isNotNull()), ["company_id"], "grouped_date", COUNTER_COLUMNS
@@ -105,10 +111,10 @@ def fit_churn_model(examples: DataFrame):
 def churn_risk_scores(
     contracts: DataFrame, daily_indicators: DataFrame, as_of: dt.date | str | None = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Each active contract's probability of churning, from the fitted model."""
+    """Probability of churning for each approved contract that has not churned by ``as_of``."""
     examples = churn_examples(contracts, daily_indicators, as_of)
     model, _ = fit_churn_model(examples)
-    active = examples.where(F.col("label") == 0.0)
+    active = examples.where("active")
     scored = model.transform(active)
     return scored.select(
         "contract_id",

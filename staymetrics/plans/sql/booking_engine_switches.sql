@@ -18,4 +18,3 @@ SELECT company_id,
     max(booking_engine) FILTER (WHERE rn_desc = 1) AS last_engine
 FROM o
 GROUP BY company_id
-HAVING count(*) FILTER (WHERE prev IS NOT NULL AND prev <> booking_engine) > 0

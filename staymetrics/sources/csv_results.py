@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+#: Stands for NULL, so that an empty text stays an empty text.
+NULL_MARK = "\\N"
+
+
 def read_csv_result(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read an exported result. Without a schema, column types are inferred from the data.
 
@@ -17,6 +21,7 @@ def read_csv_result(spark: SparkSession, path: str, schema: StructType | None =
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("nullValue", NULL_MARK)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
@@ -34,6 +39,7 @@ def write_csv_result(df: DataFrame, path: str) -> None:
     """
     (
         df.write.option("header", True)
+        .option("nullValue", NULL_MARK)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

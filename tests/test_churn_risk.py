@@ -23,7 +23,7 @@ def test_model_learns_activity_signal(spark):
         churned = i % 2 == 0
         anchor = dt.datetime(2024, 6, 1, 12) if churned else dt.datetime(2024, 12, 31)
         contracts.append(
-            {"id": i, "company_id": f"c{i}", "business_name": "x", "churned_at": anchor.strftime("%Y-%m-%d %H:%M:%S") if churned else None}
+            {"id": i, "company_id": f"c{i}", "business_name": "x", "approved": "true", "churned_at": anchor.strftime("%Y-%m-%d %H:%M:%S") if churned else None}
         )
         level = 1 if churned else 20
         for d in range(1, 60, 3):
@@ -32,12 +32,19 @@ def test_model_learns_activity_signal(spark):
             for c in COUNTER_COLUMNS:
                 row[c] = rng.randint(0, level)
             daily.append(row)
+    # Neither of these is active: one was never approved, one is flagged as churned. A churn after the
+    # report date has not happened yet, so that contract is scored.
+    contracts += [
+        {"id": 900, "company_id": "c1"},
+        {"id": 901, "company_id": "c1", "approved": "true", "churn": "true"},
+        {"id": 902, "company_id": "c1", "approved": "true", "churned_at": "2025-03-01 00:00:00"},
+    ]
     c_df = _frame(spark, "contracts", contracts)
     d_df = _frame(spark, "daily_indicators", daily)
     _, auc = fit_churn_model(churn_examples(c_df, d_df, as_of))
     assert auc > 0.9
     scores = churn_risk_scores(c_df, d_df, as_of).collect()
-    assert len(scores) == 200
+    assert {r.contract_id for r in scores} == {*range(1, 400, 2), 902}
     assert all(0.0 <= r.churn_risk <= 1.0 for r in scores)
     assert {r.scored_at for r in scores} == {as_of}
 
