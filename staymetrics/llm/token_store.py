@@ -140,7 +140,8 @@ def _pack(tokenizer: str, end_id: int):
             names = ["part", "block", "n_ids", "docs", "lengths", "levels", "bitmaps", "ranks"]
             return pa.record_batch([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names)
 
-        for rows in text_blocks(batches):
+        # Larger blocks repeat fewer words.
+        for rows in text_blocks(batches, limit=8 << 20):
             ids, counts = encoder.encode(rows["text"])
             ids = np.insert(ids, np.cumsum(counts), np.uint32(end_id))
             if waiting and sum(map(len, waiting)) + len(ids) > BLOCK_IDS:
