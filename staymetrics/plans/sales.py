@@ -107,23 +107,13 @@ def latest_booking_engine(reservations: DataFrame, cap: float = PRICE_CAP) -> Da
     """Per company with capped sales: the latest sale time, an engine used at that instant and
     the number of distinct engines (NULL counted as one) among sales at that instant.
 
-    Sales are first reduced to one row per company and instant (with the engines seen then),
-    and the latest instant per company is then taken with ``max_by``; both steps aggregate
-    map-side, so a company with very many sales does not gather them in one task.
+    Sales are first reduced to the latest instant per company and engine, which needs no sort and
+    combines map-side, so a company with very many sales does not gather them in one task.
     """
-    sales = capped_sales(reservations, cap)
-    has_null_engine = F.max(F.col("booking_engine").isNull().cast("long"))
-    per_instant = sales.groupBy("company_id", "reservation_date").agg(
-        F.max_by(F.col("booking_engine"), F.col("id")).alias("booking_engine"),
-        (F.size(F.collect_set("booking_engine")).cast("long") + has_null_engine).alias("n_tied"),
-    )
-    latest = latest_per_key(per_instant, ["company_id"], ["reservation_date"], ["booking_engine", "n_tied"])
-    return latest.select(
-        "company_id",
-        F.col("reservation_date").alias("latest_reservation_date"),
-        "booking_engine",
-        "n_tied",
-    )
+    per_engine = capped_sales(reservations, cap).groupBy("company_id", "booking_engine").agg(F.max("reservation_date").alias("last_at"))
+    per_instant = per_engine.groupBy("company_id", "last_at").agg(F.max("booking_engine").alias("booking_engine"), F.count(F.lit(1)).alias("n_tied"))
+    latest = latest_per_key(per_instant, ["company_id"], ["last_at"], ["booking_engine", "n_tied"])
+    return latest.select("company_id", F.col("last_at").alias("latest_reservation_date"), "booking_engine", "n_tied")
 
 
 def trailing_sales_windows(
@@ -147,16 +137,23 @@ def company_sales_scorecard(
     windows: Sequence[int] = SCORECARD_WINDOWS,
 ) -> DataFrame:
     """Every company's lifetime and trailing sales under the price cap, pixel use and latest
-    booking engine, from a single aggregation over sales joined to the company list."""
+    booking engine.
+
+    Sales are summed per company and engine first; the latest engine is then picked among those few
+    rows, so raw sales are never sorted.
+    """
     sales = capped_sales(reservations, cap)
-    latest = F.max_by(F.col("booking_engine"), F.struct(F.col("reservation_date"), F.col("id")))
-    per_company = sales.groupBy("company_id").agg(
+    per_engine = sales.groupBy("company_id", "booking_engine").agg(
+        F.max("reservation_date").alias("last_at"),
         F.bool_or(F.col("id_pixel_event").isNotNull()).alias("has_pixel"),
-        latest.alias("booking_engine"),
         F.count(F.lit(1)).alias("n_sales"),
         F.sum("price").alias("revenue"),
         *trailing_window_aggs(F.col("price"), _days_before(as_of), windows),
     )
+    totals = ["n_sales", "revenue", *(f"{c}_{w}d" for w in windows for c in ("n_sales", "revenue"))]
+    per_company = per_engine.groupBy("company_id").agg(
+        F.bool_or("has_pixel").alias("has_pixel"), F.max_by("booking_engine", "last_at").alias("booking_engine"), *(F.sum(c).alias(c) for c in totals)
+    )
     out = companies.select("company_id").join(per_company, "company_id", "left")
     zero_filled = {"has_pixel": F.lit(False), "n_sales": F.lit(0)}
     for w in windows:

@@ -5,27 +5,26 @@ DataFrame of the source table, which is how the streaming results are checked ag
 computation over the whole table. The job functions run it as a stream (see ``runner``).
 
 Replayed copies are removed with ``dropDuplicates`` on the record key, whose state keeps one
-entry per key; no watermark is used where the result must count every late row. Use the RocksDB
-state store provider on a cluster so that this state lives on executor disk.
+entry per key; no watermark is used where the result must count every late row. The session
+settings keep this state in RocksDB, on executor disk rather than in memory.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from staymetrics.functions.money import money
 from staymetrics.functions.rounding import round_double_columns
 from staymetrics.plans.channels import channel_activation_dates
-from staymetrics.publish.tables import publish_report, publish_root, read_published
-from staymetrics.session import configure_session, ship_package
-from staymetrics.streaming.runner import checkpoint_for, run_and_read, run_available, stream_table
+from staymetrics.publish.tables import publish_report, read_published
+from staymetrics.session import configure_session
+from staymetrics.streaming.runner import checkpoint_for, run_and_read, run_available, stream_table, stream_tables
 
 BURST_GAP = "30 minutes"
-LATENESS_ALLOWANCE = "3 days"
+LATENESS_DAYS = 3
 
 
 def company_sales_result(reservations: DataFrame) -> DataFrame:
@@ -52,20 +51,13 @@ def activation_daily_totals(daily_indicators: DataFrame) -> DataFrame:
     )
 
 
-def streaming_activation_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Channel activation dates kept current from the stream of daily counter rows.
-
-    The streaming state is the per company-day total; every batch recomputes the activation
-    dates from those totals, so a late row for an earlier day revises the answer.
-    """
-    configure_session(spark)
-    name = "streaming_activation_dates"
-    target = publish_root(spark)
+def _publish_from_totals(spark: SparkSession, root: str, name: str, totals: DataFrame, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Keep ``totals`` as the streaming state and publish the ``report`` made from them after every batch."""
+    target = stream_tables(spark, root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        publish_report(channel_activation_dates(batch), name, target, run_id=f"batch-{batch_id}")
+        publish_report(report(batch), name, target, run_id=f"batch-{batch_id}")
 
-    totals = activation_daily_totals(stream_table(spark, root, "daily_indicators"))
     query = (
         totals.writeStream.outputMode("complete")
         .foreachBatch(sink)
@@ -77,6 +69,17 @@ def streaming_activation_dates(spark: SparkSession, root: str) -> DataFrame:
     return read_published(spark, target, name)
 
 
+def streaming_activation_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Channel activation dates kept current from the stream of daily counter rows.
+
+    The streaming state is the per company-day total; every batch recomputes the activation
+    dates from those totals, so a late row for an earlier day revises the answer.
+    """
+    configure_session(spark)
+    totals = activation_daily_totals(stream_table(spark, root, "daily_indicators"))
+    return _publish_from_totals(spark, root, "streaming_activation_dates", totals, channel_activation_dates)
+
+
 def hourly_bookings_result(reservations: DataFrame) -> DataFrame:
     """Bookings and bot bookings per booking engine in one-hour windows of record time."""
     grouped = reservations.groupBy(F.window("created_at", "1 hour").alias("w"), "booking_engine").agg(
@@ -93,22 +96,25 @@ def streaming_hourly_bookings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def sliding_revenue_result(reservations: DataFrame) -> DataFrame:
-    """Per company, bookings and BRL revenue in 7-day windows sliding by one day."""
-    grouped = reservations.groupBy("company_id", F.window("reservation_date", "7 days", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_reservations"),
-        F.sum(money(F.col("total_price_brl"))).alias("revenue_brl"),
-    )
-    return round_double_columns(
-        grouped.select("company_id", F.col("w.start").alias("window_start"), "n_reservations", "revenue_brl")
+def daily_revenue_totals(reservations: DataFrame) -> DataFrame:
+    """Per company and booking day, bookings and BRL revenue."""
+    return reservations.groupBy("company_id", F.to_date("reservation_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(money(F.col("total_price_brl"))).alias("revenue")
     )
 
 
+def sliding_revenue_result(daily: DataFrame) -> DataFrame:
+    """Per company, bookings and BRL revenue in 7-day windows sliding by one day, from daily totals."""
+    window = F.window(F.col("day").cast("timestamp_ntz"), "7 days", "1 day")
+    grouped = daily.groupBy("company_id", window.alias("w")).agg(F.sum("n").alias("n_reservations"), F.sum("revenue").alias("revenue_brl"))
+    return grouped.select("company_id", F.col("w.start").alias("window_start"), "n_reservations", "revenue_brl")
+
+
 def streaming_sliding_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Only daily totals are kept as state; each booking is counted into one day, not into seven windows."""
     configure_session(spark)
-    return run_and_read(
-        spark, root, "streaming_sliding_revenue", lambda s, r: sliding_revenue_result(stream_table(s, r, "reservations"))
-    )
+    totals = daily_revenue_totals(stream_table(spark, root, "reservations"))
+    return _publish_from_totals(spark, root, "streaming_sliding_revenue", totals, sliding_revenue_result)
 
 
 def channel_sessions_result(conversations: DataFrame) -> DataFrame:
@@ -143,7 +149,7 @@ def streaming_channel_first_use(spark: SparkSession, root: str) -> DataFrame:
     each; their published results are joined once both are current.
     """
     configure_session(spark)
-    target = publish_root(spark)
+    target = stream_tables(spark, root)
     parts = {
         "channel_first_use_sessions": channel_sessions_result,
         "channel_first_use_conversations": channel_conversations_result,
@@ -156,116 +162,41 @@ def streaming_channel_first_use(spark: SparkSession, root: str) -> DataFrame:
     return combine_channel_first_use(sessions, conversations)
 
 
-def daily_bookings_watermarked(reservations: DataFrame, lateness: str = LATENESS_ALLOWANCE) -> DataFrame:
-    """Final daily booking counts per company by booking date.
+def daily_bookings_on_time(reservations: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Per company and booking day, the bookings recorded by ``lateness_days`` after that day.
 
-    A day is closed once the stream's watermark (latest booking time seen minus ``lateness``)
-    passes its end; its count is then emitted once, and rows for a closed day are dropped.
+    Lateness is a property of the booking, not of the file it came in: however the table is split
+    into files, the same bookings count. One without a record time counts as on time.
     """
-    timed = reservations.withColumn("booked_at", F.col("reservation_date").cast("timestamp"))
-    grouped = (
-        timed.withWatermark("booked_at", lateness)
-        .groupBy("company_id", F.window("booked_at", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("n_reservations"))
+    day = F.to_date("reservation_date")
+    late = F.coalesce(F.datediff(F.to_date("created_at"), day) > lateness_days, F.lit(False))
+    return reservations.groupBy("company_id", day.alias("booking_day")).agg(
+        F.count_if(~late).alias("n_reservations"), F.max("created_at").alias("last_created_at")
     )
-    return grouped.select("company_id", F.to_date(F.col("w.start")).alias("booking_day"), "n_reservations")
 
 
-def streaming_daily_bookings_watermark(spark: SparkSession, root: str) -> DataFrame:
-    """Appends each closed day to a Parquet table through the exactly-once file sink."""
-    configure_session(spark)
-    name = "streaming_daily_bookings_watermark"
-    checkpoint = checkpoint_for(spark, name, root)
-    output = f"{publish_root(spark)}/{name}/stream-{checkpoint.rsplit('/', 1)[-1]}"
-    query = (
-        daily_bookings_watermarked(stream_table(spark, root, "reservations"))
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(output)
-
-
-BURST_SCHEMA = "company_id string, burst_start timestamp_ntz, burst_end timestamp_ntz, n_sessions long"
-# Burst bounds are kept in state as microseconds since the epoch, so reading and writing the
-# state are array conversions rather than one Python datetime per burst.
-BURST_STATE_SCHEMA = "starts array<long>, ends array<long>, counts array<long>"
+def closed_days(daily: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """The counts of days that no booking recorded from now on can change."""
+    recorded_to = daily.agg(F.to_date(F.max("last_created_at"))).scalar()
+    closed = F.datediff(recorded_to, F.col("booking_day")) > lateness_days
+    return daily.where(closed & (F.col("n_reservations") > 0)).select("company_id", "booking_day", "n_reservations")
 
 
-def merge_bursts(bursts: pd.DataFrame, times: pd.Series, gap: pd.Timedelta) -> pd.DataFrame:
-    """Merge new session start times into a company's bursts.
-
-    ``bursts`` has columns start, end, n (sorted, non-overlapping). Every new non-NULL time
-    becomes a one-session burst; after sorting by start, a burst opens a new group when its
-    start is more than ``gap`` after the furthest end seen so far (a running maximum), and each
-    group collapses to its first start, last end and summed count. All steps are vectorized.
-    """
-    times = pd.to_datetime(times).dropna()
-    start = np.concatenate([bursts["start"].to_numpy("datetime64[ns]"), times.to_numpy("datetime64[ns]")]).view("int64")
-    end = np.concatenate([bursts["end"].to_numpy("datetime64[ns]"), times.to_numpy("datetime64[ns]")]).view("int64")
-    n = np.concatenate([bursts["n"].to_numpy("int64"), np.ones(len(times), dtype="int64")])
-    order = np.lexsort((end, start))
-    start, end, n = start[order], end[order], n[order]
-    opens = np.ones(len(start), dtype=bool)
-    opens[1:] = start[1:] - np.maximum.accumulate(end)[:-1] > gap.value
-    group = np.cumsum(opens) - 1
-    merged = pd.DataFrame({"g": group, "start": start, "end": end, "n": n}).groupby("g", sort=True).agg(
-        start=("start", "min"), end=("end", "max"), n=("n", "sum")
-    )
-    return pd.DataFrame(
-        {
-            "start": merged["start"].to_numpy().view("datetime64[ns]"),
-            "end": merged["end"].to_numpy().view("datetime64[ns]"),
-            "n": merged["n"].to_numpy("int64"),
-        }
+def streaming_daily_bookings_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Final daily booking counts per company. A day closes once a booking recorded more than
+    ``LATENESS_DAYS`` days after it has been seen; bookings recorded later than that are left out."""
+    configure_session(spark)
+    daily = run_and_read(
+        spark, root, "streaming_daily_bookings_watermark", lambda s, r: daily_bookings_on_time(stream_table(s, r, "reservations"))
     )
+    return closed_days(daily)
 
 
-def _micros_to_times(values) -> np.ndarray:
-    return np.asarray(values, dtype="int64").astype("datetime64[us]").astype("datetime64[ns]")
-
-
-def _times_to_micros(values: pd.Series) -> list[int]:
-    return values.to_numpy("datetime64[us]").astype("int64").tolist()
-
-
-def _burst_state_fn(gap: pd.Timedelta):
-    def fn(key, batches, state):
-        if state.exists:
-            starts, ends, counts = state.get
-            bursts = pd.DataFrame(
-                {"start": _micros_to_times(starts), "end": _micros_to_times(ends), "n": np.asarray(counts, dtype="int64")}
-            )
-        else:
-            bursts = pd.DataFrame({"start": pd.to_datetime([]), "end": pd.to_datetime([]), "n": []})
-        times = pd.concat([b["attendance_created_at"] for b in batches], ignore_index=True)
-        bursts = merge_bursts(bursts, pd.to_datetime(times), gap)
-        state.update((_times_to_micros(bursts["start"]), _times_to_micros(bursts["end"]), bursts["n"].astype("int64").tolist()))
-        yield pd.DataFrame(
-            {"company_id": key[0], "burst_start": bursts["start"], "burst_end": bursts["end"], "n_sessions": bursts["n"].astype("int64")}
-        )
-
-    return fn
-
+def session_bursts_result(conversations: DataFrame, gap: str = BURST_GAP) -> DataFrame:
+    """Per company, bursts of session starts with more than ``gap`` between them.
 
-def session_bursts_stream(conversations: DataFrame, gap: str = BURST_GAP) -> DataFrame:
-    """Per company, the current bursts of session starts, updated as sessions arrive.
-
-    Each session counts once (de-duplicated on ``attendance_id``). A company's state is its list
-    of bursts, so it grows with the number of bursts, not with the number of sessions.
+    Each session counts once, however many conversations it has.
     """
-    sessions = conversations.dropDuplicates(["attendance_id"]).select("company_id", "attendance_created_at")
-    return sessions.groupBy("company_id").applyInPandasWithState(
-        _burst_state_fn(pd.Timedelta(gap)), BURST_SCHEMA, BURST_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-def session_bursts_batch(conversations: DataFrame, gap: str = BURST_GAP) -> DataFrame:
-    """The same bursts over a whole table, from Spark's session windows."""
     sessions = conversations.dropDuplicates(["attendance_id"])
     grouped = sessions.groupBy("company_id", F.session_window("attendance_created_at", gap)).agg(
         F.min("attendance_created_at").alias("burst_start"),
@@ -276,35 +207,8 @@ def session_bursts_batch(conversations: DataFrame, gap: str = BURST_GAP) -> Data
 
 
 def streaming_session_bursts(spark: SparkSession, root: str) -> DataFrame:
-    """Bursts of support sessions per company, kept in streaming state across restarts.
-
-    Each batch emits the full burst list of every company it touched; the published table keeps
-    the latest list per company.
-    """
+    """Bursts of support sessions per company, kept in streaming state across restarts."""
     configure_session(spark)
-    ship_package(spark)
-    name = "streaming_session_bursts"
-    target = publish_root(spark)
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        # The first batch of a checkpoint starts from an empty table, so bursts published by an
-        # earlier run with other state never survive; later batches replace touched companies.
-        previous = None
-        if batch_id > 0:
-            try:
-                previous = read_published(batch.sparkSession, target, name)
-            except LookupError:
-                previous = None
-        touched = batch.select("company_id").distinct()
-        merged = batch if previous is None else previous.join(touched, "company_id", "left_anti").unionByName(batch)
-        publish_report(merged, name, target, run_id=f"batch-{batch_id}")
-
-    stream = session_bursts_stream(stream_table(spark, root, "attendance_conversations"))
-    query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint_for(spark, name, root))
-        .trigger(availableNow=True)
-        .start()
+    return run_and_read(
+        spark, root, "streaming_session_bursts", lambda s, r: session_bursts_result(stream_table(s, r, "attendance_conversations"))
     )
-    query.awaitTermination()
-    return read_published(spark, target, name)

@@ -36,3 +36,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
     tables = SourceTables(spark, sf001)
     plan = _plan(REPORTS["recent_sales_split"](tables, "2024-12-31"))
     assert "ReadSchema: struct<company_id:string,user_id:bigint,reservation_date:timestamp_ntz,total_price_brl:string>" in plan
+
+
+def test_scorecard_never_sorts_raw_sales(spark, sf001):
+    plan = _plan(REPORTS["company_sales_scorecard"](SourceTables(spark, sf001), "2024-12-31"))
+    physical = plan[plan.index("== Physical Plan ==") :]
+    # The aggregation nearest to the scan is printed last.
+    lowest = [line for line in physical.splitlines() if "Aggregate(" in line][-1]
+    assert "HashAggregate" in lowest and "SortAggregate" not in lowest
+    assert "booking_engine" in lowest

@@ -3,8 +3,10 @@ end with the same result as the same computation over the whole table."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,9 +47,9 @@ def stream_root(spark, sf001):
 CASES = {
     "streaming_company_sales": ("reservations", lambda df: SJ.company_sales_result(df)),
     "streaming_hourly_bookings": ("reservations", SJ.hourly_bookings_result),
-    "streaming_sliding_revenue": ("reservations", SJ.sliding_revenue_result),
+    "streaming_sliding_revenue": ("reservations", lambda df: SJ.sliding_revenue_result(SJ.daily_revenue_totals(df))),
     "streaming_activation_dates": ("daily_indicators", channel_activation_dates),
-    "streaming_session_bursts": ("attendance_conversations", SJ.session_bursts_batch),
+    "streaming_session_bursts": ("attendance_conversations", SJ.session_bursts_result),
     "streaming_channel_first_use": (
         "attendance_conversations",
         lambda df: SJ.combine_channel_first_use(SJ.channel_sessions_result(df), SJ.channel_conversations_result(df)),
@@ -81,25 +83,48 @@ def test_stream_matches_batch_with_a_hot_company(spark, sf001, stream_root, job)
     assert _rows(got.select(*expected.columns)) == _rows(expected)
 
 
-def test_watermarked_days_are_final_and_never_overcount(spark, sf001, stream_root):
+def test_closed_days_count_every_timely_booking_however_files_arrive(spark, sf001, stream_root):
     files = _split_copy(spark, sf001, "reservations", stream_root, 4)
-    _link_files(files, stream_root, "reservations")
-    got = SJ.streaming_daily_bookings_watermark(spark, stream_root)
-    full = (
-        read_table(spark, sf001, "reservations")
-        .groupBy("company_id", F.to_date("reservation_date").alias("booking_day"))
-        .agg(F.count(F.lit(1)).alias("full"))
-    )
-    joined = got.join(full, ["company_id", "booking_day"], "left")
-    assert joined.where(F.col("full").isNull()).count() == 0
-    assert joined.where(F.col("n_reservations") > F.col("full")).count() == 0
-    assert got.count() > 0
+    results = []
+    for steps in ([files], [files[:1], files[1:3], files[3:]]):
+        root, start = tempfile.mkdtemp(prefix="stream-src-"), 0
+        for arrived in steps:
+            _link_files(arrived, root, "reservations", start=start)
+            start += len(arrived)
+            got = SJ.streaming_daily_bookings_watermark(spark, root)
+        results.append(sorted(tuple(r) for r in got.collect()))
+    bookings = [(r.company_id, r.reservation_date.date(), r.created_at.date()) for r in read_table(spark, sf001, "reservations").collect()]
+    closed_before = max(recorded for _, _, recorded in bookings) - dt.timedelta(days=3)
+    expected = Counter((c, day) for c, day, recorded in bookings if day < closed_before and recorded <= day + dt.timedelta(days=3))
+    assert results[0] == results[1] == sorted((*key, n) for key, n in expected.items())
+    assert sum(expected.values()) > 0.9 * len(bookings)
+
+
+@pytest.mark.parametrize("job", sorted({*CASES, "streaming_daily_bookings_watermark"}))
+def test_results_of_two_source_folders_stay_apart(spark, sf001, stream_root, job):
+    table = CASES.get(job, ("reservations",))[0]
+    _link_files(_split_copy(spark, sf001, table, stream_root, 4)[:1], stream_root, table)
+    first = _rows(getattr(SJ, job)(spark, stream_root))
+    assert _rows(getattr(SJ, job)(spark, sf001)) != first
+    assert _rows(getattr(SJ, job)(spark, stream_root)) == first
+
+
+def test_sliding_revenue_counts_each_booking_in_seven_windows(spark):
+    # Made-up bookings for the test.
+    at = dt.datetime(2024, 3, 5, 23, 59)
+    rows = [("c1", at, "10.5"), ("c1", at + dt.timedelta(days=2), None), ("c1", None, "1")]
+    df = spark.createDataFrame(rows, "company_id string, reservation_date timestamp_ntz, total_price_brl string")
+    got = {r.window_start.date(): (r.n_reservations, r.revenue_brl) for r in SJ.sliding_revenue_result(SJ.daily_revenue_totals(df)).collect()}
+    day = lambda d, m=3: dt.date(2024, m, d)
+    assert got == {
+        **{day(d, 2): (1, 10.5) for d in (28, 29)},
+        **{day(d): (2, 10.5) for d in range(1, 6)},
+        **{day(d): (1, None) for d in (6, 7)},
+    }
 
 
 def test_session_bursts_split_on_gaps_over_thirty_minutes(spark):
     # Made-up sessions for the test: 0:00 and 0:30 touch (same burst), 1:00:00.000001 starts a new one.
-    import datetime as dt
-
     rows = [
         (1, 10, "c1", dt.datetime(2024, 1, 1, 0, 0)),
         (2, 10, "c1", dt.datetime(2024, 1, 1, 0, 0)),
@@ -107,19 +132,11 @@ def test_session_bursts_split_on_gaps_over_thirty_minutes(spark):
         (4, 12, "c1", dt.datetime(2024, 1, 1, 1, 0, 0, 1)),
     ]
     df = spark.createDataFrame(rows, "conversation_id long, attendance_id long, company_id string, attendance_created_at timestamp_ntz")
-    got = sorted(tuple(r) for r in SJ.session_bursts_batch(df).collect())
+    got = sorted(tuple(r) for r in SJ.session_bursts_result(df).collect())
     assert got == [
         ("c1", dt.datetime(2024, 1, 1, 0, 0), dt.datetime(2024, 1, 1, 0, 30), 2),
         ("c1", dt.datetime(2024, 1, 1, 1, 0, 0, 1), dt.datetime(2024, 1, 1, 1, 0, 0, 1), 1),
     ]
-    import pandas as pd
-
-    merged = SJ.merge_bursts(
-        pd.DataFrame({"start": pd.to_datetime([]), "end": pd.to_datetime([]), "n": []}),
-        pd.to_datetime(pd.Series([r[3] for r in rows[1:]])),
-        pd.Timedelta("30 minutes"),
-    )
-    assert list(merged["n"]) == [2, 1]
 
 
 def _bursts_brute_force(times, gap):
@@ -133,20 +150,9 @@ def _bursts_brute_force(times, gap):
     return [tuple(b) for b in bursts]
 
 
-def test_merge_bursts_matches_brute_force_over_chunks():
-    import numpy as np
-    import pandas as pd
-
-    gap = pd.Timedelta("30 minutes")
-    rng = np.random.default_rng(7)
-    for trial in range(30):
-        # Made-up session times: clustered minutes with repeats, merged in a few chunks.
-        minutes = np.cumsum(rng.choice([0, 1, 5, 29, 30, 31, 120], size=int(rng.integers(1, 80))))
-        times = list(pd.Timestamp("2024-03-01") + pd.to_timedelta(minutes, unit="min"))
-        rng.shuffle(times)
-        bursts = pd.DataFrame({"start": pd.to_datetime([]), "end": pd.to_datetime([]), "n": []})
-        for chunk in np.array_split(np.arange(len(times)), int(rng.integers(1, 4))):
-            part = pd.Series([times[i] for i in chunk] + [pd.NaT], dtype="datetime64[us]")
-            bursts = SJ.merge_bursts(bursts, part, gap)
-        got = [(pd.Timestamp(s), pd.Timestamp(e), int(n)) for s, e, n in zip(bursts["start"], bursts["end"], bursts["n"])]
-        assert got == _bursts_brute_force(times, gap), trial
+def test_session_bursts_match_a_plain_pass_over_each_company(spark, sf001):
+    sessions = defaultdict(dict)
+    for r in read_table(spark, sf001, "attendance_conversations").collect():
+        sessions[r.company_id][r.attendance_id] = r.attendance_created_at
+    expected = [(c, *burst) for c, own in sessions.items() for burst in _bursts_brute_force(own.values(), dt.timedelta(minutes=30))]
+    assert sorted(tuple(r) for r in SJ.streaming_session_bursts(spark, sf001).collect()) == sorted(expected)
