@@ -8,7 +8,6 @@ join strategy, partition coalescing and skew splitting follow the real data size
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -73,25 +72,3 @@ def local_session(
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return configure_session(spark)
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers, once per application.
-
-    Jobs that run Python code inside tasks (grouped pandas state) need it. On a cluster the
-    package must be shipped with ``--py-files`` at submission; a local session started without
-    it gets the package zipped and added here.
-    """
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED or sc.getConf().get("spark.submit.pyFiles", ""):
-        return
-    if not sc.master.startswith("local"):
-        raise RuntimeError("submit with --py-files holding the staymetrics package to run this job on a cluster")
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive_base = os.path.join(tempfile.mkdtemp(prefix="staymetrics-pkg-"), "staymetrics")
-    archive = shutil.make_archive(archive_base, "zip", root_dir=os.path.dirname(package_dir), base_dir="staymetrics")
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
