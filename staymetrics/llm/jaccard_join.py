@@ -124,27 +124,47 @@ def _index(parts: int):
                     own.append(_entries(shingles, k + 1))
                 entries += own
                 docs.append(np.full(sum(map(len, own)), doc))
-            yield dealt(deal_hashes(np.concatenate(docs), np.concatenate(entries), parts))
+            # Only the smallest document of an entry goes on to its partition; the others are tied to it here.
+            pairs, distinct, smallest = _meetings(np.concatenate(docs), np.concatenate(entries))
+            own = [(int(pairs[0, 0] % parts), pairs.tobytes(), None, b"")] if len(pairs) else []
+            yield dealt(own + deal_hashes(smallest, distinct, parts))
 
     return index
 
 
+def _meetings(docs: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(pairs, entries, smallest)``: distinct pairs of the smallest document that has an entry and
+    another that shares it, and the distinct entries with their smallest documents."""
+    order = np.argsort(entries)
+    docs, entries = docs[order], entries[order]
+    at = runs(entries)
+    if not len(at):
+        return np.zeros((0, 2), np.int64), entries, docs
+    smallest = np.minimum.reduceat(docs, at)
+    lowest = np.repeat(smallest, np.diff(np.append(at, len(docs))))
+    pairs = np.stack([lowest, docs], 1)[lowest != docs]
+    return np.unique(pairs, axis=0) if len(pairs) else pairs, entries[at], smallest
+
+
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document that shares an entry, with the smallest document that has it."""
     docs, entries = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for batch in batches:
+        tied = [np.zeros(0, np.int64)]
         for doc, counts, values in zip(*(batch[c].to_pylist() for c in ("docs", "counts", "hashes")), strict=True):
-            docs.append(entry_docs(doc, counts))
-            entries.append(np.frombuffer(values, np.uint64))
+            if counts is None:
+                tied.append(np.frombuffer(doc, np.int64))
+            else:
+                docs.append(entry_docs(doc, counts))
+                entries.append(np.frombuffer(values, np.uint64))
+        yield _pairs_batch(np.concatenate(tied).reshape(-1, 2))
     all_docs, all_entries = np.concatenate(docs), np.concatenate(entries)
     del docs, entries
-    order = np.argsort(all_entries)
-    at, all_docs = runs(all_entries[order]), all_docs[order]
-    if len(at):
-        lowest = np.repeat(np.minimum.reduceat(all_docs, at), np.diff(np.append(at, len(all_docs))))
-        pairs = np.stack([lowest, all_docs], 1)[lowest != all_docs]
-        pairs = np.unique(pairs, axis=0) if len(pairs) else pairs
-        yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["group", "node"])
+    yield _pairs_batch(_meetings(all_docs, all_entries)[0])
+
+
+def _pairs_batch(pairs: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["group", "node"])
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
