@@ -30,9 +30,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of nearly equal documents the one with the smallest id."""
+    """Of each group of documents that share most five-word shingles the one with the smallest id."""
     checkpoint_root(spark)
-    others = jaccard_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
+    others = jaccard_groups(docs, width=5, similarity=0.8).where("component_id < doc_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -1,14 +1,15 @@
-"""Exact Jaccard join of documents on distinct three-word shingles, reported as linked groups.
+"""Exact Jaccard join of documents on distinct word shingles, reported as linked groups.
 
-Two sets with similarity of at least 0.9 and sizes a and b differ in at most (a + b) / 19 shingles.
-Within a band of sizes that bound is H, so when shingles are dealt over segments by hash:
+Two sets with similarity of at least s and sizes a and b differ in at most (a + b)(1 - s) / (1 + s)
+shingles. Within a band of sizes that bound is H, so when shingles are dealt over segments by hash:
 
 - of H + 1 segments at least one is the same in both sets, or
 - of (H + 1) / 2 segments at least one differs by a single shingle, which both sets show when every
   segment is also indexed with each of its shingles left out.
 
 ``_segments`` picks the cheaper of the two for each band from the index entries it needs and the
-unrelated texts it would bring together. Documents that share an entry form loose groups. Inside
+unrelated texts it would bring together. The second kind gets some segments more than it needs, so
+that each set can leave out its smallest ones, which unrelated texts share most easily. Documents that share an entry form loose groups. Inside
 those, whole shingle sets are compared exactly, in blocks of bounded size, and only the groups found
 in a block leave it, never its pairs. Equal sets are compared once, through their smallest id.
 """
@@ -16,6 +17,8 @@ in a block leave it, never its pairs. Equal sets are compared once, through thei
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from fractions import Fraction
 from functools import lru_cache
 
 import numpy as np
@@ -27,39 +30,54 @@ from staymetrics.llm.hash_exchange import DEALT, deal_hashes, dealt, entry_docs
 from staymetrics.llm.words import FOLDED_WORDS, mix, runs, text_blocks, words_of
 from staymetrics.operators.components import connected_components
 
-SHINGLE = 3
-SMALLEST = 9  # below this size only equal sets reach a similarity of 0.9
 _BAND_GROWTH = 1.5
 _SHARED = 0.5  # share of shingles that unrelated texts on one subject have in common
 _CANDIDATE_COST = 1000  # a needless comparison, in index entries
+_SPARE = 0.1  # segments beyond those needed, for each shingle that may differ
 _BLOCK_SETS = 256
 _BLOCK_SHINGLES = 1 << 20
 
 
-@lru_cache(maxsize=256)
-def _band(k: int) -> tuple[int, int]:
-    """Smallest size of band ``k`` and of the next one."""
-    low = SMALLEST
-    for _ in range(k):
-        low = int(low * _BAND_GROWTH)
-    return low, int(low * _BAND_GROWTH)
+@dataclass(frozen=True)
+class Likeness:
+    """Sets of ``width``-word shingles are linked if they share at least ``same`` of every ``of``."""
 
+    width: int
+    same: int
+    of: int
 
-@lru_cache(maxsize=256)
-def _segments(k: int) -> tuple[int, bool]:
+    @property
+    def smallest(self) -> int:
+        """Below this size only equal sets are linked."""
+        return -(-self.same // (self.of - self.same))
+
+    def differ(self, sizes: int) -> int:
+        """In how many shingles linked sets can differ that have ``sizes`` together."""
+        return sizes * (self.of - self.same) // (self.of + self.same)
+
+
+@lru_cache(maxsize=1024)
+def _band(like: Likeness, k: int) -> tuple[int, int]:
+    """Smallest size of band ``k`` and of the next one. Linked sets lie in one band or in neighbouring ones."""
+    low = _band(like, k - 1)[1] if k else like.smallest
+    return low, max(int(low * _BAND_GROWTH), -(-low * like.of // like.same))
+
+
+@lru_cache(maxsize=1024)
+def _segments(like: Likeness, k: int) -> tuple[int, bool]:
     """Number of segments of band ``k``, and whether they are indexed with one shingle left out."""
-    low, high = _band(k)
-    differ = 2 * (high - 1) // 19
+    low, high = _band(like, k)
+    differ = like.differ(2 * (high - 1))
     size = (low + high) / 2
-    whole, loose = differ + 1, differ // 2 + 1
+    whole, loose = differ + 1, differ // 2 + 1 + int(differ * _SPARE)
     cost_whole = whole * (1 + _CANDIDATE_COST * _SHARED ** (size / whole))
     cost_loose = loose + size + _CANDIDATE_COST * (loose + size) * _SHARED ** (size / loose)
     return (loose, True) if cost_loose < cost_whole else (whole, False)
 
 
-def _entries(shingles: np.ndarray, k: int) -> np.ndarray:
+def _entries(shingles: np.ndarray, like: Likeness, k: int) -> np.ndarray:
     """Index entries of a sorted set under the segments of band ``k``."""
-    count, left_out = _segments(k)
+    count, left_out = _segments(like, k)
     segment = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
     codes = mix(shingles)
     bounds = np.searchsorted(segment, np.arange(count + 1))
@@ -67,7 +85,14 @@ def _entries(shingles: np.ndarray, k: int) -> np.ndarray:
     totals = sums[bounds[1:]] - sums[bounds[:-1]]
     names = np.arange(count, dtype=np.uint64) + np.uint64((k + 1) << 32)
     if left_out:
-        return np.concatenate([mix(mix(names) + totals), mix(mix(names[segment]) + totals[segment] - codes)])
+        # A linked set differs by two or more shingles in at most half as many segments as it has shingles
+        # that differ. All others match, and the largest match is no smaller than ``least``.
+        largest = min(len(shingles) * like.of // like.same, _band(like, k)[1] - 1)
+        matching = count - like.differ(len(shingles) + largest) // 2
+        sizes = np.diff(bounds)
+        least = np.partition(sizes, matching - 1)[matching - 1] - 1
+        part = sizes[segment] > least
+        return np.concatenate([mix(mix(names) + totals)[sizes >= least], mix(mix(names[segment]) + totals[segment] - codes)[part]])
     # Two sets may agree in an empty segment alone. Then every other segment differs by exactly one
     # shingle, so the next one with each shingle left out stands in for the empty one.
     empty = np.flatnonzero(bounds[1:] == bounds[:-1])
@@ -80,15 +105,17 @@ def _entries(shingles: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _sets(block: pa.RecordBatch) -> Iterator[np.ndarray]:
+def _sets(block: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of every row."""
     words = words_of(block["text"], FOLDED_WORDS)
-    hashes, rows, _ = words.windows(SHINGLE)
+    hashes, rows, _ = words.windows(width)
     at = np.searchsorted(rows, np.arange(len(block) + 1))
     for row, count in enumerate(words.counts()):
-        if 0 < count < SHINGLE:
-            own = words.hashes[words.first[row] : words.first[row + 1]]
-            yield mix(own[:1] if count == 1 else mix(own[:1]) + own[1:])
+        if 0 < count < width:
+            whole = np.zeros(1, np.uint64)
+            for word in range(words.first[row], words.first[row + 1]):
+                whole = mix(whole + words.hashes[word : word + 1])
+            yield whole
         else:
             own = np.sort(hashes[at[row] : at[row + 1]])
             yield own[runs(own)]
@@ -98,30 +125,33 @@ def _digest(shingles: np.ndarray) -> bytes:
     return np.array([shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)]).tobytes()
 
 
-def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        found = [(len(s), _digest(s)) for s in _sets(block)]
-        sizes, digests = zip(*found, strict=True) if found else ((), ())
-        yield pa.record_batch([block["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())], ["doc_id", "n_shingles", "digest"])
+def _profile(width: int):
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            found = [(len(s), _digest(s)) for s in _sets(block, width)]
+            sizes, digests = zip(*found, strict=True) if found else ((), ())
+            yield pa.record_batch([block["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary())], ["doc_id", "n_shingles", "digest"])
 
+    return profile
 
-def _index(parts: int):
+
+def _index(parts: int, like: Likeness):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             smallest: dict[bytes, tuple[int, np.ndarray]] = {}
-            for doc, shingles in zip(block["doc_id"].to_pylist(), _sets(block), strict=True):
-                if len(shingles) >= SMALLEST:
+            for doc, shingles in zip(block["doc_id"].to_pylist(), _sets(block, like.width), strict=True):
+                if len(shingles) >= like.smallest:
                     key = _digest(shingles)
                     if key not in smallest or doc < smallest[key][0]:
                         smallest[key] = (doc, shingles)
             docs, entries = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for doc, shingles in smallest.values():
                 k = 0
-                while _band(k)[1] <= len(shingles):
+                while _band(like, k)[1] <= len(shingles):
                     k += 1
-                own = [_entries(shingles, k)]
-                if 10 * len(shingles) >= 9 * _band(k)[1]:
-                    own.append(_entries(shingles, k + 1))
+                own = [_entries(shingles, like, k)]
+                if like.of * len(shingles) >= like.same * _band(like, k)[1]:
+                    own.append(_entries(shingles, like, k + 1))
                 entries += own
                 docs.append(np.full(sum(map(len, own)), doc))
             # Only the smallest document of an entry goes on to its partition; the others are tied to it here.
@@ -167,13 +197,16 @@ def _pairs_batch(pairs: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["group", "node"])
 
 
-def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        sets = pa.array([s.tobytes() for s in _sets(block)], pa.binary())
-        yield pa.record_batch([block["doc_id"], block["loose"], block["blocks"], sets], ["doc_id", "loose", "blocks", "shingles"])
+def _with_sets(width: int):
+    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            sets = pa.array([s.tobytes() for s in _sets(block, width)], pa.binary())
+            yield pa.record_batch([block["doc_id"], block["loose"], block["blocks"], sets], ["doc_id", "loose", "blocks", "shingles"])
+
+    return with_sets
 
 
-def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
+def linked_groups(sets: list[np.ndarray], like: Likeness) -> np.ndarray:
     """For each set the first set that it is linked with, directly or through others."""
     sizes = np.array([len(s) for s in sets])
     shingles, member = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
@@ -190,7 +223,7 @@ def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
         part[member[a:b], column[a:b] - start] = 1
         common += part @ part.T
     both = common.astype(np.int64)
-    linked = 100 * both >= 90 * (sizes[:, None] + sizes[None, :] - both)
+    linked = like.of * both >= like.same * (sizes[:, None] + sizes[None, :] - both)
     np.fill_diagonal(linked, True)
     labels = np.arange(len(sets))
     while True:
@@ -200,27 +233,30 @@ def linked_groups(sets: list[np.ndarray]) -> np.ndarray:
         labels = lower[lower]
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Groups inside each block; rows of one block follow each other."""
-    key, docs, sets = None, [], []
+def _compare(like: Likeness):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Groups inside each block; rows of one block follow each other."""
+        key, docs, sets = None, [], []
 
-    def found() -> pa.RecordBatch:
-        labels = linked_groups(sets)
-        ids = np.array(docs)
-        group, node = ids[labels], ids
-        moved = group != node
-        return pa.record_batch([pa.array(group[moved]), pa.array(node[moved])], ["group", "node"])
+        def found() -> pa.RecordBatch:
+            labels = linked_groups(sets, like)
+            ids = np.array(docs)
+            group, node = ids[labels], ids
+            moved = group != node
+            return pa.record_batch([pa.array(group[moved]), pa.array(node[moved])], ["group", "node"])
 
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["key"] != key:
-                if len(sets) > 1:
-                    yield found()
-                key, docs, sets = row["key"], [], []
-            docs.append(row["doc_id"])
-            sets.append(np.frombuffer(row["shingles"], np.uint64))
-    if len(sets) > 1:
-        yield found()
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["key"] != key:
+                    if len(sets) > 1:
+                        yield found()
+                    key, docs, sets = row["key"], [], []
+                docs.append(row["doc_id"])
+                sets.append(np.frombuffer(row["shingles"], np.uint64))
+        if len(sets) > 1:
+            yield found()
+
+    return compare
 
 
 _PAIRS = "`group` long, node long"
@@ -234,18 +270,23 @@ def _components(pairs: DataFrame) -> DataFrame:
     return connected_components(nodes, members)
 
 
-def jaccard_groups(documents: DataFrame) -> DataFrame:
+def jaccard_groups(documents: DataFrame, width: int = 3, similarity: float = 0.9) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``documents``.
 
-    Words are maximal runs without ASCII white space, with A-Z lower-cased. A text of one or two words
-    has one shingle, its whole sequence; a null or blank text has none and is linked with nothing.
+    Documents are linked if their sets of ``width``-word shingles have a Jaccard similarity of at least
+    ``similarity``, from 0.5 to below 1. Words are maximal runs without ASCII white space, with A-Z
+    lower-cased. A text of fewer than ``width`` words has one shingle, its whole sequence; a null or
+    blank text has none and is linked with nothing.
     ``component_id`` is the smallest ``doc_id`` reachable by links, the document itself included.
     Rows that repeat a ``doc_id`` count as one document that has the links of all its texts. A row
     without ``doc_id`` is linked with nothing and has no component. Other columns are ignored.
     """
+    if not 0.5 <= similarity < 1:
+        raise ValueError(f"similarity must be from 0.5 to below 1, not {similarity}")
+    like = Likeness(width, *Fraction(str(similarity)).as_integer_ratio())
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    profile = rows.mapInArrow(_profile, "doc_id long, n_shingles long, digest binary").checkpoint()
+    profile = rows.mapInArrow(_profile(width), "doc_id long, n_shingles long, digest binary").checkpoint()
     filled = profile.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     # Only documents with an equal set need a look at their class.
@@ -253,14 +294,14 @@ def jaccard_groups(documents: DataFrame) -> DataFrame:
     copies = copies.where("doc_id > first").select(F.col("first").alias("group"), F.col("doc_id").alias("node")).distinct().checkpoint()
 
     known = rows.where(F.col("doc_id").isNotNull())
-    met = known.mapInArrow(_index(parts), DEALT).repartitionById(parts, F.col("part")).mapInArrow(_meet, _PAIRS)
+    met = known.mapInArrow(_index(parts, like), DEALT).repartitionById(parts, F.col("part")).mapInArrow(_meet, _PAIRS)
     loose = _components(met).select(F.col("node").alias("doc_id"), F.col("component").alias("loose"))
     # Of equal sets the smallest id stands for all.
     loose = loose.join(copies.select(F.col("node").alias("doc_id")), "doc_id", "left_anti")
     sized = loose.join(profile.groupBy("doc_id").agg(F.sum("n_shingles").alias("size")), "doc_id")
     blocks = sized.groupBy("loose").agg(F.count("*").alias("sets"), F.sum("size").alias("size")).where("sets > 1")
     blocks = blocks.select("loose", F.greatest(F.ceil(F.col("sets") / _BLOCK_SETS), F.ceil(F.col("size") / _BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    sets = known.join(loose.join(blocks, "loose"), "doc_id").mapInArrow(_with_sets, "doc_id long, loose long, blocks int, shingles binary")
+    sets = known.join(loose.join(blocks, "loose"), "doc_id").mapInArrow(_with_sets(width), "doc_id long, loose long, blocks int, shingles binary")
 
     # Every two blocks of a loose group meet once.
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
@@ -268,7 +309,7 @@ def jaccard_groups(documents: DataFrame) -> DataFrame:
     met_sets = sets.withColumn("own", own).select("doc_id", "shingles", "loose", "own", F.explode(partners).alias("other"))
     key = F.concat_ws("-", "loose", F.least("own", "other"), F.greatest("own", "other"))
     keyed = met_sets.select(key.alias("key"), "doc_id", "shingles").repartition("key").sortWithinPartitions("key")
-    linked = keyed.mapInArrow(_compare, _PAIRS)
+    linked = keyed.mapInArrow(_compare(like), _PAIRS)
 
     components = _components(linked.union(copies)).select(F.col("node").alias("doc_id"), "component")
     return profile.join(components, "doc_id", "left").select(

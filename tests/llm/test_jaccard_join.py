@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from staymetrics.llm.jaccard_join import jaccard_groups
 
 
-def shingles(text):
+def shingles(text, width=3):
     words = "".join(c.lower() if c.isascii() else c for c in text or "").split()
-    return {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
+    return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def expected(rows):
-    sets = [(d, shingles(t)) for d, t in rows]
+def expected(rows, width=3, percent=90):
+    sets = [(d, shingles(t, width)) for d, t in rows]
     label = {d: d for d, _ in rows}
 
     def root(x):
@@ -23,23 +25,24 @@ def expected(rows):
 
     for i, (d, a) in enumerate(sets):
         for e, b in sets[:i]:
-            if a and 100 * len(a & b) >= 90 * len(a | b):
+            if a and 100 * len(a & b) >= percent * len(a | b):
                 x, y = sorted((root(d), root(e)))
                 label[y] = x
     return {d: root(d) for d, _ in rows}
 
 
-def check(spark, rows):
+def check(spark, rows, width=3, percent=90):
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    got = jaccard_groups(df).collect()
+    got = jaccard_groups(df, width, percent / 100).collect()
     assert len(got) == len(rows)
-    want, sizes = expected(rows), {d: len(shingles(t)) for d, t in rows}
+    want, sizes = expected(rows, width, percent), {d: len(shingles(t, width)) for d, t in rows}
     for r in got:
         assert r.component_id == want[r.doc_id], r
         assert r.n_shingles == sizes[r.doc_id]
 
 
-def test_near_copies_of_every_size(spark):
+@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (2, 60)])
+def test_near_copies_of_every_size(spark, width, percent):
     rng = random.Random(11)
     rows = []
     for size in [1, 2, 3, 8, 10, 11, 12, 13, 14, 17, 20, 24, 31, 40, 60, 61, 90, 150, 300, 1200]:
@@ -50,7 +53,7 @@ def test_near_copies_of_every_size(spark):
                 words[rng.randrange(size)] = f"x{rng.randrange(10**6)}"
             words = words[rng.choice([0, 0, 1]) :] + [f"y{rng.randrange(10**6)}"] * rng.choice([0, 0, 1])
             rows.append((len(rows) * 7 % 1999, " ".join(words).upper() if rng.random() < 0.2 else "  ".join(words)))
-    check(spark, rows)
+    check(spark, rows, width, percent)
 
 
 def test_a_group_larger_than_one_block(spark):

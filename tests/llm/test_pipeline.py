@@ -13,6 +13,8 @@ def test_each_decision_takes_effect(spark, tmp_path):
     rows = [[i, text() + (" moron" if i % 4 == 0 else ""), "en", "s", 0] for i in range(200)]
     passage, leak = text(50), text(30)
     rows[1][1] = rows[2][1] + " more"
+    words = text(100).split()
+    rows[9][1], rows[10][1] = " ".join(words), " ".join([*words[:30], "other", *words[31:60], "other", *words[61:]])  # 86 of 106 shingles of five words
     rows[5][1] = f"{text()} {passage} {text()}"
     rows[6][1] = f"{text()} {passage} {text()}"
     rows[7][1] = f"{text()} {leak} {text()}"
@@ -27,7 +29,7 @@ def test_each_decision_takes_effect(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path)).checkpoint()
         assert docs.columns == columns, name
     kept = {r.doc_id: r.text for r in docs.collect()}
-    assert set(kept) == {i for i in range(200) if i % 4 and i not in (2, 7)} | {300, 301}
+    assert set(kept) == {i for i in range(200) if i % 4 and i not in (2, 7, 10)} | {300, 301}
     assert passage in kept[5] and passage not in kept[6]
     ids = {r.doc_id: r.ids for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(ids) == set(kept) and ids[300] == ids[301] == [] and ids[5]
