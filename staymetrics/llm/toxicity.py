@@ -1,38 +1,44 @@
 """Toxicity scores from restored text.
 
-Disguised words are restored first (see ``deobfuscate``). Evidence is then looked up per word: whole
-words and word beginnings that labelled toxic texts have far more often than clean ones. Those are
-learned from a bounded sample in which each family of near copies counts once.
+Disguised words are restored first (see ``deobfuscate``). Evidence is then looked up per word and summed
+over the distinct words of a text: whole words and word beginnings that labelled toxic texts have more
+often than clean ones. It is learned from all labelled texts, and each family of near copies counts once.
+
+A feature seen in few texts may be toxic by chance. Its evidence is therefore weighted by the chance
+that it is a telling one: features are a mixture of neutral ones, whose share of toxic texts scatters
+around that of all texts, and telling ones, which are mostly seen in toxic texts. So rare features
+count little alone, but several of them add up.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymetrics.llm.deobfuscate import SPACED_OUT, SPACED_OUT_RUN, character_costs, plain_words
 from staymetrics.llm.words import text_blocks
 
-#: Labelled texts of each class that the evidence is learned from.
-SAMPLE_PER_CLASS = 3000
 _BEGINNINGS = (4, 5, 6)
 _WORDS_OF_BEGINNING = 3
 _CLEAN_SCORE = 0.02
+_TELLING = (9.0, 1.0)  # toxic and clean texts that a telling feature starts with
+_SCATTER = 5.0  # texts that a neutral feature starts with, toxic at the share of all texts
+_LEAST_CHANCE = 0.01
 _KNOWN_FIELDS = 300_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``evidence``: log of the chance that a text with this feature is clean."""
+    """``evidence``: by how much a feature raises the log-odds that a text is toxic."""
 
     costs: np.ndarray
     evidence: dict[str, float]
@@ -57,69 +63,91 @@ def _fields(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
 
 def _learning_rows(costs: np.ndarray):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, list[str]] = {}
         for block in text_blocks(batches):
-            for text, toxic in zip(block["text"], block["toxic"].to_pylist(), strict=True):
-                _, fields = _fields(pa.array([text.as_py()], pa.string()))
-                words = {w for field in fields.dictionary.to_pylist() if field for w in plain_words(field, costs)}
-                found = pa.array({f for w in words for f in features(w)}, pa.string())
+            places, fields = _fields(block["text"])
+            distinct = fields.dictionary.to_pylist()
+            if len(known) + len(distinct) > _KNOWN_FIELDS:
+                known.clear()
+            for field in distinct:
+                if field not in known:
+                    known[field] = [f for w in plain_words(field, costs) for f in features(w)] if field else []
+            own: list[set[str]] = [set() for _ in range(len(block))]
+            for row, field in zip(places.tolist(), fields.indices.to_pylist(), strict=True):
+                own[row].update(known[distinct[field]])
+            families = []
+            for text in block["text"].to_pylist():
                 # Near copies mostly agree on the smallest hash of their three-word runs.
-                order = text.as_py().split()
-                family = min(zlib.crc32(" ".join(order[i : i + 3]).encode()) for i in range(max(1, len(order) - 2)))
-                yield pa.record_batch([found, pa.array([family] * len(found), pa.int64()), pa.array([toxic] * len(found), pa.int64())], ["feature", "family", "toxic"])
+                order = text.split()
+                families.append(min(zlib.crc32(" ".join(order[i : i + 3]).encode()) for i in range(max(1, len(order) - 2))))
+            of = np.repeat(np.arange(len(block)), [len(found) for found in own])
+            columns = [pa.array([f for found in own for f in found], pa.string()), pa.array(np.array(families, np.int64)[of])]
+            yield pa.record_batch([*columns, block["toxic"].take(pa.array(of))], ["feature", "family", "toxic"])
 
     return rows
 
 
-def _surprise(toxic: int, clean: int, all_toxic: int, all_clean: int) -> float:
-    """Log-likelihood ratio of a feature's share in toxic texts against its share overall."""
-    share = all_toxic / (all_toxic + all_clean)
-    n, own = toxic + clean, toxic / (toxic + clean)
-    if own <= share:
-        return 0.0
-    return 2 * (toxic * math.log(own / share) + (clean * math.log((1 - own) / (1 - share)) if clean else 0.0)) if n else 0.0
+def _log_beta(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.array([math.lgamma(x) + math.lgamma(y) - math.lgamma(x + y) for x, y in zip(a, b, strict=True)])
 
 
-def fit_toxicity(documents: DataFrame, labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Learn from ``labelled`` (``doc_id``, ``text``, ``toxic``), with characters of all ``documents``.
+def feature_weights(toxic: np.ndarray, clean: np.ndarray, features: np.ndarray, share: float) -> np.ndarray:
+    """Evidence of a feature seen in so many toxic and clean texts, where ``features`` features were seen
+    in just as many and ``share`` of all texts is toxic."""
+    first = np.zeros(1)
+    likelihood = [
+        _log_beta(toxic + a, clean + b) - _log_beta(first + a, first + b)
+        for a, b in (_TELLING, (_SCATTER * share, _SCATTER * (1 - share)))
+    ]
+    ratio, part = likelihood[0] - likelihood[1], 0.01
+    for _ in range(200):
+        chance = 1 / (1 + np.exp(-np.clip(ratio + math.log(part / (1 - part)), -500, 500)))
+        part = (chance @ features + 0.5) / (features.sum() + 1)
+    odds = (toxic + _TELLING[0]) / (clean + _TELLING[1]) * (1 - share) / share
+    return np.where((chance > _LEAST_CHANCE) & (odds > 1), np.log1p(chance * (odds - 1)), 0)
 
-    At most ``per_class`` toxic and clean texts are used, chosen by a hash of their ids.
-    """
+
+def fit_toxicity(documents: DataFrame, labelled: DataFrame) -> ToxicityModel:
+    """Learn from ``labelled`` (``doc_id``, ``text``, ``toxic``), with characters of all ``documents``."""
     costs = character_costs(documents)
-    known = labelled.where("doc_id is not null and toxic in (0, 1) and text is not null")
-    order = F.xxhash64(F.col("doc_id").cast("string"))
-    ids = [known.where(F.col("toxic") == t).select("doc_id").distinct().orderBy(order, "doc_id").limit(per_class) for t in (0, 1)]
-    sample = known.join(F.broadcast(ids[0].union(ids[1])), "doc_id").select("text", F.col("toxic").cast("long").alias("toxic"))
-    rows = sample.mapInArrow(_learning_rows(costs), "feature string, family long, toxic long").distinct()
-    # A bounded sample has a bounded number of features; only telling ones come back.
-    counts = rows.groupBy("feature").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
-    tried = Observation()
-    counts = counts.observe(tried, F.count(F.lit(1)).alias("n")).where("t >= 3 and t > 4 * c").collect()
-    totals = dict(sample.groupBy("toxic").count().collect())
-    toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    # So surprising that chance gives one such feature in twenty samples.
-    least = 2 * math.log(20 * max(1, tried.get["n"]))
+    known = labelled.where("doc_id is not null and toxic in (0, 1) and text is not null").select("text", F.col("toxic").cast("long").alias("toxic"))
+    totals = dict(known.groupBy("toxic").count().collect())
+    if len(totals) < 2:
+        return ToxicityModel(costs, {})
+    rows = known.mapInArrow(_learning_rows(costs), "feature string, family long, toxic long").distinct()
+    counts = rows.groupBy("feature").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).checkpoint()
+    alike = counts.where("feature not like '%-'").groupBy("t", "c").count().collect()
+    toxic, clean, n = np.array(alike, float).reshape(-1, 3).T
+    weights = feature_weights(toxic, clean, n, totals[1] / (totals[0] + totals[1]))
+    telling = {(r.t, r.c): float(w) for r, w in zip(alike, weights, strict=True) if w > 0 and r.t > 1}
+    if not telling:
+        return ToxicityModel(costs, {})
+    table = counts.sparkSession.createDataFrame([(t, c, w) for (t, c), w in telling.items()], "t long, c long, weight double")
+    evidence = dict(counts.join(F.broadcast(table), ["t", "c"]).select("feature", "weight").collect())
     # A beginning says more than the words it was seen in only if there are several of them.
-    words = Counter(f for r in counts if not r.feature.endswith("-") for f in features(r.feature)[1:])
-    counts = [r for r in counts if not r.feature.endswith("-") or words[r.feature] >= _WORDS_OF_BEGINNING]
-    evidence = {
-        r.feature: math.log((r.c + 0.5) / (r.t + r.c + 1)) for r in counts if clean and _surprise(r.t, r.c, toxic, clean) > least
-    }
-    return ToxicityModel(costs, evidence)
+    words = Counter(b for f, w in evidence.items() if w > 1 and not f.endswith("-") for b in features(f)[1:])
+    return ToxicityModel(costs, {f: w for f, w in evidence.items() if not f.endswith("-") or words[f] >= _WORDS_OF_BEGINNING})
 
 
-def score_texts(texts: pa.Array, model: ToxicityModel, known: dict[str, float]) -> np.ndarray:
-    """Scores from 0 to 1; ``known`` keeps the evidence of stretches seen before."""
+def score_texts(texts: pa.Array, model: ToxicityModel, known: dict[str, dict[str, float]]) -> np.ndarray:
+    """Scores from 0 to 1; ``known`` keeps the telling words of stretches seen before."""
     rows, fields = _fields(texts.fill_null(""))
     distinct = fields.dictionary.to_pylist()
     if len(known) + len(distinct) > _KNOWN_FIELDS:
         known.clear()
     for field in distinct:
         if field not in known:
-            found = [model.evidence.get(f, 0.0) for w in plain_words(field, model.costs) for f in features(w)] if field else []
-            known[field] = min(found, default=0.0)
-    weights = np.fromiter(map(known.__getitem__, distinct), float, len(distinct))
-    clean = np.bincount(rows, weights[fields.indices.to_numpy()], len(texts)) if len(rows) else np.zeros(len(texts))
-    return 1 - (1 - _CLEAN_SCORE) * np.exp(clean)
+            found = {w: max(model.evidence.get(f, 0.0) for f in features(w)) for w in plain_words(field, model.costs)} if field else {}
+            known[field] = {w: weight for w, weight in found.items() if weight}
+    telling, places = np.array([bool(known[f]) for f in distinct], bool), fields.indices.to_numpy()
+    hits = np.flatnonzero(telling[places])
+    words: dict[int, dict[str, float]] = defaultdict(dict)
+    for row, place in zip(rows[hits].tolist(), places[hits].tolist(), strict=True):
+        words[row].update(known[distinct[place]])
+    odds = np.full(len(texts), math.log(_CLEAN_SCORE / (1 - _CLEAN_SCORE)))
+    for row, found in words.items():
+        odds[row] += sum(found.values())
+    return 1 / (1 + np.exp(-odds))
 
 
 def toxicity_column(text: Column | str, model: ToxicityModel, documents: DataFrame) -> Column:
@@ -128,7 +156,7 @@ def toxicity_column(text: Column | str, model: ToxicityModel, documents: DataFra
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[str, float] = {}
+        known: dict[str, dict[str, float]] = {}
         for column in batches:
             blocks = text_blocks([pa.record_batch([column], ["text"])])
             yield pa.array(np.concatenate([np.zeros(0), *(score_texts(b["text"], shared.value, known) for b in blocks)]))

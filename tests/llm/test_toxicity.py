@@ -47,6 +47,22 @@ def test_held_out_rows_plain_and_disguised(spark, documents):
     assert all(r.score > 0.5 for r in spark.createDataFrame(rows, "text string").withColumn("score", score).collect())
 
 
+def test_rare_insults_add_up(spark):
+    rng = random.Random(12)
+    insults = [a + b for a in ("bru", "gro", "tra") for b in ("zzak", "ffel", "mpit", "llon")]
+    rows = []
+    for i in range(800):
+        words = made(rng).split()
+        rows.append((i, " ".join([*words, *rng.sample(insults, 2)] if i % 48 == 0 else [*words, "moron"] if i % 8 == 0 else words), int(i % 8 == 0)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    # Each of the twelve words is in about three toxic texts.
+    score = toxicity_column("text", fit_toxicity(df, df), df)
+    held_out = [(f"{made(rng)} {a} {made(rng)} {b}", 1) for a, b in zip(insults[::2], insults[1::2], strict=True)] + [(made(rng), 0) for _ in range(50)]
+    got = spark.createDataFrame(held_out, "text string, toxic int").withColumn("score", score).collect()
+    assert sum(r.score >= 0.5 for r in got if r.toxic) >= 5
+    assert not any(r.score >= 0.5 for r in got if not r.toxic)
+
+
 def test_null_empty_and_no_labels(spark, documents):
     model = fit_toxicity(documents, documents.where("doc_id is null"))
     df = spark.createDataFrame([(None,), ("",), (" ",), ("idiot",), ("a " * 200_000,)], "text string")
