@@ -20,9 +20,11 @@ from staymetrics.plans import churn as CU
 from staymetrics.plans import churn_risk as CR
 from staymetrics.plans import contracts as CO
 from staymetrics.plans import directory as DI
+from staymetrics.plans import history as HI
 from staymetrics.plans import links as LI
 from staymetrics.plans import profile as PR
 from staymetrics.plans import quality as QU
+from staymetrics.plans import revenue_changes as RC
 from staymetrics.plans import sales as SA
 from staymetrics.plans import segments as SG
 from staymetrics.publish import refresh as RF
@@ -38,6 +40,10 @@ def _sources(spark: SparkSession, root: str) -> SourceTables:
     return SourceTables(spark, root)
 
 
+def _activations(t: SourceTables) -> DataFrame:
+    return A.all_activations(t.attendance_conversations, t.daily_indicators, t.flow_orgs, t.flow_runs, t.flow_events, t.wallets)
+
+
 # The eight published reports -------------------------------------------------------------
 
 
@@ -229,11 +235,7 @@ def flow_run_success_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_adoption_summary(spark: SparkSession, root: str) -> DataFrame:
-    t = _sources(spark, root)
-    activations = A.all_activations(
-        t.attendance_conversations, t.daily_indicators, t.flow_orgs, t.flow_runs, t.flow_events, t.wallets
-    )
-    return A.product_adoption_summary(activations)
+    return A.product_adoption_summary(_activations(_sources(spark, root)))
 
 
 def days_to_first_sale(spark: SparkSession, root: str) -> DataFrame:
@@ -241,6 +243,30 @@ def days_to_first_sale(spark: SparkSession, root: str) -> DataFrame:
     return SA.days_to_first_sale(t.companies, t.reservations)
 
 
+def scorecard_history(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the scorecards of all past month ends as one table."""
+    t = _sources(spark, root)
+    return publish_and_read(HI.scorecard_history(t.companies, t.reservations), "scorecard_history")
+
+
+def activation_revenue_change(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    t = _sources(spark, root)
+    return RC.activation_revenue_change(_activations(t), t.reservations, as_of)
+
+
+def monthly_revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return RC.monthly_revenue_bridge(_sources(spark, root).reservations)
+
+
+def addon_plan_revenue(spark: SparkSession, root: str) -> DataFrame:
+    t = _sources(spark, root)
+    return RC.addon_plan_revenue(t.contracts, t.flow_contracts, t.flow_plans, t.reservations)
+
+
+def booking_engine_retention(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return RC.booking_engine_retention(_sources(spark, root).reservations, as_of)
+
+
 def booking_engine_switches(spark: SparkSession, root: str) -> DataFrame:
     return AN.booking_engine_switches(_sources(spark, root).reservations)
 
