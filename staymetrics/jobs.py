@@ -8,6 +8,7 @@ back; the other jobs return their DataFrame without writing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +29,11 @@ from staymetrics.plans import revenue_changes as RC
 from staymetrics.plans import sales as SA
 from staymetrics.plans import segments as SG
 from staymetrics.publish import refresh as RF
-from staymetrics.publish.tables import publish_and_read, publish_root, publish_table
+from staymetrics.publish.checks import REPORT_CHECKS, run_checks
+from staymetrics.publish.tables import publish_and_read, publish_root, publish_table, report_database
 from staymetrics.session import checkpoint_root, configure_session
 from staymetrics.sources import schema_check as SC
+from staymetrics.sources.catalog import register_exports
 from staymetrics.sources.schema_check import require_declared_schemas, schema_findings
 from staymetrics.sources.tables import SourceTables, read_table
 
@@ -40,6 +43,13 @@ def _sources(spark: SparkSession, root: str) -> SourceTables:
     return SourceTables(spark, root)
 
 
+def _with_tenant_lists(spark: SparkSession, root: str) -> SourceTables:
+    """Sources of a report that reads tenants' company lists; refuses lists that are not well-formed."""
+    t = _sources(spark, root)
+    RF.check_tenant_lists(t)
+    return t
+
+
 def _activations(t: SourceTables) -> DataFrame:
     return A.all_activations(t.attendance_conversations, t.daily_indicators, t.flow_orgs, t.flow_runs, t.flow_events, t.wallets)
 
@@ -48,7 +58,7 @@ def _activations(t: SourceTables) -> DataFrame:
 
 
 def company_directory(spark: SparkSession, root: str) -> DataFrame:
-    t = _sources(spark, root)
+    t = _with_tenant_lists(spark, root)
     return publish_and_read(DI.company_directory(t.companies, t.flow_orgs), "company_directory")
 
 
@@ -74,7 +84,7 @@ def active_addon_contracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_activations(spark: SparkSession, root: str) -> DataFrame:
-    t = _sources(spark, root)
+    t = _with_tenant_lists(spark, root)
     report = A.product_activations(
         t.attendance_conversations,
         t.daily_indicators,
@@ -116,12 +126,12 @@ def activation_voice(spark: SparkSession, root: str) -> DataFrame:
 
 
 def activation_workflow(spark: SparkSession, root: str) -> DataFrame:
-    t = _sources(spark, root)
+    t = _with_tenant_lists(spark, root)
     return A.activation_workflow(t.flow_orgs, t.flow_runs)
 
 
 def activation_workflow_send(spark: SparkSession, root: str) -> DataFrame:
-    t = _sources(spark, root)
+    t = _with_tenant_lists(spark, root)
     return A.activation_workflow_send(t.flow_orgs, t.flow_events)
 
 
@@ -348,9 +358,22 @@ def publish_report_table(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
     return publish_and_read(SA.recent_sales_split(t.reservations, as_of), "recent_sales_split", as_of=as_of)
 
 
-def sql_to_table(spark: SparkSession, root: str) -> DataFrame:
+def sql_to_table(spark: SparkSession, root: str, sql: str = CURRENCY_REVENUE_SQL, name: str = "revenue_by_currency") -> DataFrame:
+    """Publishes the result of a caller's SQL. Sources go by their own name or as ``database.table``."""
+    configure_session(spark)
+    register_exports(spark, root)
+    return RF.sql_to_table(spark, root, sql, name, publish_root(spark))
+
+
+def published_report_checks(
+    spark: SparkSession, root: str, as_of: dt.date | None = None, checks: Mapping[str, str] = REPORT_CHECKS
+) -> DataFrame:
+    """Refreshes all reports for ``as_of`` (default: today), runs SQL checks over them and the sources, and
+    publishes how many rows each check finds."""
     configure_session(spark)
-    return RF.sql_to_table(spark, root, CURRENCY_REVENUE_SQL, "revenue_by_currency", publish_root(spark))
+    register_exports(spark, root)
+    RF.refresh_reports(spark, root, publish_root(spark), as_of or dt.datetime.now(dt.timezone.utc).date())
+    return _publish_plain(run_checks(spark, checks, report_database(spark)), "published_report_checks")
 
 
 def refresh_reports(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,10 +81,12 @@ def check_tenant_lists(tables: SourceTables) -> None:
         raise InvalidTenantLists("malformed tenant company-id lists; see tenant_id_array_validation")
 
 
-def _prepare(spark: SparkSession, root: str) -> SourceTables:
+def _prepare(spark: SparkSession, root: str, names: Iterable[str]) -> SourceTables:
+    """Checked sources for the named reports."""
     require_declared_schemas(schema_findings(spark, root))
     tables = SourceTables(spark, root)
-    check_tenant_lists(tables)
+    if TENANT_LIST_READERS.intersection(names):
+        check_tenant_lists(tables)
     return tables
 
 
@@ -137,9 +139,9 @@ def refresh_reports(
     reports: dict[str, ReportBuilder] | None = None,
 ) -> DataFrame:
     """Recompute and publish every report for ``as_of``; one ``(report, n_rows)`` row each."""
-    tables = _prepare(spark, root)
-    run_id = _new_run(root)
     reports = reports or REPORTS
+    tables = _prepare(spark, root, reports)
+    run_id = _new_run(root)
     done = publish_reports(tables, list(reports), target, as_of, run_id, reports)
     return spark.createDataFrame([(p.table_name, p.n_rows) for p in done], REFRESH_SCHEMA)
 
@@ -185,7 +187,7 @@ def resume_refresh(
     missing = [n for n in names if n not in completed]
     rows = []
     if missing:
-        tables = _prepare(spark, root)
+        tables = _prepare(spark, root, missing)
         published = {p.table_name: p.n_rows for p in publish_reports(tables, missing, target, as_of, run_id, reports)}
     else:
         published = {}

@@ -6,6 +6,11 @@ table through the log, so they see the previous version until the new one is com
 write leaves the previous content readable, and a schema change needs no migration. The log
 records the as-of date of each publication, which is what lets a stopped refresh resume.
 
+Tables published under the session's publish folder also have a name in the catalog, so SQL reads them
+as ``staymetrics_reports.<table>``. The name is a view of one version, switched in one step once the
+publication is in the log. A catalog that forgets names between sessions gets them back from the log
+with :func:`name_published_tables`.
+
 The log is partitioned by table name, so resolving one table reads only that table's entries.
 Old versions are kept; removing them is a retention decision for the operator.
 """
@@ -15,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -23,10 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from staymetrics.functions.rounding import round_double_columns
+from staymetrics.sources.catalog import quoted
 
 LOG = logging.getLogger("staymetrics.publish")
 
 PUBLISH_ROOT_SETTING = "spark.staymetrics.publish.root"
+DATABASE_SETTING = "spark.staymetrics.publish.database"
+DEFAULT_DATABASE = "staymetrics_reports"
 LOG_FOLDER = "_publications"
 
 LOG_SCHEMA = StructType(
@@ -57,10 +66,35 @@ def publish_root(spark: SparkSession) -> str:
     root = spark.conf.get(PUBLISH_ROOT_SETTING, None)
     if root:
         return root.rstrip("/")
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") and not sc.getConf().contains("spark.sql.warehouse.dir"):
+        raise RuntimeError(f"set {PUBLISH_ROOT_SETTING} or spark.sql.warehouse.dir to a shared folder")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/") + "/staymetrics_reports"
 
 
+def report_database(spark: SparkSession) -> str:
+    """Catalog database of the published tables' names."""
+    return spark.conf.get(DATABASE_SETTING, DEFAULT_DATABASE)
+
+
+def _name_tables(spark: SparkSession, done: Iterable[Publication]) -> None:
+    """Let each table's name stand for the given version."""
+    database = report_database(spark)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
+    for p in done:
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted(database, p.table_name)} AS SELECT * FROM parquet.{quoted(p.path)}")
+
+
+def name_published_tables(spark: SparkSession) -> list[str]:
+    """Name every published table in the catalog, as a new session without a lasting catalog needs it."""
+    order = F.struct("published_at", "version")
+    log = publications(spark, publish_root(spark)).groupBy("table_name").agg(F.max_by(F.struct(*LOG_SCHEMA.names[1:6]), order).alias("now"))
+    current = [Publication(r.table_name, *r.now) for r in log.collect()]
+    _name_tables(spark, current)
+    return sorted(p.table_name for p in current)
+
+
 def _log_path(root: str) -> str:
     return f"{root}/{LOG_FOLDER}"
 
@@ -87,6 +121,8 @@ def record_publications(spark: SparkSession, root: str, done: list[Publication])
     rows = [(p.table_name, p.version, p.path, p.n_rows, p.as_of, p.run_id, now) for p in done]
     entries = spark.createDataFrame(rows, LOG_SCHEMA)
     entries.coalesce(1).write.mode("append").partitionBy("table_name").parquet(_log_path(root))
+    if root.rstrip("/") == publish_root(spark):
+        _name_tables(spark, done)
     for p in done:
         LOG.info("published %s: %d rows (version %s)", p.table_name, p.n_rows, p.version)
 

@@ -36,9 +36,12 @@ class SourceTables:
         if name not in self._names:
             raise KeyError(name)
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.root, name)
+            self._frames[name] = self.read(name)
         return self._frames[name]
 
+    def read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.root, name)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

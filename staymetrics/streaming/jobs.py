@@ -61,7 +61,7 @@ def _publish_from_totals(spark: SparkSession, root: str, name: str, totals: Data
     query = (
         totals.writeStream.outputMode("complete")
         .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint_for(spark, name, root))
+        .option("checkpointLocation", checkpoint_for(spark, name, root, target))
         .trigger(availableNow=True)
         .start()
     )
@@ -156,7 +156,7 @@ def streaming_channel_first_use(spark: SparkSession, root: str) -> DataFrame:
     }
     for name, build in parts.items():
         stream = build(stream_table(spark, root, "attendance_conversations"))
-        run_available(stream, name, checkpoint_for(spark, name, root), target)
+        run_available(stream, name, checkpoint_for(spark, name, root, target), target)
     sessions = read_published(spark, target, "channel_first_use_sessions")
     conversations = read_published(spark, target, "channel_first_use_conversations")
     return combine_channel_first_use(sessions, conversations)

@@ -1,9 +1,8 @@
 """Merging arriving batches of a source table into keyed target tables.
 
-Batches arrive as a file stream. Each micro-batch is merged into the current published target
-(newest row per key wins, in arrival order: time of the file, its name, then row within the file) and the merged
-table is published as the next version. A batch replayed after a failure merges to the same
-table, so replays change nothing.
+Batches arrive as a file stream. Per key the row that arrived last stays: by time of its file, the file's
+name, then its place in the file. The target keeps that order (see ``staymetrics.publish.parts``), so
+replays change nothing and any split into batches gives the same table.
 """
 
 from __future__ import annotations
@@ -13,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staymetrics.operators.merge import upsert
-from staymetrics.publish.tables import publish_table, read_published
+from staymetrics.publish.parts import merge_rows, read_merged
 from staymetrics.session import configure_session
+from staymetrics.sources.schemas import SOURCE_SCHEMAS
 from staymetrics.streaming.runner import checkpoint_for, stream_table, stream_tables
 
 ARRIVAL_ORDER = ["_written", "_file", "_row"]
@@ -27,16 +26,8 @@ def merge_stream(spark: SparkSession, root: str, source: str, name: str, keys: S
     target = stream_tables(spark, root)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # The first batch of a checkpoint starts from an empty table: a table published by an
-        # earlier run with other state must not leak into this one; later batches build on it.
-        current = None
-        if batch_id > 0:
-            try:
-                current = read_published(batch.sparkSession, target, name)
-            except LookupError:
-                current = None
-        merged = upsert(current, batch, keys, ARRIVAL_ORDER)
-        publish_table(merged, name, target, run_id=f"batch-{batch_id}")
+        # The first batch of a checkpoint starts from an empty table, so nothing is left of an earlier run.
+        merge_rows(batch, name, target, keys, ARRIVAL_ORDER, afresh=batch_id == 0, run_id=f"batch-{batch_id}")
 
     stream = stream_table(spark, root, source).select(
         "*",
@@ -46,12 +37,12 @@ def merge_stream(spark: SparkSession, root: str, source: str, name: str, keys: S
     )
     query = (
         stream.writeStream.foreachBatch(sink)
-        .option("checkpointLocation", checkpoint_for(spark, name, root))
+        .option("checkpointLocation", checkpoint_for(spark, name, root, target))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_published(spark, target, name)
+    return read_merged(spark, target, name, SOURCE_SCHEMAS[source])
 
 
 def indicator_upsert_merge(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Streams read a table's files with its declared schema. The path is given as a one-name glob
 so that both a single exported file and a folder that keeps receiving files can be streamed.
 Progress and operator state live in a checkpoint folder under ``spark.checkpoint.dir``, keyed by
-job and source, so a stopped job resumes where it stopped and never counts a file twice.
+job, source and target folder: a stopped job resumes where it stopped and never counts a file twice,
+and a job that publishes to a new folder starts from the first file.
 """
 
 from __future__ import annotations
@@ -28,12 +29,12 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
 
 def source_key(root: str) -> str:
-    """A short name for a source folder, under which its stream state and tables are kept."""
+    """A short name for a folder, under which stream state and tables are kept."""
     return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
-def checkpoint_for(spark: SparkSession, job: str, root: str) -> str:
-    return f"{checkpoint_root(spark).rstrip('/')}/streams/{job}/{source_key(root)}"
+def checkpoint_for(spark: SparkSession, job: str, root: str, target: str) -> str:
+    return f"{checkpoint_root(spark).rstrip('/')}/streams/{job}/{source_key(root)}-{source_key(target)}"
 
 
 def stream_tables(spark: SparkSession, root: str) -> str:
@@ -80,6 +81,6 @@ def run_and_read(
     """Build a streaming result from the sources, run it over the available data and return the
     published table."""
     target = target or stream_tables(spark, root)
-    checkpoint = checkpoint or checkpoint_for(spark, name, root)
+    checkpoint = checkpoint or checkpoint_for(spark, name, root, target)
     run_available(build(spark, root), name, checkpoint, target, output_mode)
     return read_published(spark, target, name)

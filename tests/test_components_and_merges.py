@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from staymetrics import jobs
 from staymetrics.operators.components import connected_components
-from staymetrics.operators.merge import upsert
+from staymetrics.publish.parts import merge_rows, read_merged
+from staymetrics.publish.tables import read_published
 from staymetrics.session import checkpoint_root
 from staymetrics.sources.tables import read_table, table_path
+from staymetrics.streaming import jobs as streaming_jobs
 from staymetrics.streaming import merges
 
 
@@ -101,6 +103,8 @@ def test_indicator_upsert_keeps_last_row_per_key_across_batches(spark, data_dir)
     files = _split(spark, root, "daily_indicators", out, 3)
     table_dir = os.path.join(out, "daily_indicators.parquet")
     os.makedirs(table_dir)
+    for i, f in enumerate(files):
+        os.utime(f, (1_700_000_000 + i, 1_700_000_000 + i))
     for i, f in enumerate(files[:2]):
         os.link(f, os.path.join(table_dir, f"part-{i:05d}.parquet"))
     merges.indicator_upsert_merge(spark, out)
@@ -115,11 +119,43 @@ def test_indicator_upsert_keeps_last_row_per_key_across_batches(spark, data_dir)
         assert merged[c].fillna(-999).astype("int64").equals(merged[c + "_want"].fillna(-999).astype("int64")), c
 
 
-def test_replayed_batch_changes_nothing(spark, sf001):
-    batch = read_table(spark, sf001, "reservations").withColumn("_file", F.lit("f")).withColumn(
-        "_row", F.monotonically_increasing_id()
-    )
-    once = upsert(None, batch, ["id"], ["_file", "_row"])
-    twice = upsert(once, batch, ["id"], ["_file", "_row"])
-    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
-    assert once.count() == read_table(spark, sf001, "reservations").select("id").distinct().count()
+def _batch(spark, rows):
+    return spark.createDataFrame(rows, "k string, v long, at long")
+
+
+def _merged(spark, root):
+    return sorted(map(tuple, read_merged(spark, root, "t", _batch(spark, []).drop("at").schema).collect()), key=str)
+
+
+def test_order_of_arrival_decides_however_rows_are_split(spark):
+    rows = [("a", 1, 1), ("b", 2, 2), (None, 3, 3), ("a", 4, 4), (None, 5, 5), ("c", 6, 6)]
+    want = [("a", 4), ("b", 2), ("c", 6), (None, 5)]
+    for split in ([rows], [rows[:3], rows[3:]], [rows[3:], rows[:3]], [rows[4:], rows[:2], rows[2:4], rows[:2]]):
+        root = tempfile.mkdtemp(prefix="parts-")
+        for batch in split:
+            merge_rows(_batch(spark, batch), "t", root, ["k"], ["at"])
+        assert _merged(spark, root) == sorted(want, key=str)
+    merge_rows(_batch(spark, []), "t", root, ["k"], ["at"])
+    assert _merged(spark, root) == sorted(want, key=str)
+
+
+def test_a_merge_leaves_files_of_other_parts_in_place(spark):
+    root = tempfile.mkdtemp(prefix="parts-")
+    merge_rows(_batch(spark, [(f"k{i}", i, i) for i in range(200)]), "t", root, ["k"], ["at"])
+    before = dict(read_published(spark, root, "t").collect())
+    merge_rows(_batch(spark, [("k7", -1, 1000)]), "t", root, ["k"], ["at"])
+    after = dict(read_published(spark, root, "t").collect())
+    assert sum(before[part] != after[part] for part in before) == 1
+    assert dict(_merged(spark, root))["k7"] == -1 and len(_merged(spark, root)) == 200
+
+
+def test_a_new_publish_folder_gets_the_whole_table(spark, data_dir):
+    root, setting = os.path.join(data_dir, "sf0.001"), "spark.staymetrics.publish.root"
+    usual, want = spark.conf.get(setting), read_table(spark, root, "reservations").select("id").distinct().count()
+    try:
+        for _ in range(2):
+            spark.conf.set(setting, tempfile.mkdtemp(prefix="publish-"))
+            assert merges.reservation_merge_snapshot(spark, root).count() == want
+            assert streaming_jobs.streaming_hourly_bookings(spark, root).count() > 0
+    finally:
+        spark.conf.set(setting, usual)
