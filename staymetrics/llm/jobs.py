@@ -24,6 +24,7 @@ from staymetrics.llm.html_text import main_texts
 from staymetrics.llm.jaccard_join import jaccard_groups
 from staymetrics.llm.language import language_column
 from staymetrics.llm.license_scan import default_templates, license_notices
+from staymetrics.llm.periodic_runs import periodic_runs
 from staymetrics.llm.substring_dedup import cut_repeated_passages
 from staymetrics.llm.token_store import read_documents, write_token_ids
 from staymetrics.llm.toxicity import fit_toxicity, toxicity_column
@@ -150,3 +151,22 @@ def languages(spark: SparkSession, root: str) -> DataFrame:
     found = language_column("text", documents.select("doc_id", "text", "lang").where(_remainder(4) != 2))
     rows = documents.select("doc_id", (_remainder(4) == 2).alias("held_out"), found.alias("found"))
     return rows.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def repeated_stretches(documents: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: the longest one, and digests of all runs and of what is left."""
+    found = documents.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.runs", "found.text")
+    # The greatest length wins, then the smallest start, then the smallest period.
+    order = F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period")))
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    rows = found.withColumn("longest", F.array_max(order))
+    return rows.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.floor(F.lit(1000) * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
