@@ -25,6 +25,8 @@ from staymetrics.llm.jaccard_join import jaccard_groups
 from staymetrics.llm.language import language_column
 from staymetrics.llm.license_scan import default_templates, license_notices
 from staymetrics.llm.periodic_runs import periodic_runs
+from staymetrics.llm.personal_data import KINDS, fit_field, personal_data
+from staymetrics.llm.phrases import phrase_scores
 from staymetrics.llm.substring_dedup import cut_repeated_passages
 from staymetrics.llm.token_store import read_documents, write_token_ids
 from staymetrics.llm.toxicity import fit_toxicity, toxicity_column
@@ -170,3 +172,22 @@ def repeated_stretches(documents: DataFrame) -> DataFrame:
         F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
         F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrase_scores(_table(spark, root, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: what rules find, by kind, and all spans with those that links add."""
+    documents = _table(spark, root, "documents")
+    found = documents.select("doc_id", personal_data("text", fit_field(documents)).alias("spans"))
+    by_rule = F.filter("spans", lambda s: s.by_rule)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter(by_rule, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
