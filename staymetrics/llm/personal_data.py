@@ -43,7 +43,8 @@ _NUMBER = re.compile(r"(?<![0-9])[0-9](?:[ ().\-/]{0,2}[0-9])++")
 _SPELLED_AT = re.compile(r" ?[\[(] ?at ?[\])] ?", re.IGNORECASE)
 _SPELLED_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:(?:\.| ?[\[(] ?dot ?[\])] ?)[A-Za-z0-9-]+)+", re.IGNORECASE)
 _SPELLED_DOT = re.compile(r" ?[\[(] ?dot ?[\])] ?", re.IGNORECASE)
-_LEAST_DIGITS = 7
+_NOT_SPACE = re.compile("[^ ]+")
+_LEAST_DIGITS, _MOST_DIGITS = 7, 19
 _NEAR = 100  # characters between mentions that count as neighbours
 
 _LINKS = ("neighbour", "repeated", "similar")
@@ -115,11 +116,18 @@ def _mention(text: str, start: int, end: int, label: int | None) -> Mention:
     return Mention(start, end, label, sum(2 << i for i, has in enumerate(traits) if has), said if dotted else digits)
 
 
+def _numbers(m: re.Match) -> list[tuple[int, int]]:
+    """The whole match, or its parts between spaces if it has more digits than any card or phone number."""
+    if len(_NOT_DIGIT.sub("", m.group())) <= _MOST_DIGITS:
+        return [m.span()]
+    return [(m.start() + part.start(), m.start() + part.end()) for part in _NOT_SPACE.finditer(m.group())]
+
+
 def mentions(text: str) -> list[Mention]:
     """All findings of the rules, and whatever else may be a number or an address."""
     found = [_mention(text, a, b, kind) for a, kind, b in find_by_rule(text)]
     taken = [(m.start, m.end) for m in found]
-    others = [m.span() for m in _NUMBER.finditer(text) if m.end() - m.start() >= _LEAST_DIGITS]
+    others = [span for m in _NUMBER.finditer(text) if m.end() - m.start() >= _LEAST_DIGITS for span in _numbers(m)]
     others = [(a - (text[a - 1 : a] == "("), b) for a, b in others if len(_NOT_DIGIT.sub("", text[a:b])) >= _LEAST_DIGITS]
     signs = [m.span() for m in _SPELLED_AT.finditer(text)]
     others = sorted(others + list(_addresses(text, iter(signs), _SPELLED_DOMAIN)))
@@ -143,7 +151,7 @@ def links(found: list[Mention]) -> Iterator[tuple[int, int, int]]:
         if m.key in said:
             yield said[m.key], i, 1
         tail = m.key[-_LEAST_DIGITS:]
-        if tail.isdigit():
+        if tail.isdigit() and len(m.key) <= _MOST_DIGITS:
             if tail in ending and found[ending[tail]].key != m.key:
                 yield ending[tail], i, 2
             ending[tail] = i

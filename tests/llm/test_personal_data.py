@@ -78,6 +78,7 @@ def test_links_complete_mentions_and_leave_other_numbers_alone(spark, corpus):
         (2, "Card 4111 1111 1111 1111 was used; 4111.1111.1111.1111 was charged."),
         (3, "Write to jane@mail.example.com, that is jane (at) mail (dot) example.com"),
         (4, "Order 4111111111111112 of 20240131, 7713555 pieces"),
+        (8, "4111111111111111 was charged, see 20240131111 4111111111111111"),
         (5, None),
         (6, ""),
         (7, "plain words"),
@@ -89,6 +90,7 @@ def test_links_complete_mentions_and_leave_other_numbers_alone(spark, corpus):
         1: [("phone", "171/555 7713")],
         2: [("card", "4111.1111.1111.1111")],
         3: [("email", "jane (at) mail (dot) example.com")],
+        8: [("card", "4111111111111111")],
         **{d: [] for d in (4, 5, 6, 7)},
     }
     own = corpus.select("text", P.personal_data("text", field).alias("found")).collect()
