@@ -184,10 +184,11 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents")
     found = documents.select("doc_id", personal_data("text", fit_field(documents)).alias("spans"))
     by_rule = F.filter("spans", lambda s: s.by_rule)
+    count = lambda kind: F.size(F.filter(by_rule, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     return found.select(
         "doc_id",
-        *[F.size(F.filter(by_rule, lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        *[count(kind) for kind in KINDS],
         F.sha2(listed(by_rule), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )

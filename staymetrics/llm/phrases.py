@@ -30,7 +30,7 @@ NO_LANGUAGE = "und"
 _BREAKS = list(b".,;:!?\n\v\f\r")
 _BLANKS = list(b" \t")
 _WORDS = alphabet(_BLANKS + _BREAKS, fold_case=True)
-_SHARD_BYTES = 16 << 20
+_SHARD_BYTES = 8 << 20
 _TABLE_BITS = 27  # 16 MB
 _SEGMENT_BITS = 23
 _FEW = 255

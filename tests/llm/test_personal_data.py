@@ -95,7 +95,9 @@ def test_links_complete_mentions_and_leave_other_numbers_alone(spark, corpus):
     }
     own = corpus.select("text", P.personal_data("text", field).alias("found")).collect()
     assert all([(s.start, P.KINDS.index(s.kind), s.end) for s in r.found if s.by_rule] == plain_rules(r.text) for r in own)
-    assert sum(not s.by_rule for r in own for s in r.found) <= 3
+    # What is added stands among digits that rules take for one overlong number: whole cards, ends of known phones.
+    added = {(s.kind, r.text[s.start : s.end]) for r in own for s in r.found if not s.by_rule}
+    assert all(luhn(said) if kind == "card" else said.startswith("555-") for kind, said in added)
 
 
 def test_a_corpus_without_findings_labels_nothing(spark):
