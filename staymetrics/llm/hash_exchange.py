@@ -8,9 +8,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from staymetrics.llm.words import runs
 
+# Documents are spread by a multiple of their id modulo a prime, so regular ids still fill all partitions.
+_PRIME, _STEP = (1 << 31) - 1, 1_103_515_245
+
 DEALT = "part int, docs binary, counts binary, hashes binary"
 
 
@@ -23,7 +28,21 @@ def per_document(docs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def deal_hashes(docs: np.ndarray, hashes: np.ndarray, parts: int) -> list[tuple[int, bytes, bytes, bytes]]:
-    target = (hashes >> np.uint64(32)) % np.uint64(parts)
+    """Packed rows for the partition that owns each hash."""
+    return _packed((hashes >> np.uint64(32)) % np.uint64(parts), docs, hashes)
+
+
+def deal_documents(docs: np.ndarray, hashes: np.ndarray, parts: int) -> list[tuple[int, bytes, bytes, bytes]]:
+    """Packed rows for the partition that owns each document."""
+    return _packed(docs % _PRIME * _STEP % _PRIME % parts, docs, hashes)
+
+
+def partition_of_document(doc_id: Column, parts: int) -> Column:
+    """The partition that ``deal_documents`` sends a document's entries to."""
+    return (F.pmod(F.pmod(doc_id, F.lit(_PRIME)) * _STEP, F.lit(_PRIME)) % parts).cast("int")
+
+
+def _packed(target: np.ndarray, docs: np.ndarray, hashes: np.ndarray) -> list[tuple[int, bytes, bytes, bytes]]:
     order = np.argsort(target, kind="stable")
     out = []
     for chosen in np.split(order, runs(target[order])[1:]) if len(order) else ():
@@ -33,7 +52,7 @@ def deal_hashes(docs: np.ndarray, hashes: np.ndarray, parts: int) -> list[tuple[
     return out
 
 
-def dealt(rows: list[tuple[int, bytes, bytes | None, bytes]]) -> pa.RecordBatch:
+def dealt(rows: list[tuple[int, bytes, bytes, bytes]]) -> pa.RecordBatch:
     part, *binary = zip(*rows, strict=True) if rows else ((), (), (), ())
     return pa.record_batch([pa.array(part, pa.int32()), *(pa.array(x, pa.binary()) for x in binary)], ["part", "docs", "counts", "hashes"])
 
@@ -41,3 +60,10 @@ def dealt(rows: list[tuple[int, bytes, bytes | None, bytes]]) -> pa.RecordBatch:
 def entry_docs(docs: bytes, counts: bytes) -> np.ndarray:
     """The document of every entry of a packed row."""
     return np.repeat(np.cumsum(np.frombuffer(docs, np.int64)), np.frombuffer(counts, np.uint32))
+
+
+def entries_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """``(docs, hashes)`` of all packed rows of a batch."""
+    rows = list(zip(*(batch[c].to_pylist() for c in ("docs", "counts", "hashes")), strict=True))
+    docs = [entry_docs(d, c) for d, c, _ in rows]
+    return np.concatenate([np.zeros(0, np.int64), *docs]), np.frombuffer(b"".join(h for _, _, h in rows), np.uint64)

@@ -2,7 +2,8 @@
 
 Every window of ``width`` consecutive words gets a Rabin-Karp hash. Spark deals the hashes over
 partitions by value, where each learns the smallest ``doc_id`` it occurs in; a window that also
-starts in a document with a smaller id is repeated. Overlapping repeated windows merge into
+starts in a document with a smaller id is repeated. What a partition finds goes to the partitions of the
+documents, one packed row for each, together with the texts. There, overlapping repeated windows merge into
 maximal intervals, and the words in them are cut.
 
 Each task first settles repeats among its own rows, so a passage shared by very many documents
@@ -17,15 +18,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from staymetrics.llm.hash_exchange import DEALT, deal_hashes, dealt, entry_docs, per_document
+from staymetrics.llm.hash_exchange import DEALT, deal_documents, deal_hashes, dealt, entries_of, partition_of_document, per_document
 from staymetrics.llm.words import SPACED_WORDS, runs, text_blocks, words_of
 
 WIDTH = 13
-_REPEATED = "doc_id long, hashes binary"
 
 
 def _settle(docs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,57 +44,70 @@ def _settle(docs: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _deal_windows(width: int, parts: int):
-    """Rows for the partition of each hash, plus this task's own findings (marked by no counts)."""
+    """Windows for the partition of each hash, and this task's own findings, which pass it by number ``parts`` and up."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             hashes, rows, _ = words_of(block["text"], SPACED_WORDS).windows(width)
             docs = block["doc_id"].to_numpy()[rows]
             repeated, distinct, smallest = _settle(docs, hashes)
-            out = []
-            found, counts, own = per_document(docs[repeated], hashes[repeated])
-            for doc, part in zip(found, np.split(own, np.cumsum(counts)[:-1]), strict=False):
-                out.append((int(doc % parts), doc.tobytes(), None, part.tobytes()))
-            yield dealt([*out, *deal_hashes(smallest, distinct, parts)])
+            own = deal_documents(docs[repeated], hashes[repeated], parts)
+            yield dealt([*((part + parts, *packed) for part, *packed in own), *deal_hashes(smallest, distinct, parts)])
 
     return deal
 
 
-def _find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_repeats(parts: int):
     """All entries of one partition of the hash space: which documents repeat which hashes."""
-    docs, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for batch in batches:
+            settled = pc.greater_equal(batch["part"], parts)
+            found = batch.filter(settled)
+            yield found.set_column(0, "part", pc.subtract(found["part"], pa.scalar(parts, pa.int32())))
+            more_docs, more_hashes = entries_of(batch.filter(pc.invert(settled)))
+            docs.append(more_docs)
+            hashes.append(more_hashes)
+        all_docs, all_hashes = np.concatenate(docs), np.concatenate(hashes)
+        del docs, hashes
+        repeated, _, _ = _settle(all_docs, all_hashes)
+        yield dealt(deal_documents(all_docs[repeated], all_hashes[repeated], parts))
+
+    return find
+
+
+def _repeats_and_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Blocks of texts with the repeated hashes of each. All packed rows come before the first text."""
+    docs, hashes, found = [], [], None
     for batch in batches:
-        settled: tuple[list[int], list[bytes]] = ([], [])
-        for doc, counts, values in zip(*(batch[c].to_pylist() for c in ("docs", "counts", "hashes")), strict=True):
-            if counts is None:
-                settled[0].append(int(np.frombuffer(doc, np.int64)[0]))
-                settled[1].append(values)
-            else:
-                docs.append(entry_docs(doc, counts))
-                hashes.append(np.frombuffer(values, np.uint64))
-        yield pa.record_batch([pa.array(settled[0], pa.int64()), pa.array(settled[1], pa.binary())], ["doc_id", "hashes"])
-    all_docs, all_hashes = np.concatenate(docs), np.concatenate(hashes)
-    del docs, hashes
-    repeated, _, _ = _settle(all_docs, all_hashes)
-    found, counts, own = per_document(all_docs[repeated], all_hashes[repeated])
-    ends = np.cumsum(counts)
-    for start in range(0, len(found), 10_000):
-        stop = min(start + 10_000, len(found))
-        values = [own[ends[i] - counts[i] : ends[i]].tobytes() for i in range(start, stop)]
-        yield pa.record_batch([pa.array(found[start:stop], pa.int64()), pa.array(values, pa.binary())], ["doc_id", "hashes"])
+        packed = pc.is_valid(batch["docs"])
+        more_docs, more_hashes = entries_of(batch.filter(packed))
+        docs.append(more_docs)
+        hashes.append(more_hashes)
+        for block in text_blocks([batch.filter(pc.invert(packed))]):
+            if found is None:
+                found, counts, own = per_document(np.concatenate(docs), np.concatenate(hashes))
+                ends = np.cumsum(counts)
+                docs, hashes = [], []
+            ids = block["doc_id"].fill_null(-1).to_numpy()
+            at = np.searchsorted(found, ids)
+            known = block["doc_id"].is_valid().to_numpy(zero_copy_only=False) & (at < len(found))
+            known[known] = found[at[known]] == ids[known]
+            yield block, [own[ends[i] - counts[i] : ends[i]] if has else own[:0] for i, has in zip(at, known, strict=True)]
 
 
 def _cut(width: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block, repeated in _repeats_and_texts(batches):
             words = words_of(block["text"], SPACED_WORDS)
             hashes, rows, begins = words.windows(width)
             of_row = np.searchsorted(rows, np.arange(len(block) + 1))
             depth = np.zeros(len(words.hashes) + 1, np.int64)
-            for row, parts in enumerate(block["repeated"].to_pylist()):
-                if parts:
+            for row, found in enumerate(repeated):
+                if len(found):
                     own = slice(of_row[row], of_row[row + 1])
-                    hit = begins[own][np.isin(hashes[own], np.frombuffer(b"".join(parts), np.uint64))]
+                    hit = begins[own][np.isin(hashes[own], found)]
                     depth[hit] += 1
                     depth[hit + width] -= 1
             gone = np.cumsum(depth) > 0
@@ -159,11 +173,10 @@ def cut_repeated_passages(documents: DataFrame, width: int = WIDTH, keep: Sequen
     repeated = (
         rows.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
         .mapInArrow(_deal_windows(width, parts), DEALT)
-        .repartitionById(parts, F.col("part"))
-        .mapInArrow(_find_repeats, _REPEATED)
-        .groupBy("doc_id")
-        .agg(F.collect_list("hashes").alias("repeated"))
+        .repartitionById(parts, F.col("part") % parts)
+        .mapInArrow(_find_repeats(parts), DEALT)
     )
-    kept = whole.schema["kept"].dataType
-    cut = whole.join(repeated, "doc_id", "left").mapInArrow(_cut(width), _result(kept))
+    placed = whole.withColumn("part", F.coalesce(partition_of_document(F.col("doc_id"), parts), F.pmod(F.xxhash64("text"), F.lit(parts)).cast("int")))
+    both = placed.unionByName(repeated, allowMissingColumns=True).repartitionById(parts, F.col("part"))
+    cut = both.sortWithinPartitions(F.col("docs").isNull()).mapInArrow(_cut(width), _result(whole.schema["kept"].dataType))
     return cut.select("doc_id", "text", "n_words", "n_removed", "removed", *(F.col("kept")[c].alias(c) for c in keep))
