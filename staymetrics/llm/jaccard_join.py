@@ -9,9 +9,12 @@ shingles. Within a band of sizes that bound is H, so when shingles are dealt ove
 
 ``_segments`` picks the cheaper of the two for each band from the index entries it needs and the
 unrelated texts it would bring together. The second kind gets some segments more than it needs, so
-that each set can leave out its smallest ones, which unrelated texts share most easily. Documents that share an entry form loose groups. Inside
-those, whole shingle sets are compared exactly, in blocks of bounded size, and only the groups found
-in a block leave it, never its pairs. Equal sets are compared once, through their smallest id.
+that each set can leave out its smallest ones, which unrelated texts share most easily.
+
+Documents that share an entry form loose groups. Each partition of the index passes on one link a document
+at most, to the smallest one it is connected with there. Inside loose groups, whole shingle sets are compared
+exactly, in blocks of bounded size, and only the groups found in a block leave it, never its pairs. Of equal
+sets only the one with the smallest id is indexed.
 """
 
 from __future__ import annotations
@@ -23,10 +26,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staymetrics.llm.hash_exchange import DEALT, deal_hashes, dealt, entry_docs
+from staymetrics.llm.hash_exchange import DEALT, deal_documents, deal_hashes, dealt, entries_of
 from staymetrics.llm.words import FOLDED_WORDS, mix, runs, text_blocks, words_of
 from staymetrics.operators.components import connected_components
 
@@ -34,6 +38,9 @@ _BAND_GROWTH = 1.5
 _SHARED = 0.5  # share of shingles that unrelated texts on one subject have in common
 _CANDIDATE_COST = 1000  # a needless comparison, in index entries
 _SPARE = 0.1  # segments beyond those needed, for each shingle that may differ
+_SALTS = 16
+_RANGES = 8
+_ROWS_AT_ONCE = 64
 _BLOCK_SETS = 256
 _BLOCK_SHINGLES = 1 << 20
 
@@ -138,14 +145,10 @@ def _profile(width: int):
 def _index(parts: int, like: Likeness):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            smallest: dict[bytes, tuple[int, np.ndarray]] = {}
-            for doc, shingles in zip(block["doc_id"].to_pylist(), _sets(block, like.width), strict=True):
-                if len(shingles) >= like.smallest:
-                    key = _digest(shingles)
-                    if key not in smallest or doc < smallest[key][0]:
-                        smallest[key] = (doc, shingles)
             docs, entries = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-            for doc, shingles in smallest.values():
+            for doc, shingles in zip(block["doc_id"].to_pylist(), _sets(block, like.width), strict=True):
+                if len(shingles) < like.smallest:
+                    continue
                 k = 0
                 while _band(like, k)[1] <= len(shingles):
                     k += 1
@@ -155,42 +158,80 @@ def _index(parts: int, like: Likeness):
                 entries += own
                 docs.append(np.full(sum(map(len, own)), doc))
             # Only the smallest document of an entry goes on to its partition; the others are tied to it here.
-            pairs, distinct, smallest = _meetings(np.concatenate(docs), np.concatenate(entries))
-            own = [(int(pairs[0, 0] % parts), pairs.tobytes(), None, b"")] if len(pairs) else []
-            yield dealt(own + deal_hashes(smallest, distinct, parts))
+            links, distinct, smallest = _meetings(np.concatenate(docs), np.concatenate(entries))
+            yield dealt([*((part + parts, *packed) for part, *packed in _deal_links(links, parts)), *deal_hashes(smallest, distinct, parts)])
 
     return index
 
 
-def _meetings(docs: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(pairs, entries, smallest)``: distinct pairs of the smallest document that has an entry and
-    another that shares it, and the distinct entries with their smallest documents."""
+def _smallest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The documents in ``a`` and ``b``, with the smallest one that each is connected with through pairs."""
+    ids, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = at[: len(a)], at[len(a) :]
+    label = np.arange(len(ids))
+    while True:
+        lower = label.copy()
+        np.minimum.at(lower, a, label[b])
+        np.minimum.at(lower, b, label[a])
+        np.minimum.at(lower, label, lower)
+        lower = lower[lower]
+        if (lower == label).all():
+            return ids, ids[label]
+        label = lower
+
+
+def _meetings(docs: np.ndarray, entries: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray, np.ndarray]:
+    """``((node, group), entries, smallest)``: documents that share entries with the smallest one they are
+    connected with, and the distinct entries with their smallest documents."""
     order = np.argsort(entries)
     docs, entries = docs[order], entries[order]
     at = runs(entries)
     if not len(at):
-        return np.zeros((0, 2), np.int64), entries, docs
+        return (docs, docs), entries, docs
     smallest = np.minimum.reduceat(docs, at)
     lowest = np.repeat(smallest, np.diff(np.append(at, len(docs))))
-    pairs = np.stack([lowest, docs], 1)[lowest != docs]
-    return np.unique(pairs, axis=0) if len(pairs) else pairs, entries[at], smallest
+    apart = lowest != docs
+    node, group = _smallest_connected(docs[apart], lowest[apart])
+    return (node[node != group], group[node != group]), entries[at], smallest
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document that shares an entry, with the smallest document that has it."""
-    docs, entries = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+def _deal_links(links: tuple[np.ndarray, np.ndarray], parts: int) -> list[tuple[int, bytes, bytes, bytes]]:
+    node, group = links
+    return deal_documents(node, group.view(np.uint64), parts)
+
+
+def _meet(parts: int):
+    """Links between documents that share an entry, packed by the linked document's partition."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in range(_RANGES)]
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                some = batch.slice(start, _ROWS_AT_ONCE)
+                tied = pc.greater_equal(some["part"], parts)
+                found = some.filter(tied)
+                yield found.set_column(0, "part", pc.subtract(found["part"], pa.scalar(parts, pa.int32())))
+                docs, entries = entries_of(some.filter(pc.invert(tied)))
+                of = (entries >> np.uint64(20)) % np.uint64(_RANGES)
+                for r in range(_RANGES):
+                    held[r].append((docs[of == r], entries[of == r]))
+        # Equal entries fall into one range, so ranges are settled one after another.
+        links = []
+        while held:
+            docs, entries = (np.concatenate(part) for part in zip(*held.pop() or [(np.zeros(0, np.int64), np.zeros(0, np.uint64))], strict=True))
+            links.append(_meetings(docs, entries)[0])
+        node, group = _smallest_connected(*(np.concatenate(part) for part in zip(*links, strict=True)))
+        yield dealt(_deal_links((node[node != group], group[node != group]), parts))
+
+    return meet
+
+
+def _distinct_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = [np.zeros((0, 2), np.int64)]
     for batch in batches:
-        tied = [np.zeros(0, np.int64)]
-        for doc, counts, values in zip(*(batch[c].to_pylist() for c in ("docs", "counts", "hashes")), strict=True):
-            if counts is None:
-                tied.append(np.frombuffer(doc, np.int64))
-            else:
-                docs.append(entry_docs(doc, counts))
-                entries.append(np.frombuffer(values, np.uint64))
-        yield _pairs_batch(np.concatenate(tied).reshape(-1, 2))
-    all_docs, all_entries = np.concatenate(docs), np.concatenate(entries)
-    del docs, entries
-    yield _pairs_batch(_meetings(all_docs, all_entries)[0])
+        node, group = entries_of(batch)
+        found = [np.unique(np.concatenate([*found, np.stack([group.view(np.int64), node], 1)]), axis=0)]
+    yield _pairs_batch(found[0])
 
 
 def _pairs_batch(pairs: np.ndarray) -> pa.RecordBatch:
@@ -289,16 +330,20 @@ def jaccard_groups(documents: DataFrame, width: int = 3, similarity: float = 0.9
     profile = rows.mapInArrow(_profile(width), "doc_id long, n_shingles long, digest binary").checkpoint()
     filled = profile.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    # Only documents with an equal set need a look at their class.
-    copies = filled.select("digest", "doc_id").join(classes.where("first < last"), "digest")
+    # Only documents with an equal set need a look at their class. A class may be very large, so its rows are spread.
+    salt = F.pmod(F.col("doc_id"), F.lit(_SALTS)).alias("salt")
+    salted = classes.where("first < last").select("digest", "first", F.explode(F.array(*[F.lit(s).cast("long") for s in range(_SALTS)])).alias("salt"))
+    copies = filled.select("digest", "doc_id", salt).join(salted, ["digest", "salt"])
     copies = copies.where("doc_id > first").select(F.col("first").alias("group"), F.col("doc_id").alias("node")).distinct().checkpoint()
 
     known = rows.where(F.col("doc_id").isNotNull())
-    met = known.mapInArrow(_index(parts, like), DEALT).repartitionById(parts, F.col("part")).mapInArrow(_meet, _PAIRS)
+    per_doc = profile.groupBy("doc_id").agg(F.sum("n_shingles").alias("size"), (F.min("digest") != F.max("digest")).alias("several"))
+    # Of equal sets the smallest id stands for all. Ids with other texts besides stay.
+    alike = copies.select(F.col("node").alias("doc_id")).join(per_doc.where("several"), "doc_id", "left_anti").distinct()
+    index = known.join(alike, "doc_id", "left_anti").mapInArrow(_index(parts, like), DEALT).repartitionById(parts, F.col("part") % parts)
+    met = index.mapInArrow(_meet(parts), DEALT).repartitionById(parts, F.col("part")).mapInArrow(_distinct_links, _PAIRS)
     loose = _components(met).select(F.col("node").alias("doc_id"), F.col("component").alias("loose"))
-    # Of equal sets the smallest id stands for all.
-    loose = loose.join(copies.select(F.col("node").alias("doc_id")), "doc_id", "left_anti")
-    sized = loose.join(profile.groupBy("doc_id").agg(F.sum("n_shingles").alias("size")), "doc_id")
+    sized = loose.join(per_doc, "doc_id")
     blocks = sized.groupBy("loose").agg(F.count("*").alias("sets"), F.sum("size").alias("size")).where("sets > 1")
     blocks = blocks.select("loose", F.greatest(F.ceil(F.col("sets") / _BLOCK_SETS), F.ceil(F.col("size") / _BLOCK_SHINGLES)).cast("int").alias("blocks"))
     sets = known.join(loose.join(blocks, "loose"), "doc_id").mapInArrow(_with_sets(width), "doc_id long, loose long, blocks int, shingles binary")

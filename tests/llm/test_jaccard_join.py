@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from staymetrics.llm import jaccard_join as J
 from staymetrics.llm.jaccard_join import jaccard_groups
 
 
@@ -77,5 +79,26 @@ def test_repeated_and_missing_ids(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (1, 1), (2, 1), (7, 7), (9, 1), (9, 1)]
 
 
+def test_a_repeated_id_keeps_the_links_of_all_its_texts(spark):
+    near = [f"w{i}" for i in range(60)]
+    rows = [(1, "a b c d"), (4, "a b c d"), (4, " ".join(near)), (6, " ".join([*near[:-1], "x"])), (8, "other words in here")]
+    got = jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(1, 1), (4, 1), (4, 1), (6, 1), (8, 8)]
+
+
+def test_links_passed_on_do_not_grow_with_partitions(spark):
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*base[:-3], *(f"x{rng.randrange(9)}" for _ in range(3))])) for i in range(150)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    like = J.Likeness(3, 9, 10)
+    counts = []
+    for parts in (2, 40):
+        index = df.mapInArrow(J._index(parts, like), J.DEALT).repartitionById(parts, F.col("part") % parts)
+        links = index.mapInArrow(J._meet(parts), J.DEALT).repartitionById(parts, F.col("part")).mapInArrow(J._distinct_links, J._PAIRS)
+        counts.append(links.count())
+    assert max(counts) <= 3 * len(rows)
+
+
 def test_no_rows(spark):
     assert jaccard_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
