@@ -111,8 +111,7 @@ def fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, learned from four fifths of the labelled ones."""
     documents, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
-    training = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(_remainder(5) != 0)
-    score = toxicity_column("text", fit_toxicity(documents, training), documents)
+    score = toxicity_column("text", fit_toxicity(documents, labels.where(_remainder(5) != 0)), documents)
     scored = documents.select("doc_id", (_remainder(5) == 0).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -2,7 +2,8 @@
 
 Disguised words are restored first (see ``deobfuscate``). Evidence is then looked up per word and summed
 over the distinct words of a text: whole words and word beginnings that labelled toxic texts have more
-often than clean ones. It is learned from all labelled texts, and each family of near copies counts once.
+often than clean ones. It is learned from all labelled texts, and each family of near copies counts as one
+text: its members share that weight. Tasks add up their own texts, so only sums are shuffled.
 
 A feature seen in few texts may be toxic by chance. Its evidence is therefore weighted by the chance
 that it is a telling one: features are a mixture of neutral ones, whose share of toxic texts scatters
@@ -13,7 +14,6 @@ count little alone, but several of them add up.
 from __future__ import annotations
 
 import math
-import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymetrics.llm.deobfuscate import SPACED_OUT, SPACED_OUT_RUN, character_costs, plain_words
-from staymetrics.llm.words import text_blocks
+from staymetrics.llm.words import FOLDED_WORDS, runs, text_blocks, words_of
 
 _BEGINNINGS = (4, 5, 6)
 _WORDS_OF_BEGINNING = 3
@@ -61,9 +61,33 @@ def _fields(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     return np.concatenate([rows, np.array(of, np.int64)]), pa.concat_arrays([flat, pa.array(more, flat.type)]).dictionary_encode()
 
 
-def _learning_rows(costs: np.ndarray):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The smallest hash of each text's three-word runs. Near copies mostly agree on it."""
+    for block in text_blocks(batches):
+        words = words_of(block["text"], FOLDED_WORDS)
+        family = np.zeros(len(block), np.uint64)
+        for width in (1, 3):  # texts of fewer than three words go by their words
+            hashes, rows, _ = words.windows(width)
+            at = runs(rows)
+            if len(at):
+                family[rows[at]] = np.minimum.reduceat(hashes, at)
+        yield pa.record_batch([block["doc_id"], pa.array(family.view(np.int64))], ["doc_id", "family"])
+
+
+def _count_features(costs: np.ndarray):
+    """Toxic and clean texts that have each feature, by their weight, for the texts of one task."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list[str]] = {}
+        sums: tuple[defaultdict[str, float], ...] = (defaultdict(float), defaultdict(float))
+
+        def summed() -> Iterator[pa.RecordBatch]:
+            for toxic, found in enumerate(sums):
+                weights = pa.array(found.values(), pa.float64())
+                none = pa.array(np.zeros(len(found)))
+                yield pa.record_batch([pa.array(found.keys(), pa.string()), *((weights, none) if toxic else (none, weights))], ["feature", "t", "c"])
+                found.clear()
+
         for block in text_blocks(batches):
             places, fields = _fields(block["text"])
             distinct = fields.dictionary.to_pylist()
@@ -75,16 +99,15 @@ def _learning_rows(costs: np.ndarray):
             own: list[set[str]] = [set() for _ in range(len(block))]
             for row, field in zip(places.tolist(), fields.indices.to_pylist(), strict=True):
                 own[row].update(known[distinct[field]])
-            families = []
-            for text in block["text"].to_pylist():
-                # Near copies mostly agree on the smallest hash of their three-word runs.
-                order = text.split()
-                families.append(min(zlib.crc32(" ".join(order[i : i + 3]).encode()) for i in range(max(1, len(order) - 2))))
-            of = np.repeat(np.arange(len(block)), [len(found) for found in own])
-            columns = [pa.array([f for found in own for f in found], pa.string()), pa.array(np.array(families, np.int64)[of])]
-            yield pa.record_batch([*columns, block["toxic"].take(pa.array(of))], ["feature", "family", "toxic"])
+            for found, toxic, weight in zip(own, block["toxic"].to_pylist(), block["weight"].to_pylist(), strict=True):
+                total = sums[toxic]
+                for feature in found:
+                    total[feature] += weight
+            if sum(map(len, sums)) > _KNOWN_FIELDS:
+                yield from summed()
+        yield from summed()
 
-    return rows
+    return count
 
 
 def _log_beta(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -107,15 +130,19 @@ def feature_weights(toxic: np.ndarray, clean: np.ndarray, features: np.ndarray,
     return np.where((chance > _LEAST_CHANCE) & (odds > 1), np.log1p(chance * (odds - 1)), 0)
 
 
-def fit_toxicity(documents: DataFrame, labelled: DataFrame) -> ToxicityModel:
-    """Learn from ``labelled`` (``doc_id``, ``text``, ``toxic``), with characters of all ``documents``."""
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the ``documents`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1."""
+    texts = documents.where("doc_id is not null and text is not null").select("doc_id", F.col("text").cast("string").alias("text"))
     costs = character_costs(documents)
-    known = labelled.where("doc_id is not null and toxic in (0, 1) and text is not null").select("text", F.col("toxic").cast("long").alias("toxic"))
-    totals = dict(known.groupBy("toxic").count().collect())
+    marks = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    members = texts.mapInArrow(_families, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, family long").join(marks, "doc_id")
+    families = members.groupBy("family", "toxic").agg((1 / F.count("*")).alias("weight"))
+    weights = members.join(families, ["family", "toxic"]).groupBy("doc_id", "toxic").agg(F.max("weight").alias("weight")).checkpoint()
+    totals = dict(weights.groupBy("toxic").count().collect())
     if len(totals) < 2:
         return ToxicityModel(costs, {})
-    rows = known.mapInArrow(_learning_rows(costs), "feature string, family long, toxic long").distinct()
-    counts = rows.groupBy("feature").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).checkpoint()
+    sums = texts.join(weights, "doc_id").select("text", "toxic", "weight").mapInArrow(_count_features(costs), "feature string, t double, c double")
+    counts = sums.groupBy("feature").agg(*[F.round(F.sum(x)).cast("long").alias(x) for x in "tc"]).where("t + c > 0").checkpoint()
     alike = counts.where("feature not like '%-'").groupBy("t", "c").count().collect()
     toxic, clean, n = np.array(alike, float).reshape(-1, 3).T
     weights = feature_weights(toxic, clean, n, totals[1] / (totals[0] + totals[1]))

@@ -19,7 +19,10 @@ def test_each_decision_takes_effect(spark, tmp_path):
     rows[6][1] = f"{text()} {passage} {text()}"
     rows[7][1] = f"{text()} {leak} {text()}"
     rows += [[300, None, None, None, None], [301, "", "en", None, 0]]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    # Columns that stages use for themselves may come with the documents too.
+    own = ", ".join(f"{c} string" for c in ("n_words", "removed", "kept", "part", "docs", "others", "toxic", "component_id"))
+    rows = [[*row, *"abcdefgh"] for row in rows]
+    spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, n_chars long, {own}").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
 
@@ -27,7 +30,7 @@ def test_each_decision_takes_effect(spark, tmp_path):
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path)).checkpoint()
-        assert docs.columns == columns, name
+        assert docs.columns == columns and docs.select("n_words", "component_id").distinct().collect() == [("a", "h")], name
     kept = {r.doc_id: r.text for r in docs.collect()}
     assert set(kept) == {i for i in range(200) if i % 4 and i not in (2, 7, 10)} | {300, 301}
     assert passage in kept[5] and passage not in kept[6]
