@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below one half. Documents without text stay."""
     checkpoint_root(spark)
     labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "toxic")
-    model = fit_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     return docs.where(toxicity_column("text", model, docs) < 0.5)
 
 
@@ -39,10 +39,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages that an earlier one holds; ``n_chars`` follows the text."""
-    kept = cut_repeated_passages(docs, keep=[c for c in docs.columns if c not in ("doc_id", "text")])
+    others = F.struct(F.lit(0), *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others")
+    kept = cut_repeated_passages(docs.select("doc_id", "text", others), keep=["others"])
+    changed = {"doc_id": F.col("doc_id"), "text": F.col("text")}
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return kept.select([changed.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
