@@ -30,7 +30,7 @@ NO_LANGUAGE = "und"
 _BREAKS = list(b".,;:!?\n\v\f\r")
 _BLANKS = list(b" \t")
 _WORDS = alphabet(_BLANKS + _BREAKS, fold_case=True)
-_SHARD_BYTES = 8 << 20
+_SHARD_BYTES = 12 << 20
 _TABLE_BITS = 27  # 16 MB
 _SEGMENT_BITS = 23
 _FEW = 255
@@ -53,26 +53,33 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Shard:
-    """One block of texts. ``hashes[k]`` has a hash for the ``k`` words from each word on, by language; only those
-    at ``places(k)`` are phrases, as others run on into the next piece."""
-
-    def __init__(self, block: pa.RecordBatch):
-        self.words = words_of(block["text"], _WORDS)
-        breaks = np.cumsum(_IS_BREAK[self.words.data])
-        before = np.where(self.words.starts > 0, breaks[self.words.starts - 1], 0) if len(breaks) else self.words.starts
-        self.pieces = before + np.repeat(np.arange(len(block)), self.words.counts())
+    """The words of one block of texts: their hashes by language and the pieces they stand in. Only words of one
+    piece form phrases. ``spelled`` keeps the text too, with the words' places in it."""
+
+    def __init__(self, block: pa.RecordBatch, spelled: bool = False):
         langs = block["lang"].dictionary_encode()
         self.langs = langs.dictionary.to_pylist()
-        self.lang = np.repeat(langs.indices.to_numpy(), self.words.counts())
         salts = np.array([int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()) for lang in self.langs], np.uint64)
-        self.hashes = {1: mix(self.words.hashes + salts[self.lang])}
-        for k in range(2, LONGEST + 1):
-            shorter = self.hashes[k - 1]
-            self.hashes[k] = mix(shorter[:-1] * np.uint64(2 * k + 1) + self.hashes[1][k - 1 :]) if len(shorter) else shorter
-
-    def places(self, k: int) -> np.ndarray:
-        """First words of all phrases of ``k`` words."""
-        return np.flatnonzero(self.pieces[: len(self.hashes[k])] == self.pieces[k - 1 :][: len(self.hashes[k])])
+        data, parts, size, rows, breaks = [], [], 0, 0, 0
+        for some in text_blocks([block]):  # hashing takes many times a text's size
+            words = words_of(some["text"], _WORDS)
+            ends = np.cumsum(np.append(0, _IS_BREAK[words.data]))
+            lang = np.repeat(langs.indices.to_numpy()[rows : rows + len(some)], words.counts())
+            piece = breaks + ends[words.starts] + np.repeat(np.arange(rows, rows + len(some)), words.counts())
+            places = (words.starts + size, words.ends + size) if spelled else ()
+            parts.append((mix(words.hashes + salts[lang]), lang, piece.astype(np.int32), *places))
+            data.append(words.data.tobytes() if spelled else b"")
+            size, rows, breaks = size + len(words.data), rows + len(some), breaks + int(ends[-1])
+        self.data = b"".join(data)
+        self.words, self.lang, self.pieces, *self.places = (np.concatenate(part) for part in zip(*parts, strict=True))
+
+    def phrases(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length: the hash of so many words from each word on, and the first words of real phrases."""
+        hashes = self.words
+        for k in range(1, LONGEST + 1):
+            if k > 1 and len(hashes):
+                hashes = mix(hashes[:-1] * np.uint64(2 * k + 1) + self.words[k - 1 :])
+            yield k, hashes, np.flatnonzero(self.pieces[: len(hashes)] == self.pieces[k - 1 :][: len(hashes)])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,11 +116,9 @@ def _mine(totals: dict[str, int], support: int):
             shard, found = Shard(block), []
             sizes = np.bincount(shard.lang, minlength=len(shard.langs))
             local = np.array([-(-support * int(n) // max(1, totals[lang])) for lang, n in zip(shard.langs, sizes, strict=True)], np.int64)
-            for k in range(1, LONGEST + 1):
-                places = shard.places(k)
-                order = np.argsort(shard.hashes[k][places])
-                places = places[order]
-                hashes = shard.hashes[k][places]
+            for _, hashes, places in shard.phrases():
+                places = places[np.argsort(hashes[places])]
+                hashes = hashes[places]
                 at = runs(hashes)
                 count = np.diff(np.append(at, len(hashes)))
                 found.append(hashes[at][count >= local[shard.lang[places[at]]]])
@@ -156,17 +161,13 @@ def _deal(table: Broadcast | None, parts: int):
     """Counts of all marked phrases of each shard, packed by the partition that adds them up."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _shards(batches):
-            shard, found = Shard(block), []
-            for k in range(1, LONGEST + 1):
-                hashes = shard.hashes[k][shard.places(k)]
-                found.append(_counted(hashes[_marked(table, hashes)]))
-            hashes, counts = (np.concatenate(part) for part in zip(*found, strict=True))
+        for _, hashes, places in (phrases for block in _shards(batches) for phrases in Shard(block).phrases()):
+            hashes = hashes[places]
+            hashes, counts = _counted(hashes[_marked(table, hashes)])
             target = (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(parts)
-            order = np.lexsort((hashes, target))
+            order = np.argsort(target, kind="stable")
             hashes, counts, target = hashes[order], counts[order], target[order]
-            at = runs(target)
-            rows = []
+            at, rows = runs(target), []
             for a, b in zip(at, np.append(at, len(target))[1:], strict=True):
                 # One byte a count; the few larger ones follow in full.
                 few = np.minimum(counts[a:b], _FEW).astype(np.uint8)
@@ -214,20 +215,20 @@ def _spell(table: Broadcast):
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(0, np.uint64)
         for block in _shards(batches):
-            shard = Shard(block)
-            data = shard.words.data.tobytes()
-            for k in range(2, LONGEST + 1):
-                places = shard.places(k)
-                hashes = shard.hashes[k][places]
-                marked = _marked(table, hashes)
-                new, one = np.unique(hashes[marked], return_index=True)
+            shard, hashes_of = Shard(block, spelled=True), {}
+            starts, ends = shard.places
+            for k, hashes, places in shard.phrases():
+                hashes_of[k] = hashes
+                if k == 1:
+                    continue
+                places = places[_marked(table, hashes[places])]
+                new, one = np.unique(hashes[places], return_index=True)
                 fresh = ~np.isin(new, known)
-                places, new = places[marked][one[fresh]], new[fresh]
+                places, new = places[one[fresh]], new[fresh]
                 known = np.concatenate([known, new])
-                starts, ends = shard.words.starts, shard.words.ends
-                phrases = [b" ".join(data[starts[i] : ends[i]] for i in range(p, p + k)).lower().decode() for p in places]
-                first = np.stack([shard.hashes[cut][places].view(np.int64) for cut in range(1, k)], 1)
-                rest = np.stack([shard.hashes[k - cut][places + cut].view(np.int64) for cut in range(1, k)], 1)
+                phrases = [b" ".join(shard.data[starts[i] : ends[i]] for i in range(p, p + k)).lower().decode() for p in places]
+                first = np.stack([hashes_of[cut][places].view(np.int64) for cut in range(1, k)], 1)
+                rest = np.stack([hashes_of[k - cut][places + cut].view(np.int64) for cut in range(1, k)], 1)
                 at = pa.array(np.arange(len(places) + 1) * (k - 1), pa.int32())
                 langs = pa.array(shard.langs, pa.string()).take(pa.array(shard.lang[places]))
                 lists = [pa.ListArray.from_arrays(at, pa.array(part.reshape(-1))) for part in (first, rest)]
