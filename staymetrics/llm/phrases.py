@@ -30,7 +30,7 @@ NO_LANGUAGE = "und"
 _BREAKS = list(b".,;:!?\n\v\f\r")
 _BLANKS = list(b" \t")
 _WORDS = alphabet(_BLANKS + _BREAKS, fold_case=True)
-_SHARD_BYTES = 12 << 20
+_SHARD_BYTES = 16 << 20
 _TABLE_BITS = 27  # 16 MB
 _SEGMENT_BITS = 23
 _FEW = 255
@@ -39,17 +39,23 @@ _IS_BREAK = np.isin(np.arange(256), _BREAKS)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts of up to ``_SHARD_BYTES``, each a shard."""
-    held, size = [], 0
+    """Blocks of texts of about ``_SHARD_BYTES``, each a shard. A small rest joins the block before it, as a small
+    shard would find everything frequent."""
+    whole = lambda held: pa.Table.from_batches(held).combine_chunks().to_batches()
+    ready, held, size = [], [], 0
     for block in text_blocks(batches, limit=_SHARD_BYTES):
         length = pc.sum(pc.binary_length(block["text"])).as_py() or 0
         if held and size + length > _SHARD_BYTES:
-            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            held, size = [], 0
+            if ready:
+                yield from whole(ready)
+            ready, held, size = held, [], 0
         held.append(block)
         size += length
-    if held:
-        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+    if ready and size >= _SHARD_BYTES // 2:
+        yield from whole(ready)
+        ready = []
+    if ready or held:
+        yield from whole(ready + held)
 
 
 class Shard:
@@ -89,7 +95,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    values = np.sort(values)
+    """Distinct values and how often each occurs. Sorts in place, to save memory."""
+    values.sort()
     at = runs(values)
     return values[at], np.diff(np.append(at, len(values)))
 
@@ -117,11 +124,9 @@ def _mine(totals: dict[str, int], support: int):
             sizes = np.bincount(shard.lang, minlength=len(shard.langs))
             local = np.array([-(-support * int(n) // max(1, totals[lang])) for lang, n in zip(shard.langs, sizes, strict=True)], np.int64)
             for _, hashes, places in shard.phrases():
-                places = places[np.argsort(hashes[places])]
-                hashes = hashes[places]
-                at = runs(hashes)
-                count = np.diff(np.append(at, len(hashes)))
-                found.append(hashes[at][count >= local[shard.lang[places[at]]]])
+                for lang, least in enumerate(local):
+                    own, count = _counted(hashes[places[shard.lang[places] == lang]])
+                    found.append(own[count >= least])
             yield _bit_rows(np.concatenate(found))
 
     return mine
@@ -153,8 +158,11 @@ def _bit_table(rows: DataFrame) -> Broadcast:
 def _marked(table: Broadcast | None, hashes: np.ndarray) -> np.ndarray:
     if table is None:
         return np.ones(len(hashes), bool)
-    bit = _bit(hashes)
-    return (table.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 > 0
+    marked = np.empty(len(hashes), bool)
+    for start in range(0, len(hashes), 1 << 18):
+        bit = _bit(hashes[start : start + (1 << 18)])
+        marked[start : start + len(bit)] = (table.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1
+    return marked
 
 
 def _deal(table: Broadcast | None, parts: int):
