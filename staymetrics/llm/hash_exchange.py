@@ -1,7 +1,8 @@
 """Packed rows that carry (document, hash) entries to the partition that owns each hash.
 
 One row holds the entries of one block of documents for one partition: the distinct ids as
-differences, how many hashes each has, and the hashes. That takes little over eight bytes an entry.
+differences, how many hashes each has, and the hashes. That takes little over eight bytes an entry, also
+where many partitions leave a document few hashes in each.
 """
 
 from __future__ import annotations
@@ -42,13 +43,23 @@ def partition_of_document(doc_id: Column, parts: int) -> Column:
     return (F.pmod(F.pmod(doc_id, F.lit(_PRIME)) * _STEP, F.lit(_PRIME)) % parts).cast("int")
 
 
+def _short(values: np.ndarray) -> bytes:
+    """Numbers from 0 on in as few bytes each as they need, after the sign of their type."""
+    kind = np.min_scalar_type(int(values.max(initial=0)))
+    return kind.char.encode() + values.astype(kind).tobytes()
+
+
+def _long(data: bytes) -> np.ndarray:
+    return np.frombuffer(data[1:], chr(data[0])).astype(np.int64)
+
+
 def _packed(target: np.ndarray, docs: np.ndarray, hashes: np.ndarray) -> list[tuple[int, bytes, bytes, bytes]]:
     order = np.argsort(target, kind="stable")
     out = []
     for chosen in np.split(order, runs(target[order])[1:]) if len(order) else ():
         found, counts, own = per_document(docs[chosen], hashes[chosen])
-        steps = np.diff(found, prepend=0)
-        out.append((int(target[chosen[0]]), steps.tobytes(), counts.astype(np.uint32).tobytes(), own.tobytes()))
+        docs_of_row = found[:1].tobytes() + _short(np.diff(found))
+        out.append((int(target[chosen[0]]), docs_of_row, _short(counts), own.tobytes()))
     return out
 
 
@@ -59,7 +70,8 @@ def dealt(rows: list[tuple[int, bytes, bytes, bytes]]) -> pa.RecordBatch:
 
 def entry_docs(docs: bytes, counts: bytes) -> np.ndarray:
     """The document of every entry of a packed row."""
-    return np.repeat(np.cumsum(np.frombuffer(docs, np.int64)), np.frombuffer(counts, np.uint32))
+    found = np.cumsum(np.concatenate([np.frombuffer(docs[:8], np.int64), _long(docs[8:])]))
+    return np.repeat(found, _long(counts))
 
 
 def entries_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
