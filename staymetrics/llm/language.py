@@ -22,18 +22,20 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from staymetrics.llm.words import text_blocks
 
-#: Labelled text per language: this many documents, and this many characters from each.
+#: Labelled text per language: this many documents, and a piece of this many characters from each.
 SAMPLE_DOCUMENTS = 128
 SAMPLE_CHARS = 200
 UNKNOWN = "und"
+#: The commonest letters have a symbol each; others are spelled as digits of their code point.
 _LETTERS = 60
+_DIGITS, _DIGIT_BITS = 4, 5
 _PIECE = 512
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``symbols`` maps code points below 65536 to 0 (no letter), a known letter, or other letter;
-    the last column of a table belongs to padding. A table entry is twice the next row's offset,
+    """``symbols`` maps code points below 65536 to 0 (no letter), a common letter, or the first digit
+    symbol for other letters; the last column of a table belongs to padding. A table entry is twice the next row's offset,
     plus one where a new phrase begins."""
 
     languages: list[str]
@@ -83,19 +85,35 @@ def _table(following: list[dict[int, int]], width: int) -> np.ndarray:
     return table.ravel()
 
 
-def _symbols(text: str, table: np.ndarray) -> np.ndarray:
+def _symbols(text: str, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text in symbols, the number of symbols of each character, and which characters are letters.
+
+    Of neighbouring characters that are no letters only the first has a symbol.
+    """
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    rare = table.max()
     found = table[np.minimum(points, len(table) - 1)]
     for point in np.unique(points[points >= len(table)]):
-        found[points == point] = table.max() if chr(point).isalpha() else 0
-    return found
+        found[points == point] = rare if chr(point).isalpha() else 0
+    letter = found > 0
+    size = letter.astype(np.int8)
+    size[1:] |= letter[:-1]
+    spelled = found == rare
+    size[spelled] = _DIGITS
+    symbols = np.repeat(found, size)
+    if spelled.any():
+        different, which = np.unique(points[spelled], return_inverse=True)
+        lower = np.array([ord(chr(point).lower()[0]) for point in different], np.uint32)
+        digits = lower[:, None] >> (_DIGIT_BITS * np.arange(_DIGITS, dtype=np.uint32)) & (2**_DIGIT_BITS - 1)
+        symbols[np.repeat(spelled, size)] = rare + digits[which].ravel()
+    return symbols, size, letter
 
 
 def fit_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS) -> LanguageModel:
     """A model of every language in ``labelled`` (``doc_id``, ``text``, ``lang``).
 
     It is fitted on a bounded sample: about ``documents`` texts per language, chosen by a hash of
-    their ids, and ``chars`` characters from the start of each.
+    their ids, and a piece of ``chars`` characters of each, from a place that the hash chooses.
     """
     named = labelled.where("lang is not null and text is not null and doc_id is not null")
     order = F.xxhash64(F.col("doc_id").cast("string"), F.lit("order"))
@@ -104,35 +122,28 @@ def fit_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars:
     # At most `documents` rows per language.
     sample = named.withColumn("order", order).join(F.broadcast(chosen), ["lang", "order"])
     texts: dict[str, list[str]] = {}
-    for lang, text in sample.select("lang", F.substring("text", 1, chars)).orderBy("lang", "order").collect():
+    start = F.pmod("order", F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
+    for lang, text in sample.select("lang", F.substring("text", start, F.lit(chars)), "order").orderBy("lang", "order").drop("order").collect():
         texts.setdefault(lang, []).append(text)
     languages = sorted(texts)
     letters = Counter(c for parts in texts.values() for part in parts for c in part.lower() if c.isalpha())
     known = {c: i + 1 for i, (c, _) in enumerate(letters.most_common(_LETTERS))}
-    other = len(known) + 1
+    rare = len(known) + 1
     symbols = np.zeros(65536, np.uint8)
     for point in range(65536):
         if (c := chr(point)).isalpha():
-            symbols[point] = known.get(c.lower(), other)
-    width = other + 2
-    tables = [_table(suffix_automaton(_squeeze(_symbols(" ".join(texts[lang]), symbols))[0].tobytes()), width) for lang in languages]
+            symbols[point] = known.get(c.lower(), rare)
+    width = rare + 2**_DIGIT_BITS + 1
+    tables = [_table(suffix_automaton(_symbols(" ".join(texts[lang]), symbols)[0].tobytes()), width) for lang in languages]
     return LanguageModel(languages, symbols, width, tables)
 
 
-def _squeeze(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols with runs of non-letters as one, and which were kept."""
-    keep = symbols > 0
-    keep[1:] |= symbols[:-1] > 0
-    return symbols[keep], keep
-
-
 def phrases(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Phrases each text needs in each language, and its letters."""
-    symbols = _symbols("\n".join([*texts, ""]), model.symbols)
+    symbols, size, letter = _symbols("\n".join([*texts, ""]), model.symbols)
     ends = np.cumsum([len(t) + 1 for t in texts])
-    letters = np.diff(np.concatenate([[0], np.cumsum(symbols > 0)])[np.concatenate([[0], ends])])
-    symbols, keep = _squeeze(symbols)
-    at = np.concatenate([[0], np.cumsum(keep)])[np.concatenate([[0], ends])]
+    letters = np.diff(np.concatenate([[0], np.cumsum(letter)])[np.concatenate([[0], ends])])
+    at = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], ends])]
     pieces = -(-np.diff(at) // _PIECE)
     owner = np.repeat(np.arange(len(texts)), pieces)
     begin = at[owner] + _PIECE * (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces))

@@ -5,7 +5,8 @@ Notices and documents are compared as pairs of neighbouring words. Documents are
 band, and a shared value makes the template a candidate. The number of bands follows from the
 shortest template, so that a window holding a whole notice is missed with a chance of at most
 ``MISSED``. Candidates are then checked exactly: the share of the template's pairs found around the
-window must reach ``CONTAINED``.
+window must reach ``CONTAINED``. Notices of one family differ in few words, so of a family only the one that
+is contained most fully counts around a window.
 
 A MinHash collision needs a pair in common, so windows without any template pair are left out early.
 """
@@ -23,23 +24,34 @@ _STEP = WINDOW // 2
 MISSED = 0.001
 CONTAINED = 0.8
 
-#: Opening words of common licence notices, without version numbers.
-NOTICES = {
-    "Apache": "Licensed under the Apache License, Version",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC": "Licensed under CC BY",
-    "CC long": "This work is licensed under a Creative Commons Attribution",
-    "GPL": "licensed under the GNU General Public License, version",
-    "GPL long": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
-    "MIT": "Released under the MIT License",
-    "MIT long": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License",
-}
+#: A catalogue may have this many word pairs; it is part of the query plan.
+MAX_PAIRS = 100_000
+
+#: Conditions that Creative Commons adds to attribution, short and in full.
+CC_CONDITIONS = {"": "", "-SA": "-ShareAlike", "-ND": "-NoDerivatives", "-NC": "-NonCommercial", "-NC-SA": "-NonCommercial-ShareAlike", "-NC-ND": "-NonCommercial-NoDerivatives"}
+GNU_LICENSES = {"GPL": "GNU General", "LGPL": "GNU Lesser General", "AGPL": "GNU Affero General"}
+
+#: Family, licence and opening words of common notices, without version numbers.
+NOTICES = [
+    ("Apache", "Apache", "Licensed under the Apache License, Version"),
+    ("BSD", "BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("ISC", "ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("MIT", "MIT", "Released under the MIT License"),
+    ("MIT", "MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("MPL", "MPL", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("reserved", "All rights reserved", "All rights reserved"),
+    *(("CC", f"CC BY{short}", f"Licensed under CC BY{short}") for short in CC_CONDITIONS),
+    *(("CC", f"CC BY{short}", f"This work is licensed under a Creative Commons Attribution{full}") for short, full in CC_CONDITIONS.items()),
+    *(("GNU", name, f"licensed under the {gnu} Public License, version") for name, gnu in GNU_LICENSES.items()),
+    *(
+        ("GNU", name, f"you can redistribute it and/or modify it under the terms of the {gnu} Public License as published by the Free Software Foundation")
+        for name, gnu in GNU_LICENSES.items()
+    ),
+]
 
 
 def default_templates(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(NOTICES.items()), "license string, text string")
+    return spark.createDataFrame(NOTICES, "family string, license string, text string")
 
 
 def _words(text: Column) -> Column:
@@ -74,14 +86,16 @@ def _bands(df: DataFrame, bands: int) -> DataFrame:
 def license_notices(documents: DataFrame, templates: DataFrame) -> DataFrame:
     """``(doc_id, license, first_word, contained)`` for every notice found.
 
-    ``templates`` has ``license`` and ``text``, of at least two words; it is a catalogue that fits in
-    memory. ``first_word`` is the place of the first window of ``documents`` the notice was found in and
+    ``templates`` has ``family``, ``license`` and ``text``, of at least two words; a catalogue of more
+    than ``MAX_PAIRS`` word pairs is refused. ``first_word`` is the place of the first window of ``documents`` the notice was found in and
     ``contained`` the share of its word pairs. Null and short texts hold no notices, and rows that
     repeat a ``doc_id`` are judged one by one. Other columns are ignored.
     """
-    catalogue = templates.select("license", _words(F.col("text")).alias("words")).select("license", _pairs(F.col("words")).alias("pairs"))
+    catalogue = templates.select("family", "license", _pairs(_words(F.col("text"))).alias("pairs"))
     catalogue = catalogue.where(F.size("pairs") > 0)
-    facts = catalogue.agg(F.min(F.size("pairs")), F.array_distinct(F.flatten(F.collect_list("pairs"))), F.max(F.size("pairs"))).first()
+    facts = catalogue.agg(F.min(F.size("pairs")), F.array_distinct(F.flatten(F.collect_list("pairs"))), F.max(F.size("pairs")), F.sum(F.size("pairs"))).first()
+    if (facts[3] or 0) > MAX_PAIRS:
+        raise ValueError(f"the templates have {facts[3]} word pairs, more than {MAX_PAIRS}")
     shortest, known = min(facts[0] or 1, WINDOW - 1), facts[1] or [0]
     alike = shortest / (WINDOW - 1)
     bands = math.ceil(math.log(MISSED) / math.log(1 - alike)) if alike < 1 else 1
@@ -93,9 +107,12 @@ def license_notices(documents: DataFrame, templates: DataFrame) -> DataFrame:
     around = lambda w: F.slice(F.col("pairs"), F.greatest(w["at"] - longest, F.lit(0)) + 1, 2 * longest + WINDOW)
     windows = F.transform(_windows(F.col("pairs"), known), lambda w: F.struct(w["at"].alias("at"), w["own"].alias("own"), around(w).alias("around")))
     close = pairs.select("row", "doc_id", F.explode(windows).alias("window"))
-    templates_cut = catalogue.select("license", F.col("pairs").alias("template"), F.explode(_windows(F.col("pairs"), known)).alias("window"))
-    template_bands = _bands(templates_cut, bands).select("license", "template", "band", "value").distinct()
+    templates_cut = catalogue.select("family", F.explode(_windows(F.col("pairs"), known)).alias("window"))
+    template_bands = _bands(templates_cut, bands).select("family", "band", "value").distinct()
     candidates = _bands(close, bands).join(F.broadcast(template_bands), ["band", "value"])
-    contained = F.size(F.array_intersect("template", "window.around")) / F.size(F.array_distinct("template"))
-    found = candidates.select("row", "doc_id", "license", "window.at", contained.alias("contained")).where(F.col("contained") >= CONTAINED)
+    families = catalogue.groupBy("family").agg(F.collect_list(F.struct("license", "pairs")).alias("variants"))
+    contained = lambda v: F.size(F.array_intersect(v["pairs"], F.col("window.around"))) / F.size(F.array_distinct(v["pairs"]))
+    judged = F.transform("variants", lambda v: F.struct(contained(v).alias("contained"), F.size(v["pairs"]).alias("pairs"), v["license"].alias("license")))
+    best = candidates.join(F.broadcast(families), "family").select("row", "doc_id", "window.at", F.array_max(judged).alias("best"))
+    found = best.select("row", "doc_id", "at", "best.license", "best.contained").where(F.col("contained") >= CONTAINED)
     return found.groupBy("row", "doc_id", "license").agg(F.min("at").alias("first_word"), F.max("contained").alias("contained")).drop("row")

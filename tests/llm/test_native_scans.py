@@ -48,13 +48,12 @@ def test_estimates_follow_the_truth_and_merge(spark):
 
 def test_notices_are_found_where_they_stand(spark):
     rng = random.Random(5)
-    names = list(NOTICES)
     rows, want = [], set()
     for i in range(300):
         text, lines = words(rng, rng.randrange(400)), []
         if i % 3 == 0:
-            name = names[i // 3 % len(names)]
-            text = f"{text}\n{NOTICES[name].upper() if i % 2 else NOTICES[name]} 2.0. {words(rng, rng.randrange(90))}"
+            _, name, notice = NOTICES[i // 3 % len(NOTICES)]
+            text = f"{text}\n{notice.upper() if i % 2 else notice} 2.0. {words(rng, rng.randrange(90))}"
             want.add((i, name))
         rows.append((i, text))
     df = spark.createDataFrame([*rows, (400, None), (401, ""), (402, "License")], "doc_id long, text string").withColumn("license", F.lit("x"))
