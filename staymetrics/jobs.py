@@ -23,11 +23,13 @@ from staymetrics.plans import contracts as CO
 from staymetrics.plans import directory as DI
 from staymetrics.plans import history as HI
 from staymetrics.plans import links as LI
+from staymetrics.plans import prices as PC
 from staymetrics.plans import profile as PR
 from staymetrics.plans import quality as QU
 from staymetrics.plans import revenue_changes as RC
 from staymetrics.plans import sales as SA
 from staymetrics.plans import segments as SG
+from staymetrics.plans import upsell as UP
 from staymetrics.publish import refresh as RF
 from staymetrics.publish.checks import REPORT_CHECKS, run_checks
 from staymetrics.publish.tables import publish_and_read, publish_root, publish_table, report_database
@@ -455,3 +457,13 @@ def engine_price_mix(spark: SparkSession, root: str) -> DataFrame:
 def monthly_sessions_and_bookings(spark: SparkSession, root: str) -> DataFrame:
     t = _sources(spark, root)
     return AN.monthly_sessions_and_bookings(t.attendance_conversations, t.reservations)
+
+
+def product_upsell_list(spark: SparkSession, root: str) -> DataFrame:
+    t = _with_tenant_lists(spark, root)
+    return UP.product_upsell_list(t.companies, _activations(t))
+
+
+def reservation_price_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings with their price in BRL, repaired where possible, as a published table."""
+    return _publish_plain(PC.reservation_price_repair(_sources(spark, root).reservations), "repaired_prices")
