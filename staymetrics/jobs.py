@@ -21,6 +21,7 @@ from staymetrics.plans import churn as CU
 from staymetrics.plans import churn_risk as CR
 from staymetrics.plans import contracts as CO
 from staymetrics.plans import directory as DI
+from staymetrics.plans import erasure as ER
 from staymetrics.plans import history as HI
 from staymetrics.plans import links as LI
 from staymetrics.plans import prices as PC
@@ -32,7 +33,8 @@ from staymetrics.plans import segments as SG
 from staymetrics.plans import upsell as UP
 from staymetrics.publish import refresh as RF
 from staymetrics.publish.checks import REPORT_CHECKS, run_checks
-from staymetrics.publish.tables import publish_and_read, publish_root, publish_table, report_database
+from staymetrics.publish.ordered import ordered_report_files as publish_ordered
+from staymetrics.publish.tables import publish_and_read, publish_root, publish_table, record_publications, report_database, write_version
 from staymetrics.session import checkpoint_root, configure_session
 from staymetrics.sources import schema_check as SC
 from staymetrics.sources.catalog import register_exports
@@ -467,3 +469,35 @@ def product_upsell_list(spark: SparkSession, root: str) -> DataFrame:
 def reservation_price_repair(spark: SparkSession, root: str) -> DataFrame:
     """Bookings with their price in BRL, repaired where possible, as a published table."""
     return _publish_plain(PC.reservation_price_repair(_sources(spark, root).reservations), "repaired_prices")
+
+
+def ordered_report_files(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    configure_session(spark)
+    return publish_ordered(spark, root, publish_root(spark), as_of)
+
+
+def erase_company_data(spark: SparkSession, root: str, company_ids: list[str] | None = None) -> DataFrame:
+    """Publish copies of all tables without the given companies, by default test accounts, as
+    ``<table>_erased``; one row per table with what was removed and changed.
+
+    The copies become visible together, once all are written.
+    """
+    configure_session(spark)
+    checkpoint_root(spark)
+    t = {name: read_table(spark, root, name) for name in ER.TABLES}
+    if company_ids is None:
+        erased = ER.sandbox_companies(t["companies"])
+    else:
+        erased = spark.createDataFrame([(c,) for c in set(company_ids)], "company_id string")
+    target, done, rows = publish_root(spark), [], []
+    for name, kept in ER.without_companies(t, erased.checkpoint()).items():
+        n_changed = 0
+        if "_changed" in kept.columns:
+            kept = kept.checkpoint()
+            n_changed = kept.where("_changed").count()
+        pub = write_version(kept.drop("_changed"), f"{name}_erased", target)
+        done.append(pub)
+        n_rows = t[name].count()
+        rows.append((name, n_rows, n_rows - pub.n_rows, n_changed))
+    record_publications(spark, target, done)
+    return spark.createDataFrame(rows, "table_name string, n_rows long, n_removed long, n_changed long")

@@ -81,7 +81,7 @@ def check_tenant_lists(tables: SourceTables) -> None:
         raise InvalidTenantLists("malformed tenant company-id lists; see tenant_id_array_validation")
 
 
-def _prepare(spark: SparkSession, root: str, names: Iterable[str]) -> SourceTables:
+def checked_sources(spark: SparkSession, root: str, names: Iterable[str]) -> SourceTables:
     """Checked sources for the named reports."""
     require_declared_schemas(schema_findings(spark, root))
     tables = SourceTables(spark, root)
@@ -140,7 +140,7 @@ def refresh_reports(
 ) -> DataFrame:
     """Recompute and publish every report for ``as_of``; one ``(report, n_rows)`` row each."""
     reports = reports or REPORTS
-    tables = _prepare(spark, root, reports)
+    tables = checked_sources(spark, root, reports)
     run_id = _new_run(root)
     done = publish_reports(tables, list(reports), target, as_of, run_id, reports)
     return spark.createDataFrame([(p.table_name, p.n_rows) for p in done], REFRESH_SCHEMA)
@@ -187,7 +187,7 @@ def resume_refresh(
     missing = [n for n in names if n not in completed]
     rows = []
     if missing:
-        tables = _prepare(spark, root, missing)
+        tables = checked_sources(spark, root, missing)
         published = {p.table_name: p.n_rows for p in publish_reports(tables, missing, target, as_of, run_id, reports)}
     else:
         published = {}

@@ -102,3 +102,8 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
 }
 
 SOURCE_TABLES = list(SOURCE_SCHEMAS)
+
+# Tables that name companies but feed no report, so a refresh doesn't ask for them.
+OTHER_SCHEMAS: dict[str, StructType] = {
+    "cancel_requests": _schema(("request_id", L), ("contract_id", L), ("company_id", S), ("requested_at", TS)),
+}

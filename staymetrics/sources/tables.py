@@ -11,7 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymetrics.sources.schemas import SOURCE_SCHEMAS
+from staymetrics.sources.schemas import OTHER_SCHEMAS, SOURCE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -20,7 +20,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One source table read with its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema((SOURCE_SCHEMAS | OTHER_SCHEMAS)[name]).parquet(table_path(root, name))
 
 
 class SourceTables:
