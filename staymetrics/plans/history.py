@@ -2,7 +2,7 @@
 
 Two times matter: when a booking was recorded decides from which month end on it is known, and when it
 was made decides in which trailing windows it falls. Sales are therefore reduced to totals per company,
-month of record and booking day, and all month ends are formed from those totals at once.
+month of record and month end that they count at, and all month ends are formed from those totals at once.
 """
 
 from __future__ import annotations
@@ -17,9 +17,13 @@ from staymetrics.functions.rounding import round_double_columns
 from staymetrics.plans.sales import PRICE_CAP, SCORECARD_WINDOWS, capped_sales
 
 
-def recorded_month_ends(reservations: DataFrame) -> list[dt.date]:
-    """Last days of the months in which some reservation was recorded: twelve a year at most."""
-    return sorted(r[0] for r in reservations.select(F.last_day("created_at")).distinct().collect())
+#: Sales that one task sorts at once. The number of tasks follows the table, so the memory of one does not.
+SALES_PER_TASK = 500_000
+
+
+def recorded_per_month_end(reservations: DataFrame) -> dict[dt.date, int]:
+    """Reservations recorded in each month, by its last day: twelve a year at most."""
+    return dict(sorted(tuple(r) for r in reservations.groupBy(F.last_day("created_at")).count().collect() if r[0]))
 
 
 def scorecard_history(
@@ -28,30 +32,37 @@ def scorecard_history(
     """One row per month end and company with a sale known by then, with the scorecard's columns.
 
     A booking that is recorded later never changes an earlier month end, whatever its date. Lifetime
-    figures are running totals over month ends. Trailing figures count a day's total at each month end
-    whose window reaches back to it; those are few, as windows are short.
+    figures are running totals over month ends. Trailing figures count a sale at each month end whose
+    window reaches back to it; those are few, as windows are short.
     """
-    ends = recorded_month_ends(reservations)
-    as_of_all = F.array(*[F.lit(end) for end in ends]).cast("array<date>")
-    sales = capped_sales(reservations, cap).withColumn("known", F.last_day("created_at"))
-    per_day = sales.groupBy("company_id", "known", F.to_date("reservation_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("price").alias("revenue"),
-        F.bool_or(F.col("id_pixel_event").isNotNull()).alias("has_pixel"),
-        F.max(F.struct("reservation_date", "booking_engine")).alias("latest"),
+    recorded = recorded_per_month_end(reservations)
+    parts = 1 + sum(recorded.values()) // SALES_PER_TASK
+    as_of_all = F.array(*[F.lit(end) for end in recorded]).cast("array<date>")
+    sales = capped_sales(reservations, cap).select(
+        "company_id",
+        F.last_day("created_at").alias("known"),
+        F.to_date("reservation_date").alias("day"),
+        "price",
+        F.col("id_pixel_event").isNotNull().alias("pixel"),
+        F.struct("reservation_date", "booking_engine").alias("sale"),
     )
-    lifetime = per_day.select("company_id", F.col("known").alias("as_of"), "n", "revenue", "has_pixel", "latest")
-    reached = F.filter(as_of_all, lambda end: (end >= F.col("known")) & (F.datediff(end, F.col("day")) <= max(windows)))
-    trailing = per_day.select("company_id", "day", F.explode(reached).alias("as_of"), F.col("n").alias("n_trailing"), F.col("revenue").alias("r_trailing"))
-    rows = lifetime.unionByName(trailing, allowMissingColumns=True)
+    # The sales of a very large company are spread over its months.
+    dealt = sales.where(F.col("company_id").isNotNull()).repartition(parts, "company_id", "known")
+    reached = F.filter(as_of_all, lambda end: (end == F.col("known")) | (end > F.col("known")) & (F.datediff(end, F.col("day")) <= max(windows)))
+    counted = dealt.withColumn("as_of", F.explode(reached))
+    new = F.col("as_of") == F.col("known")
     inside = {w: F.datediff(F.col("as_of"), F.col("day")) <= w for w in windows}
     recent = [c for w in windows for c in (f"n_sales_{w}d", f"revenue_{w}d")]
-    per_end = rows.groupBy("company_id", "as_of").agg(
-        F.sum("n").alias("n_sales"),
-        F.sum("revenue").alias("revenue"),
-        F.max("has_pixel").alias("has_pixel"),
-        F.max("latest").alias("latest"),
-        *[F.sum(F.when(inside[w], F.col(c))).alias(f"{name}_{w}d") for w in windows for c, name in (("n_trailing", "n_sales"), ("r_trailing", "revenue"))],
+    per_month = counted.groupBy("company_id", "known", "as_of").agg(
+        F.sum(F.when(new, 1)).alias("n_sales"),
+        F.sum(F.when(new, F.col("price"))).alias("revenue"),
+        F.max(F.when(new, F.col("pixel"))).alias("has_pixel"),
+        F.max(F.when(new, F.col("sale"))).alias("latest"),
+        *[F.sum(F.when(inside[w], value)).alias(f"{name}_{w}d") for w in windows for value, name in ((F.lit(1), "n_sales"), (F.col("price"), "revenue"))],
+    )
+    listed = per_month.repartition(parts, "company_id").join(companies.select("company_id"), "company_id", "left_semi")
+    per_end = listed.groupBy("company_id", "as_of").agg(
+        *[F.sum(c).alias(c) for c in ("n_sales", "revenue", *recent)], F.max("has_pixel").alias("has_pixel"), F.max("latest").alias("latest")
     )
     order = Window.partitionBy("company_id").orderBy("as_of")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -78,4 +89,4 @@ def scorecard_history(
         "revenue",
         *[F.coalesce(value, F.lit(0 if c.startswith("n_") else 0.0)).alias(c) for c, value in of_now.items()],
     )
-    return round_double_columns(out.join(companies.select("company_id"), "company_id", "left_semi").select(*out.columns))
+    return round_double_columns(out)
