@@ -1,18 +1,21 @@
 """Main text of web pages.
 
-Where a page marks its article (``article`` or ``main``), the blocks in it are the text, less parts whose
-element, role or class says that they are something else. Where a page marks none, markup leaves open
-what is article and what is template. Such a page is compared with the page of the same host whose URL
-path is next to its own: text lines are aligned by their longest common subsequence, and the shared ones
-belong to the site, not to the page.
+Every page is compared with the page of the same host whose URL path is next to its own and whose text
+is another one: text lines are aligned by their longest common subsequence, and the shared ones belong to
+the site, not to the page. Markup then settles what two pages cannot tell. Parts whose element, role or
+class says that they are something else are never text. Where a page marks articles (``article`` or
+``main``), those with a line of the page's own are its text, whole, as pages may share sentences too;
+marked ones that the site repeats are not. Where it marks none, its own lines are its text.
 """
 
 from __future__ import annotations
 
+import os.path
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from hashlib import blake2b
 from html.parser import HTMLParser
 from urllib.parse import urlsplit
 
@@ -35,21 +38,24 @@ _OTHER_NAMES = re.compile(
     r"related|recommended|newsletter|subscribe|signup|login|search|pagination|complementary|contentinfo|skip-link)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Pages that share this part of their characters are copies: what they share tells nothing about the site.
+_COPY = 0.9
 
 
 class _Blocks(HTMLParser):
-    """Text blocks in page order, each with whether it lies in a marked article."""
+    """Text blocks in page order, each with the number of the marked article it lies in, or 0."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # element, leave out, in an article
-        self.found: list[tuple[bool, str]] = []
+        self.open: list[tuple[str, bool, int]] = []  # element, leave out, article
+        self.articles = 0
+        self.found: list[tuple[int, str]] = []
         self.parts: list[str] = []
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.found.append((bool(self.open) and self.open[-1][2], text))
+            self.found.append((self.open[-1][2] if self.open else 0, text))
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -63,10 +69,13 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in _VOID:
             return
-        _, out, article = self.open[-1] if self.open else ("", False, False)
+        _, out, article = self.open[-1] if self.open else ("", False, 0)
         named = any(key in ("class", "id", "role") and value and _OTHER_NAMES.search(value) for key, value in attrs)
         header = tag == "header" and not article
-        self.open.append((tag, out or header or tag in _OTHER_PARTS or named and tag not in ("html", "body", "main"), article or tag in ("article", "main")))
+        if not article and tag in ("article", "main"):
+            self.articles += 1
+            article = self.articles
+        self.open.append((tag, out or header or tag in _OTHER_PARTS or named and tag not in ("html", "body", "main"), article))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -86,14 +95,29 @@ class _Blocks(HTMLParser):
             self.parts.append(data)
 
 
-def page_blocks(html: str | None) -> tuple[bool, list[str]]:
-    """Whether the page marks its article, and the blocks of the article or else of the whole page."""
+def page_lines(html: str | None) -> list[tuple[int, str]]:
+    """All text blocks of a page, each with the number of its marked article, or 0."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser._end_block()
-    marked = [text for article, text in parser.found if article]
-    return bool(marked), marked or [text for _, text in parser.found]
+    return parser.found
+
+
+def page_blocks(html: str | None) -> tuple[bool, list[str]]:
+    """Whether the page marks its article, and the blocks of the article or else of the whole page."""
+    found = page_lines(html)
+    articles, lines = [a for a, _ in found], [line for _, line in found]
+    return any(articles), main_lines(articles, lines, set())
+
+
+def main_lines(articles: Sequence[int], lines: Sequence[str], shared: set[int]) -> list[str]:
+    """The main text among a page's lines, given the places of those it shares with its site."""
+    own = {a for i, a in enumerate(articles) if i not in shared}
+    if not any(articles):
+        return [line for i, line in enumerate(lines) if i not in shared]
+    chosen = own - {0} or set(articles) - {0}
+    return [line for a, line in zip(articles, lines, strict=True) if a in chosen]
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
@@ -127,59 +151,87 @@ def _host_and_path(url: str | None) -> tuple[str, str]:
         return "", url or ""
 
 
+def _code(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+def _codes(lines: list[str]) -> tuple[int, list[int]]:
+    """Codes of a whole page text and of its lines."""
+    return _code("\n".join(lines)), [_code(line) for line in lines]
+
+
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where pages with text stand in their host, with the codes of their lines."""
+    for block in text_blocks(batches, "html"):
+        rows = []
+        for url, html in zip(block["url"].to_pylist(), block["html"], strict=True):
+            lines = [line for _, line in page_lines(html.as_py())]
+            if url and lines:
+                rows.append((*_host_and_path(url), *_codes(lines)))
+        kinds = {"host": pa.string(), "path": pa.string(), "text": pa.int64(), "codes": pa.list_(pa.int64())}
+        yield pa.record_batch([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds.values())], list(kinds))
+
+
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, "html"):
-        found = [page_blocks(html.as_py()) for html in block["html"]]
-        place = [_host_and_path(url) for url in block["url"].to_pylist()]
-        columns = [block["page_id"], block["url"], pa.array([m for m, _ in found], pa.bool_()), pa.array([b for _, b in found], pa.list_(pa.string()))]
-        columns += [pa.array([p[k] for p in place], pa.string()) for k in (0, 1)]
-        yield pa.record_batch(columns, ["page_id", "url", "marked", "blocks", "host", "path"])
+        found = [page_lines(html.as_py()) for html in block["html"]]
+        lines = [[line for _, line in page] for page in found]
+        hosts = [_host_and_path(url)[0] if url else None for url in block["url"].to_pylist()]
+        columns = [block["page_id"], block["url"], pa.array(hosts, pa.string()), pa.array([_code("\n".join(page)) for page in lines], pa.int64())]
+        columns += [pa.array([[a for a, _ in page] for page in found], pa.list_(pa.int32())), pa.array(lines, pa.list_(pa.string()))]
+        yield pa.record_batch(columns, ["page_id", "url", "host", "text", "articles", "lines"])
+
+
+def site_lines(lines: list[str], path: str, others: Sequence[tuple[str, list[int]]]) -> set[int]:
+    """Places of lines that the page shares with the nearest of ``others`` (path, codes of lines) that is no copy of it."""
+    codes, total = [_code(line) for line in lines], sum(map(len, lines))
+    for _, other in sorted(others, key=lambda o: -len(os.path.commonprefix([path, o[0]]))):
+        shared = shared_lines(codes, other)
+        if sum(len(lines[i]) for i in shared) < _COPY * total:
+            return shared
+    return set()
 
 
-def _without_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept = []
-        for own, other in zip(batch["blocks"].to_pylist(), batch["other"].to_pylist(), strict=True):
-            shared = shared_lines(own, other or [])
-            kept.append([line for i, line in enumerate(own) if i not in shared])
-        yield pa.record_batch([batch["page_id"], batch["url"], pa.array(kept, pa.list_(pa.string()))], ["page_id", "url", "blocks"])
+        texts = []
+        for row in batch.drop_columns(["page_id", "url"]).to_pylist():
+            others = [(o["path"], o["codes"]) for o in (row["before"], row["after"]) if o]
+            shared = site_lines(row["lines"], row["path"], others) if others else set()
+            texts.append("\n\n".join(main_lines(row["articles"], row["lines"], shared)))
+        yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
-def _neighbours(places: DataFrame) -> DataFrame:
-    """For every distinct (host, path) the path before it in the same host, or after the first one.
+def _neighbours(outlines: DataFrame) -> DataFrame:
+    """For every distinct text of a host the texts ``before`` and ``after`` it in the order of URL paths.
 
     Paths are sorted over ranges of all hosts together, so a large host is spread over many tasks. Only
-    the first and last path of each range are compared across ranges.
+    the first and last text of each range are compared across ranges.
     """
-    parts = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = places.distinct().repartitionByRange(parts, "host", "path").withColumn("range", F.spark_partition_id()).checkpoint()
-    entry = F.struct("host", "path")
+    parts = int(outlines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = outlines.groupBy("host", "text").agg(F.min("path").alias("path"), F.min("codes").alias("codes"))
+    ranged = texts.repartitionByRange(parts, "host", "path", "text").withColumn("range", F.spark_partition_id()).checkpoint()
+    entry = F.struct("host", "path", "text", "codes")
     edges = ranged.groupBy("range").agg(F.min(entry).alias("first"), F.max(entry).alias("last"))
     # One row per range.
     beside = Window.orderBy("range")
     edges = edges.select("range", F.lag("last").over(beside).alias("before_range"), F.lead("first").over(beside).alias("after_range"))
-    within = Window.partitionBy("range").orderBy("host", "path")
+    within = Window.partitionBy("range").orderBy("host", "path", "text")
     near = ranged.withColumns({"before": F.lag(entry).over(within), "after": F.lead(entry).over(within)}).join(F.broadcast(edges), "range")
-    before, after = F.coalesce("before", "before_range"), F.coalesce("after", "after_range")
-    other = F.when(before["host"] == F.col("host"), before["path"]).when(after["host"] == F.col("host"), after["path"])
-    return near.select("host", "path", other.alias("other_path"))
+    sides = {side: F.coalesce(side, f"{side}_range") for side in ("before", "after")}
+    return near.select("host", "text", "path", *[F.when(other["host"] == F.col("host"), other).alias(side) for side, other in sides.items()])
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Character references are decoded, white space inside a block becomes one space, and blocks are
-    joined by an empty line. A null, empty or text-free page gives an empty text. Pages with one URL path
-    are compared with the same neighbour; a page alone in its host keeps all its lines. Other columns are
-    ignored.
+    joined by an empty line. A null, empty or text-free page gives an empty text. Pages of one host with
+    equal texts are compared with the same neighbours; a page without URL, alone in its host or only among
+    copies keeps all its lines. Other columns are ignored.
     """
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     kind = rows.schema["page_id"].dataType.simpleString()
-    read = rows.mapInArrow(_read, f"page_id {kind}, url string, marked boolean, blocks array<string>, host string, path string")
-    joined = F.array_join("blocks", "\n\n").alias("text")
-    unmarked = read.where(~F.col("marked") & (F.size("blocks") > 0)).drop("marked").checkpoint()
-    sure = read.where(F.col("marked") | (F.size("blocks") == 0)).select("page_id", "url", joined)
-    lines = unmarked.groupBy("host", F.col("path").alias("other_path")).agg(F.min("blocks").alias("other"))
-    paired = unmarked.join(_neighbours(unmarked.select("host", "path")), ["host", "path"], "left").join(lines, ["host", "other_path"], "left")
-    differing = paired.select("page_id", "url", "blocks", "other").mapInArrow(_without_shared, f"page_id {kind}, url string, blocks array<string>")
-    return sure.unionByName(differing.select("page_id", "url", joined))
+    neighbours = _neighbours(rows.select("url", "html").mapInArrow(_outline, "host string, path string, text long, codes array<long>"))
+    read = rows.mapInArrow(_read, f"page_id {kind}, url string, host string, text long, articles array<int>, lines array<string>")
+    return read.join(neighbours, ["host", "text"], "left").drop("host", "text").mapInArrow(_main_text, f"page_id {kind}, url string, text string")

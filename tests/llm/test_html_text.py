@@ -46,3 +46,21 @@ def test_unmarked_pages_lose_the_lines_of_their_neighbour(spark):
     assert got[100] == "Home\n\nAbout us\n\nonly\n\nCopyright"
     assert got[101] == got[102] == "" and got[103].startswith("A & B\n\nOne two")
     assert main_texts(df.limit(0)).count() == 0
+
+
+def test_marked_pages_are_compared_with_their_neighbour_too(spark):
+    page = "<body><article><p>Most read</p><p>Old story</p></article><article><h1>{}</h1><p>Said before.</p></article></body>"
+    rows = [(i, f"http://h.example/a/{i:03d}", page.format(f"A long title of story {i}")) for i in range(40)]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"A long title of story {i}\n\nSaid before." for i in range(40)}
+
+
+def test_copies_keep_their_article(spark):
+    page = "<body><div>Home</div><div>{}</div><div>Copyright</div></body>"
+    story, other = "one sentence of the story " * 9, "something else entirely " * 9
+    texts = [story, story, story + "again", other]
+    rows = [(i, f"http://h.example/a/{i}", page.format(text)) for i, text in enumerate(texts)]
+    rows += [(9, "http://copies.example/1", page.format(story)), (10, "http://copies.example/2", page.format(story))]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(4)] == [text.strip() for text in texts]
+    assert got[9] == got[10] == f"Home\n\n{story.strip()}\n\nCopyright"
