@@ -12,7 +12,8 @@ unrelated texts it would bring together. The second kind gets some segments more
 that each set can leave out its smallest ones, which unrelated texts share most easily.
 
 Documents that share an entry form loose groups. Each partition of the index passes on one link a document
-at most, to the smallest one it is connected with there. Inside loose groups, whole shingle sets are compared
+at most, to the smallest one it is connected with there, and where a document's links come together one of them
+is left, so a large group has as many links as documents and not more with every partition. Inside loose groups, whole shingle sets are compared
 exactly, in blocks of bounded size, and only the groups found in a block leave it, never its pairs. Of equal
 sets only the one with the smallest id is indexed.
 """
@@ -226,16 +227,22 @@ def _meet(parts: int):
     return meet
 
 
-def _distinct_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found = [np.zeros((0, 2), np.int64)]
-    for batch in batches:
-        node, group = entries_of(batch)
-        found = [np.unique(np.concatenate([*found, np.stack([group.view(np.int64), node], 1)]), axis=0)]
-    yield _pairs_batch(found[0])
+def _fewest_links(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """One link for each document in ``(node, group)`` pairs, to the smallest one they connect it with."""
+    node = group = np.zeros(0, np.int64)
+    for more in pairs:
+        node, group = _smallest_connected(*(np.concatenate(both) for both in zip((node, group), more, strict=True)))
+    moved = node != group
+    return pa.record_batch([pa.array(group[moved]), pa.array(node[moved])], ["group", "node"])
 
 
-def _pairs_batch(pairs: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["group", "node"])
+def _links_of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpacked = (entries_of(batch) for batch in batches)
+    yield _fewest_links((node, group.view(np.int64)) for node, group in unpacked)
+
+
+def _links_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield _fewest_links((batch["node"].to_numpy(), batch["group"].to_numpy()) for batch in batches)
 
 
 def _with_sets(width: int):
@@ -341,7 +348,7 @@ def jaccard_groups(documents: DataFrame, width: int = 3, similarity: float = 0.9
     # Of equal sets the smallest id stands for all. Ids with other texts besides stay.
     alike = copies.select(F.col("node").alias("doc_id")).join(per_doc.where("several"), "doc_id", "left_anti").distinct()
     index = known.join(alike, "doc_id", "left_anti").mapInArrow(_index(parts, like), DEALT).repartitionById(parts, F.col("part") % parts)
-    met = index.mapInArrow(_meet(parts), DEALT).repartitionById(parts, F.col("part")).mapInArrow(_distinct_links, _PAIRS)
+    met = index.mapInArrow(_meet(parts), DEALT).repartitionById(parts, F.col("part")).mapInArrow(_links_of_part, _PAIRS)
     loose = _components(met).select(F.col("node").alias("doc_id"), F.col("component").alias("loose"))
     sized = loose.join(per_doc, "doc_id")
     blocks = sized.groupBy("loose").agg(F.count("*").alias("sets"), F.sum("size").alias("size")).where("sets > 1")
@@ -356,7 +363,9 @@ def jaccard_groups(documents: DataFrame, width: int = 3, similarity: float = 0.9
     keyed = met_sets.select(key.alias("key"), "doc_id", "shingles").repartition("key").sortWithinPartitions("key")
     linked = keyed.mapInArrow(_compare(like), _PAIRS)
 
-    components = _components(linked.union(copies)).select(F.col("node").alias("doc_id"), "component")
+    # A document of a large group is linked in many blocks.
+    linked = linked.union(copies).repartition("node").mapInArrow(_links_of_pairs, _PAIRS)
+    components = _components(linked).select(F.col("node").alias("doc_id"), "component")
     return profile.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

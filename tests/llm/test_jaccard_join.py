@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +104,11 @@ def test_links_passed_on_do_not_grow_with_partitions(spark):
 
 def test_no_rows(spark):
     assert jaccard_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_documents_keep_one_link_each_where_links_meet():
+    node, group = np.repeat(np.arange(100, 400), 50), np.tile(np.arange(50), 300)
+    batches = [pa.record_batch([pa.array(group[a : a + 700]), pa.array(node[a : a + 700])], ["group", "node"]) for a in range(0, len(node), 700)]
+    (links,) = J._links_of_pairs(iter(batches))
+    assert links["node"].to_pylist() == [*range(1, 50), *range(100, 400)]
+    assert set(links["group"].to_pylist()) == {0}
