@@ -12,6 +12,7 @@ order, at most ``BLOCK_IDS`` ids unless one document is longer.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -121,15 +122,25 @@ class WordEncoder:
             self._learn(new)
         place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         chosen = place[words.indices.to_numpy()]
-        starts, lengths = self.ends[chosen], self.ends[chosen + 1] - self.ends[chosen]
+        starts = self.ends[chosen]
+        lengths = self.ends[chosen + 1] - starts
         total = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.arange(total[-1]) + np.repeat(starts - total[:-1], lengths)]
+        # A block and the words learnt have far fewer than 2**31 ids; short numbers are moved faster.
+        at = np.repeat((starts - total[:-1]).astype(np.int32), lengths)
+        at += np.arange(total[-1], dtype=np.int32)
+        ids = self.ids.take(at)
         return ids, np.diff(total[np.concatenate([[0], np.cumsum(per_text)])])
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of this Python process, which keeps the words of one task for the next."""
+    return WordEncoder(tokenizer)
+
+
 def _pack(tokenizer: str, end_id: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = shared_encoder(tokenizer), TaskContext.get().partitionId()
         number, docs, lengths, waiting = 0, [], [], []
 
         def block() -> pa.RecordBatch:

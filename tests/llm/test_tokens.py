@@ -6,12 +6,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from staymetrics.llm.chunk_bpe import decode_column, encode_column
-from staymetrics.llm.token_store import Codes, read_documents, token_at, write_token_ids
+from staymetrics.llm.token_store import Codes, read_documents, shared_encoder, token_at, write_token_ids
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 PARTS = [" ", "  ", "a", "'s", "é", "\n", "日本", "12", "<|endoftext|>", "<|", ".", "\xa0", "!!", " the", " X", "́", "ÉA", "\x1c", "Σ", "don't"]
@@ -65,3 +66,13 @@ def test_any_code_is_found_without_its_neighbours():
     codes = Codes.of(ids)
     assert codes.all().tolist() == ids.tolist()
     assert [codes[i] for i in range(len(ids))] == ids.tolist()
+
+
+def test_words_of_one_task_are_known_to_the_next():
+    with open(f"{FOLDER}/word_bpe_49k.json", encoding="utf-8") as f:
+        tokenizer = f.read()
+    first = shared_encoder(tokenizer)
+    ids, _ = first.encode(pa.array(["some words", None]))
+    known = len(first.known)
+    again, _ = shared_encoder(tokenizer).encode(pa.array(["words some"]))
+    assert sorted(again) == sorted(ids) and len(shared_encoder(tokenizer).known) == known
