@@ -2,13 +2,15 @@
 
 Counting follows SON partitioning. Each block of texts is a shard and is mined completely, at a support
 lowered in proportion to its share of the words: a phrase that is frequent overall must be frequent, by
-that measure, in at least one shard. The union of what the shards find is spread to all tasks as a bit table
-of fixed size, and one more pass counts exactly those phrases over all texts. Phrases that share a bit with
-a candidate are counted too and fall out by their exact count. In a large corpus a shard is so small a
-part that its support reaches one. Then nothing can be ruled out beforehand, and the last pass counts all.
+that measure, in at least one shard. Shards share out three quarters of the support only, so what they find
+must also exceed it by the last quarter, all shards together; that leaves out phrases that one shard has by
+chance. The candidates are spread to all tasks as a bit table of fixed size, and one more pass counts exactly
+those phrases over all texts. Phrases that share their bits with candidates are counted too and fall out by their
+exact count. In a large corpus a shard is so small a part that its support reaches one. Then nothing can be
+ruled out beforehand, and the last pass counts all.
 
 Phrases travel as 64-bit hashes with their counts, packed by the partition that adds them up. Only frequent
-ones are looked up again to get their words.
+ones are looked up again to get their words, each in one of the shards that have it.
 """
 
 from __future__ import annotations
@@ -35,11 +37,12 @@ _TABLE_BITS = 27  # 16 MB
 _SEGMENT_BITS = 23
 _FEW = 255
 _ADD_AT_ONCE = 4_000_000
+_SHARD_STEP = np.uint64(0x9E3779B97F4A7C15)
 _IS_BREAK = np.isin(np.arange(256), _BREAKS)
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts of about ``_SHARD_BYTES``, each a shard. A small rest joins the block before it, as a small
+    """Blocks of texts of ``_SHARD_BYTES`` to twice as much, each a shard. A rest joins the block before it, as a small
     shard would find everything frequent."""
     whole = lambda held: pa.Table.from_batches(held).combine_chunks().to_batches()
     ready, held, size = [], [], 0
@@ -51,9 +54,6 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ready, held, size = held, [], 0
         held.append(block)
         size += length
-    if ready and size >= _SHARD_BYTES // 2:
-        yield from whole(ready)
-        ready = []
     if ready or held:
         yield from whole(ready + held)
 
@@ -72,20 +72,22 @@ class Shard:
             ends = np.cumsum(np.append(0, _IS_BREAK[words.data]))
             lang = np.repeat(langs.indices.to_numpy()[rows : rows + len(some)], words.counts())
             piece = breaks + ends[words.starts] + np.repeat(np.arange(rows, rows + len(some)), words.counts())
-            places = (words.starts + size, words.ends + size) if spelled else ()
+            places = ((words.starts + size).astype(np.int32), (words.ends + size).astype(np.int32)) if spelled else ()
             parts.append((mix(words.hashes + salts[lang]), lang, piece.astype(np.int32), *places))
             data.append(words.data.tobytes() if spelled else b"")
             size, rows, breaks = size + len(words.data), rows + len(some), breaks + int(ends[-1])
         self.data = b"".join(data)
         self.words, self.lang, self.pieces, *self.places = (np.concatenate(part) for part in zip(*parts, strict=True))
+        #: The same for the same texts, in any order. Never 0.
+        self.id = int(self.words.sum(dtype=np.uint64)) >> 33 | 1
 
     def phrases(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length: the hash of so many words from each word on, and the first words of real phrases."""
+        """For each length: the hash of so many words from each word on, and whether they form a phrase."""
         hashes = self.words
         for k in range(1, LONGEST + 1):
             if k > 1 and len(hashes):
                 hashes = mix(hashes[:-1] * np.uint64(2 * k + 1) + self.words[k - 1 :])
-            yield k, hashes, np.flatnonzero(self.pieces[: len(hashes)] == self.pieces[k - 1 :][: len(hashes)])
+            yield k, hashes, self.pieces[: len(hashes)] == self.pieces[k - 1 :][: len(hashes)]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,8 +108,8 @@ def _bit(hashes: np.ndarray) -> np.ndarray:
 
 
 def _bit_rows(hashes: np.ndarray) -> pa.RecordBatch:
-    """Places of hashes in the bit table, one row for each segment of it."""
-    bits = np.unique(_bit(hashes))
+    """Places of hashes in the bit table, two for each, in one row for each segment of it."""
+    bits = np.unique(_bit(np.concatenate([hashes, mix(hashes)])))
     segment = bits >> _SEGMENT_BITS
     at = runs(segment)
     inside = (bits & ((1 << _SEGMENT_BITS) - 1)).astype(np.uint32)
@@ -115,26 +117,54 @@ def _bit_rows(hashes: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(segment[at], pa.int32()), pa.array(parts, pa.binary())], ["segment", "bits"])
 
 
-def _mine(totals: dict[str, int], support: int):
-    """Phrases that are frequent in a shard, at its share of the support."""
+_COUNTED = "part int, shard int, hashes binary, few binary, many binary"
+
+
+def _packed(hashes: np.ndarray, counts: np.ndarray, shard: int, parts: int) -> pa.RecordBatch:
+    """Counts of a shard's phrases, one row for each partition that adds them up."""
+    target = (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(parts)
+    order = np.argsort(target, kind="stable")
+    hashes, counts, target = hashes[order], counts[order], target[order]
+    at, rows = runs(target), []
+    for a, b in zip(at, np.append(at, len(target))[1:], strict=True):
+        # One byte a count; the few larger ones follow in full.
+        few = np.minimum(counts[a:b], _FEW).astype(np.uint8)
+        rows.append((int(target[a]), shard, hashes[a:b].tobytes(), few.tobytes(), counts[a:b][few == _FEW].tobytes()))
+    part, shards, *binary = zip(*rows, strict=True) if rows else ((), (), (), (), ())
+    columns = [pa.array(part, pa.int32()), pa.array(shards, pa.int32()), *(pa.array(x, pa.binary()) for x in binary)]
+    return pa.record_batch(columns, ["part", "shard", "hashes", "few", "many"])
+
+
+def _mine(totals: dict[str, int], support: int, parts: int):
+    """Phrases that reach a shard's share of three quarters of the support, with the count from there on.
+
+    All shares together stay below three quarters, so the counts of a frequent phrase add up to more than a quarter.
+    """
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _shards(batches):
-            shard, found = Shard(block), []
+            shard, found, above = Shard(block), [], []
             sizes = np.bincount(shard.lang, minlength=len(shard.langs))
-            local = np.array([-(-support * int(n) // max(1, totals[lang])) for lang, n in zip(shard.langs, sizes, strict=True)], np.int64)
-            for _, hashes, places in shard.phrases():
+            local = [-(-3 * support * int(n) // max(1, 4 * totals[lang])) for lang, n in zip(shard.langs, sizes, strict=True)]
+            for _, hashes, real in shard.phrases():
                 for lang, least in enumerate(local):
-                    own, count = _counted(hashes[places[shard.lang[places] == lang]])
-                    found.append(own[count >= least])
-            yield _bit_rows(np.concatenate(found))
+                    own, count = _counted(hashes[real & (shard.lang[: len(hashes)] == lang)])
+                    often = count >= least
+                    found.append(own[often])
+                    above.append(count[often] - (least - 1))
+            yield _packed(np.concatenate(found), np.concatenate(above), 0, parts)
 
     return mine
 
 
+def _in_shard(hashes: np.ndarray, shard: int | np.ndarray) -> np.ndarray:
+    """Another hash for each shard; that of shard 0 is the phrase's own."""
+    return hashes + np.asarray(shard).astype(np.uint64) * _SHARD_STEP if np.any(shard) else hashes
+
+
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield _bit_rows(batch["id"].to_numpy().view(np.uint64))
+        yield _bit_rows(_in_shard(batch["id"].to_numpy().view(np.uint64), batch["shard"].to_numpy()))
 
 
 def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,58 +188,53 @@ def _bit_table(rows: DataFrame) -> Broadcast:
 def _marked(table: Broadcast | None, hashes: np.ndarray) -> np.ndarray:
     if table is None:
         return np.ones(len(hashes), bool)
+    bit_of = lambda bit: ((table.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1).astype(bool)
     marked = np.empty(len(hashes), bool)
     for start in range(0, len(hashes), 1 << 18):
-        bit = _bit(hashes[start : start + (1 << 18)])
-        marked[start : start + len(bit)] = (table.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1
+        some = hashes[start : start + (1 << 18)]
+        found = bit_of(_bit(some))
+        found[found] = bit_of(_bit(mix(some[found])))
+        marked[start : start + len(some)] = found
     return marked
 
 
 def _deal(table: Broadcast | None, parts: int):
-    """Counts of all marked phrases of each shard, packed by the partition that adds them up."""
+    """Counts of all marked phrases of each shard. Single words need no look-up, so they name no shard."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, hashes, places in (phrases for block in _shards(batches) for phrases in Shard(block).phrases()):
-            hashes = hashes[places]
-            hashes, counts = _counted(hashes[_marked(table, hashes)])
-            target = (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(parts)
-            order = np.argsort(target, kind="stable")
-            hashes, counts, target = hashes[order], counts[order], target[order]
-            at, rows = runs(target), []
-            for a, b in zip(at, np.append(at, len(target))[1:], strict=True):
-                # One byte a count; the few larger ones follow in full.
-                few = np.minimum(counts[a:b], _FEW).astype(np.uint8)
-                rows.append((int(target[a]), hashes[a:b].tobytes(), few.tobytes(), counts[a:b][few == _FEW].tobytes()))
-            part, *binary = zip(*rows, strict=True) if rows else ((), (), (), ())
-            yield pa.record_batch([pa.array(part, pa.int32()), *(pa.array(x, pa.binary()) for x in binary)], ["part", "hashes", "few", "many"])
+        for shard in map(Shard, _shards(batches)):
+            for k, hashes, real in shard.phrases():
+                hashes = hashes[real]
+                yield _packed(*_counted(hashes[_marked(table, hashes)]), shard.id if k > 1 else 0, parts)
 
     return deal
 
 
 def _add(support: int):
-    """Phrases of one partition with their exact counts, if frequent."""
+    """Phrases of one partition with their exact counts and one of their shards, if frequent."""
 
-    def merged(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        h, c = np.concatenate(hashes), np.concatenate(counts)
+    def merged(*found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        h, c, s = (np.concatenate(part) for part in found)
         order = np.argsort(h)
         at = runs(h[order])
-        return (h[order][at], np.add.reduceat(c[order], at)) if len(at) else (h, c)
+        return (h[order[at]], np.add.reduceat(c[order], at), s[order[at]]) if len(at) else (h, c, s)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts, waiting = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+        hashes, counts, shards, waiting = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], 0
         for batch in batches:
-            for h, few, many in zip(*(batch[c].to_pylist() for c in ("hashes", "few", "many")), strict=True):
+            for shard, h, few, many in zip(*(batch[c].to_pylist() for c in ("shard", "hashes", "few", "many")), strict=True):
                 count = np.frombuffer(few, np.uint8).astype(np.int64)
                 count[count == _FEW] = np.frombuffer(many, np.int64)
                 hashes.append(np.frombuffer(h, np.uint64))
                 counts.append(count)
+                shards.append(np.full(len(count), shard, np.int32))
                 waiting += len(count)
                 if waiting > max(_ADD_AT_ONCE, len(hashes[0])):
-                    h, c = merged(hashes, counts)
-                    hashes, counts, waiting = [h], [c], 0
-        h, c = merged(hashes, counts)
+                    hashes, counts, shards = ([part] for part in merged(hashes, counts, shards))
+                    waiting = 0
+        h, c, s = merged(hashes, counts, shards)
         often = c >= support
-        yield pa.record_batch([pa.array(h[often].view(np.int64)), pa.array(c[often])], ["id", "f"])
+        yield pa.record_batch([pa.array(h[often].view(np.int64)), pa.array(c[often]), pa.array(s[often])], ["id", "f", "shard"])
 
     return add
 
@@ -217,19 +242,20 @@ def _add(support: int):
 _SPELLED = "id long, lang string, phrase string, first array<long>, rest array<long>"
 
 
-def _spell(table: Broadcast):
-    """Words of each marked phrase of two words or more, with the ids of both parts of each cut."""
+def _spell(table: Broadcast, anywhere: bool):
+    """Words of each phrase of two words or more that is marked for its shard, or ``anywhere``, with the ids of both
+    parts of each cut."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(0, np.uint64)
         for block in _shards(batches):
             shard, hashes_of = Shard(block, spelled=True), {}
             starts, ends = shard.places
-            for k, hashes, places in shard.phrases():
+            for k, hashes, real in shard.phrases():
                 hashes_of[k] = hashes
                 if k == 1:
                     continue
-                places = places[_marked(table, hashes[places])]
+                places = np.flatnonzero(real & _marked(table, _in_shard(hashes, 0 if anywhere else shard.id)))
                 new, one = np.unique(hashes[places], return_index=True)
                 fresh = ~np.isin(new, known)
                 places, new = places[one[fresh]], new[fresh]
@@ -262,14 +288,23 @@ def phrase_scores(documents: DataFrame, support: int = 100, top: int | None = 20
     sizes = rows.mapInArrow(_count_words, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n")).checkpoint()
     totals = dict(sizes.collect())  # one row a language
     candidates = None
-    if support * _SHARD_BYTES / 6 > max(totals.values(), default=0):  # about six bytes a word
-        candidates = _bit_table(rows.mapInArrow(_mine(totals, support), "segment int, bits binary"))
-    dealt = rows.mapInArrow(_deal(candidates, parts), "part int, hashes binary, few binary, many binary")
-    frequent = dealt.repartitionById(parts, F.col("part")).mapInArrow(_add(support), "id long, f long").checkpoint()
-
-    marks = _bit_table(frequent.mapInArrow(_mark, "segment int, bits binary"))
-    spelled = rows.mapInArrow(_spell(marks), _SPELLED).groupBy("id").agg(*[F.any_value(c).alias(c) for c in ("lang", "phrase", "first", "rest")])
-    phrases = spelled.join(frequent.withColumnRenamed("f", "a"), "id")
+    if 3 * support * _SHARD_BYTES / 6 > 4 * max(totals.values(), default=0):  # about six bytes a word
+        mined = rows.mapInArrow(_mine(totals, support, parts), _COUNTED).repartitionById(parts, F.col("part"))
+        candidates = _bit_table(mined.mapInArrow(lambda batches: _mark(_add(support // 4 + 1)(batches)), "segment int, bits binary"))
+    dealt = rows.mapInArrow(_deal(candidates, parts), _COUNTED)
+    frequent = dealt.repartitionById(parts, F.col("part")).mapInArrow(_add(support), "id long, f long, shard int").checkpoint()
+
+    def in_words(found: DataFrame, anywhere: bool) -> DataFrame:
+        marks = _bit_table(found.select("id", (F.lit(0) if anywhere else F.col("shard")).alias("shard")).mapInArrow(_mark, "segment int, bits binary"))
+        spelled = rows.mapInArrow(_spell(marks, anywhere), _SPELLED).groupBy("id").agg(*[F.any_value(c).alias(c) for c in ("lang", "phrase", "first", "rest")])
+        return spelled.join(found.select("id", F.col("f").alias("a")), "id")
+
+    several = frequent.where("shard != 0")
+    phrases = in_words(several, anywhere=False).checkpoint()
+    # Texts that come in other blocks when they are read again may leave a phrase outside its shard.
+    lost = several.join(phrases, "id", "left_anti")
+    if not lost.isEmpty():
+        phrases = phrases.union(in_words(lost, anywhere=True))
     cuts = phrases.select("id", "lang", "phrase", "a", F.size("first").alias("cuts"), F.posexplode(F.arrays_zip("first", "rest")).alias("cut", "parts"))
     first, rest = (frequent.select(F.col("id").alias(f"{name}_id"), F.col("f").alias(name)) for name in ("l", "r"))
     cuts = cuts.join(first, F.col("parts.first") == F.col("l_id")).join(rest, F.col("parts.rest") == F.col("r_id")).checkpoint()

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from staymetrics.llm import phrases as P
 
 
@@ -34,6 +36,15 @@ def expected(rows, support, top):
     return sorted(out)
 
 
+def frequent_phrases(rows, support):
+    found = Counter()
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", text.lower()):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            found.update((lang or "", *words[i : i + k]) for k in range(2, 6) for i in range(len(words) - k + 1))
+    return [p for p, a in found.items() if a >= support]
+
+
 def made_up(seed, count):
     rng = random.Random(seed)
     usual = [" ".join(rng.choice("abcdefgh") + rng.choice("xyzé") for _ in range(rng.randrange(2, 8))) for _ in range(12)]
@@ -60,6 +71,32 @@ def test_a_corpus_too_large_to_rule_anything_out(spark, monkeypatch):
     check(spark, made_up(2, 300), 5)
 
 
+def test_each_phrase_is_spelled_by_one_shard(spark, monkeypatch):
+    rows = made_up(3, 400)
+    df = spark.createDataFrame(rows, "lang string, text string").repartition(5).checkpoint()
+    spelled, spell = spark.sparkContext.accumulator(0), P._spell
+
+    def counting(*args):
+        def count(batches):
+            for batch in spell(*args)(batches):
+                spelled.add(len(batch))
+                yield batch
+
+        return count
+
+    monkeypatch.setattr(P, "_spell", counting)
+    assert sorted(map(tuple, P.phrase_scores(df, 9, 40).collect())) == expected(rows, 9, 40)
+    found = {tuple(r) for r in P.phrase_scores(df, 9, None).select("lang", "phrase").collect()}
+    assert len(found) <= spelled.value / 2 < 2 * len(frequent_phrases(rows, 9))
+
+
+def test_texts_that_come_in_other_blocks_each_time(spark):
+    rows = made_up(4, 400)
+    anywhere = F.udf(lambda: random.SystemRandom().randrange(1 << 30), "int").asNondeterministic()
+    df = spark.createDataFrame(rows, "lang string, text string").withColumn("at", anywhere()).repartition(8, "at")
+    assert sorted(map(tuple, P.phrase_scores(df, 9, 40).collect())) == expected(rows, 9, 40)
+
+
 def test_copies_and_odd_rows(spark):
     check(spark, [("en", "one two three four five six seven")] * 300 + [("en", None), (None, ""), ("fr", " .,"), ("fr", "a"), ("x", "a b " * 400)], 100)
 
