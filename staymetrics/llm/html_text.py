@@ -1,11 +1,15 @@
 """Main text of web pages.
 
-Every page is compared with the page of the same host whose URL path is next to its own and whose text
-is another one: text lines are aligned by their longest common subsequence, and the shared ones belong to
-the site, not to the page. Markup then settles what two pages cannot tell. Parts whose element, role or
-class says that they are something else are never text. Where a page marks articles (``article`` or
-``main``), those with a line of the page's own are its text, whole, as pages may share sentences too;
-marked ones that the site repeats are not. Where it marks none, its own lines are its text.
+Every page is compared with the pages of the same host whose URL paths are next to its own and whose texts
+are others: text lines are aligned by their longest common subsequence. Lines that the nearest page has too
+belong to the site; the page's text is what is left. As pages may share sentences too, a part (``div``,
+``section``, list and the like) with lines of the page's own also keeps shared lines between them, and those
+before and after them that only one of the other pages has.
+
+Markup then checks what was found. Parts whose element, role or class says that they are something else
+are never text; they would go after any comparison, so they are left out of it. Where own text lies in marked
+articles (``article`` or ``main``), text beside them goes, and all their lines stay but boxes that the site
+repeats.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from __future__ import annotations
 import os.path
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -30,6 +34,7 @@ _OTHER_PARTS = set(
     "head nav footer aside form script style noscript template button select textarea iframe svg canvas object dialog menu video audio".split()
 )
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var br wbr img".split())
+_PARTS = {"article", "main", "section", "div", "td", "ul", "ol"}
 _CLOSED_BY_BLOCKS = {"p", "li", "dt", "dd"}
 #: Words in a class, id or role that name something beside the article.
 _OTHER_NAMES = re.compile(
@@ -43,20 +48,24 @@ _COPY = 0.9
 
 
 class _Blocks(HTMLParser):
-    """Text blocks in page order, each with the number of the marked article it lies in, or 0."""
+    """Text blocks in page order, each with the numbers of the marked article and of the part it lies in, or 0.
+
+    An article has the number of its outermost part.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # element, leave out, article
-        self.articles = 0
-        self.found: list[tuple[int, str]] = []
-        self.parts: list[str] = []
+        self.open: list[tuple[str, bool, int, int]] = []  # element, leave out, article, part
+        self.count = 0
+        self.titled: dict[int, int] = {}  # parts with the headline of an article
+        self.found: list[tuple[int, int, str]] = []
+        self.pieces: list[str] = []
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
+        text = " ".join("".join(self.pieces).split())
         if text:
-            self.found.append((self.open[-1][2] if self.open else 0, text))
-        self.parts = []
+            self.found.append((*(self.open[-1][2:] if self.open else (0, 0)), text))
+        self.pieces = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -66,16 +75,20 @@ class _Blocks(HTMLParser):
             if self.open and self.open[-1][0] in _CLOSED_BY_BLOCKS and tag not in ("ul", "ol", "dl"):
                 self.open.pop()
         elif tag == "br":
-            self.parts.append(" ")
+            self.pieces.append(" ")
         if tag in _VOID:
             return
-        _, out, article = self.open[-1] if self.open else ("", False, 0)
+        _, out, article, part = self.open[-1] if self.open else ("", False, 0, 0)
         named = any(key in ("class", "id", "role") and value and _OTHER_NAMES.search(value) for key, value in attrs)
         header = tag == "header" and not article
+        if tag in _PARTS:
+            self.count += 1
+            part = self.count
         if not article and tag in ("article", "main"):
-            self.articles += 1
-            article = self.articles
-        self.open.append((tag, out or header or tag in _OTHER_PARTS or named and tag not in ("html", "body", "main"), article))
+            article = part
+        if tag == "h1" and article:
+            self.titled[part] = article
+        self.open.append((tag, out or header or tag in _OTHER_PARTS or named and tag not in ("html", "body", "main"), article, part))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -92,32 +105,52 @@ class _Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][1]):
-            self.parts.append(data)
+            self.pieces.append(data)
 
 
-def page_lines(html: str | None) -> list[tuple[int, str]]:
-    """All text blocks of a page, each with the number of its marked article, or 0."""
+def page_lines(html: str | None) -> list[tuple[int, int, str]]:
+    """All text blocks of a page, each with the numbers of its marked article and of its part, or 0.
+
+    The part that holds an article's headline counts as the article's outermost one.
+    """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser._end_block()
-    return parser.found
+    return [(article, parser.titled.get(part, part), text) for article, part, text in parser.found]
 
 
 def page_blocks(html: str | None) -> tuple[bool, list[str]]:
     """Whether the page marks its article, and the blocks of the article or else of the whole page."""
     found = page_lines(html)
-    articles, lines = [a for a, _ in found], [line for _, line in found]
-    return any(articles), main_lines(articles, lines, set())
+    articles, parts, lines = ([line[k] for line in found] for k in range(3))
+    return any(articles), main_lines(articles, parts, lines, [])
+
+
+def own_places(parts: Sequence[int], shared: set[int], repeated: set[int]) -> set[int]:
+    """Places of a page's own lines, given those of lines that the nearest page has and that all compared pages have.
+
+    Lines outside all parts (0) count one by one.
+    """
+    own = [i for i in range(len(parts)) if i not in shared]
+    first, last = {parts[i]: i for i in reversed(own)}, {parts[i]: i for i in own}
+    beside = {i for i in shared if parts[i] and parts[i] in first and (i not in repeated or first[parts[i]] < i < last[parts[i]])}
+    return beside.union(own)
 
 
-def main_lines(articles: Sequence[int], lines: Sequence[str], shared: set[int]) -> list[str]:
-    """The main text among a page's lines, given the places of those it shares with its site."""
-    own = {a for i, a in enumerate(articles) if i not in shared}
+def main_lines(articles: Sequence[int], parts: Sequence[int], lines: Sequence[str], shared: Sequence[set[int]]) -> list[str]:
+    """The main text among a page's lines, given the places of those it shares with other pages, nearest page first."""
+    repeated = set.intersection(*shared) if shared else set()
+    own = own_places(parts, shared[0] if shared else set(), repeated)
     if not any(articles):
-        return [line for i, line in enumerate(lines) if i not in shared]
-    chosen = own - {0} or set(articles) - {0}
-    return [line for a, line in zip(articles, lines, strict=True) if a in chosen]
+        return [lines[i] for i in sorted(own)]
+    chosen = {articles[i] for i in own} - {0}
+    if not chosen:
+        chosen, repeated = set(articles) - {0}, set()
+    # A single line may be repeated by chance. Lines outside boxes are the article's.
+    sizes = Counter(parts)
+    kept = {part for i, part in enumerate(parts) if i not in repeated or sizes[part] == 1 or part == articles[i]}
+    return [line for article, part, line in zip(articles, parts, lines, strict=True) if article in chosen and part in kept]
 
 
 def shared_lines(a: list[str], b: list[str]) -> set[int]:
@@ -165,7 +198,7 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, "html"):
         rows = []
         for url, html in zip(block["url"].to_pylist(), block["html"], strict=True):
-            lines = [line for _, line in page_lines(html.as_py())]
+            lines = [line for *_, line in page_lines(html.as_py())]
             if url and lines:
                 rows.append((*_host_and_path(url), *_codes(lines)))
         kinds = {"host": pa.string(), "path": pa.string(), "text": pa.int64(), "codes": pa.list_(pa.int64())}
@@ -175,21 +208,19 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, "html"):
         found = [page_lines(html.as_py()) for html in block["html"]]
-        lines = [[line for _, line in page] for page in found]
+        articles, parts, lines = ([[line[k] for line in page] for page in found] for k in range(3))
         hosts = [_host_and_path(url)[0] if url else None for url in block["url"].to_pylist()]
         columns = [block["page_id"], block["url"], pa.array(hosts, pa.string()), pa.array([_code("\n".join(page)) for page in lines], pa.int64())]
-        columns += [pa.array([[a for a, _ in page] for page in found], pa.list_(pa.int32())), pa.array(lines, pa.list_(pa.string()))]
-        yield pa.record_batch(columns, ["page_id", "url", "host", "text", "articles", "lines"])
+        columns += [pa.array(numbers, pa.list_(pa.int32())) for numbers in (articles, parts)] + [pa.array(lines, pa.list_(pa.string()))]
+        yield pa.record_batch(columns, ["page_id", "url", "host", "text", "articles", "parts", "lines"])
 
 
-def site_lines(lines: list[str], path: str, others: Sequence[tuple[str, list[int]]]) -> set[int]:
-    """Places of lines that the page shares with the nearest of ``others`` (path, codes of lines) that is no copy of it."""
+def site_lines(lines: list[str], path: str, others: Sequence[tuple[str, list[int]]]) -> list[set[int]]:
+    """Places of lines that the page shares with each of ``others`` (path, codes of lines) that is no copy of it, nearest first."""
     codes, total = [_code(line) for line in lines], sum(map(len, lines))
-    for _, other in sorted(others, key=lambda o: -len(os.path.commonprefix([path, o[0]]))):
-        shared = shared_lines(codes, other)
-        if sum(len(lines[i]) for i in shared) < _COPY * total:
-            return shared
-    return set()
+    nearest = sorted(others, key=lambda o: -len(os.path.commonprefix([path, o[0]])))
+    found = [shared_lines(codes, other) for _, other in nearest]
+    return [shared for shared in found if sum(len(lines[i]) for i in shared) < _COPY * total]
 
 
 def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +228,8 @@ def _main_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for row in batch.drop_columns(["page_id", "url"]).to_pylist():
             others = [(o["path"], o["codes"]) for o in (row["before"], row["after"]) if o]
-            shared = site_lines(row["lines"], row["path"], others) if others else set()
-            texts.append("\n\n".join(main_lines(row["articles"], row["lines"], shared)))
+            shared = site_lines(row["lines"], row["path"], others) if others else []
+            texts.append("\n\n".join(main_lines(row["articles"], row["parts"], row["lines"], shared)))
         yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -233,5 +264,5 @@ def main_texts(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     kind = rows.schema["page_id"].dataType.simpleString()
     neighbours = _neighbours(rows.select("url", "html").mapInArrow(_outline, "host string, path string, text long, codes array<long>"))
-    read = rows.mapInArrow(_read, f"page_id {kind}, url string, host string, text long, articles array<int>, lines array<string>")
+    read = rows.mapInArrow(_read, f"page_id {kind}, url string, host string, text long, articles array<int>, parts array<int>, lines array<string>")
     return read.join(neighbours, ["host", "text"], "left").drop("host", "text").mapInArrow(_main_text, f"page_id {kind}, url string, text string")

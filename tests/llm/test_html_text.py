@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from functools import lru_cache
 
-from staymetrics.llm.html_text import main_texts, page_blocks, shared_lines
+from staymetrics.llm.html_text import main_lines, main_texts, page_blocks, shared_lines
 
 MARKED = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
 <header><h1>Site</h1></header><nav><ul><li><a href="/x">x</a></ul></nav><!-- ad --><div class="ad">Buy</div>
@@ -64,3 +64,26 @@ def test_copies_keep_their_article(spark):
     got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert [got[i] for i in range(4)] == [text.strip() for text in texts]
     assert got[9] == got[10] == f"Home\n\n{story.strip()}\n\nCopyright"
+
+
+def test_unmarked_parts_keep_sentences_that_other_pages_have_too(spark):
+    page = "<body><div><p>Home</p><p>About us</p></div><div><p>Site</p><p>{0}</p><p>Title {1}</p><p>Said before.</p><p>End of {1}.</p></div>Copyright</body>"
+    rows = [(i, f"http://h.example/a/{i:03d}", page.format(f"Series {i // 2}", i)) for i in range(1, 41)]
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Series {i // 2}\n\nTitle {i}\n\nSaid before.\n\nEnd of {i}." for i in range(2, 40))
+
+
+def test_an_article_stays_whole_if_no_article_has_own_lines():
+    assert main_lines([0, 1, 1], [0, 2, 2], ["own", "one", "two"], [{1, 2}]) == ["one", "two"]
+
+
+def test_boxes_of_the_site_go_inside_articles_too(spark):
+    box = "<div><p>Join our club</p><p>It is free</p></div>"
+    page = "<body><article><div><h1>Same title</h1><p>By Ann</p></div><p>{}</p>" + box + "<div>Said before.</div><p>The end</p></article></body>"
+    rows = [(i, f"http://h.example/a/{i:03d}", page.format(f"A long story with the number {i}. " * 9)) for i in range(40)]
+    rows.append((40, "http://alone.example/", page.format("only")))
+    got = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[40] == "Same title\n\nBy Ann\n\nonly\n\nJoin our club\n\nIt is free\n\nSaid before.\n\nThe end"
+    for i in range(40):
+        story = " ".join([f"A long story with the number {i}."] * 9)
+        assert got[i] == f"Same title\n\nBy Ann\n\n{story}\n\nSaid before.\n\nThe end"
