@@ -16,7 +16,9 @@ ones are looked up again to get their words, each in one of the shards that have
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymetrics.llm.words import alphabet, mix, runs, text_blocks, words_of
+from staymetrics.llm.words import alphabet, mix, runs, text_blocks, text_bytes, words_of
 
 LONGEST = 5
 NO_LANGUAGE = "und"
@@ -33,76 +35,95 @@ _BREAKS = list(b".,;:!?\n\v\f\r")
 _BLANKS = list(b" \t")
 _WORDS = alphabet(_BLANKS + _BREAKS, fold_case=True)
 _SHARD_BYTES = 16 << 20
+_BLOCK_BYTES = 1 << 18  # hashing takes many times a text's size
 _TABLE_BITS = 27  # 16 MB
 _SEGMENT_BITS = 23
 _FEW = 255
 _ADD_AT_ONCE = 4_000_000
+_AT_ONCE = 1 << 18
 _SHARD_STEP = np.uint64(0x9E3779B97F4A7C15)
 _IS_BREAK = np.isin(np.arange(256), _BREAKS)
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts of ``_SHARD_BYTES`` to twice as much, each a shard. A rest joins the block before it, as a small
-    shard would find everything frequent."""
-    whole = lambda held: pa.Table.from_batches(held).combine_chunks().to_batches()
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Blocks of texts, ``_SHARD_BYTES`` to twice as much together, each list a shard. A rest joins the blocks before it,
+    as a small shard would find everything frequent."""
     ready, held, size = [], [], 0
     for block in text_blocks(batches, limit=_SHARD_BYTES):
         length = pc.sum(pc.binary_length(block["text"])).as_py() or 0
         if held and size + length > _SHARD_BYTES:
             if ready:
-                yield from whole(ready)
+                yield ready
             ready, held, size = held, [], 0
         held.append(block)
         size += length
     if ready or held:
-        yield from whole(ready + held)
+        yield ready + held
 
 
-class Shard:
-    """The words of one block of texts: their hashes by language and the pieces they stand in. Only words of one
-    piece form phrases. ``spelled`` keeps the text too, with the words' places in it."""
+def _shard_id(blocks: list[pa.RecordBatch]) -> int:
+    """The same for the same texts, in any order. Never 0."""
+    total = 0
+    for block in blocks:
+        data, at = text_bytes(block["text"])
+        total += sum(zlib.crc32(data[a:b]) for a, b in pairwise(at.tolist()))
+    return total & 0x7FFFFFFF | 1
+
 
-    def __init__(self, block: pa.RecordBatch, spelled: bool = False):
-        langs = block["lang"].dictionary_encode()
+class Block:
+    """Words of a few texts: their hashes by language, and how many words each piece has from there on, up to
+    ``LONGEST``. Only words of one piece form phrases."""
+
+    def __init__(self, texts: pa.RecordBatch):
+        langs = texts["lang"].dictionary_encode()
         self.langs = langs.dictionary.to_pylist()
         salts = np.array([int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest()) for lang in self.langs], np.uint64)
-        data, parts, size, rows, breaks = [], [], 0, 0, 0
-        for some in text_blocks([block]):  # hashing takes many times a text's size
-            words = words_of(some["text"], _WORDS)
-            ends = np.cumsum(np.append(0, _IS_BREAK[words.data]))
-            lang = np.repeat(langs.indices.to_numpy()[rows : rows + len(some)], words.counts())
-            piece = breaks + ends[words.starts] + np.repeat(np.arange(rows, rows + len(some)), words.counts())
-            places = ((words.starts + size).astype(np.int32), (words.ends + size).astype(np.int32)) if spelled else ()
-            parts.append((mix(words.hashes + salts[lang]), lang, piece.astype(np.int32), *places))
-            data.append(words.data.tobytes() if spelled else b"")
-            size, rows, breaks = size + len(words.data), rows + len(some), breaks + int(ends[-1])
-        self.data = b"".join(data)
-        self.words, self.lang, self.pieces, *self.places = (np.concatenate(part) for part in zip(*parts, strict=True))
-        #: The same for the same texts, in any order. Never 0.
-        self.id = int(self.words.sum(dtype=np.uint64)) >> 33 | 1
-
-    def phrases(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length: the hash of so many words from each word on, and whether they form a phrase."""
-        hashes = self.words
-        for k in range(1, LONGEST + 1):
-            if k > 1 and len(hashes):
-                hashes = mix(hashes[:-1] * np.uint64(2 * k + 1) + self.words[k - 1 :])
-            yield k, hashes, self.pieces[: len(hashes)] == self.pieces[k - 1 :][: len(hashes)]
+        self.spelled = words_of(texts["text"], _WORDS)
+        counts = self.spelled.counts()
+        self.lang = np.repeat(langs.indices.to_numpy(), counts)
+        self.words = mix(self.spelled.hashes + salts[self.lang])
+        piece = np.cumsum(_IS_BREAK[self.spelled.data])[self.spelled.starts] + np.repeat(np.arange(len(texts)), counts)
+        self.room = np.ones(len(piece), np.uint8)
+        for k in range(1, LONGEST):
+            self.room[:-k] += piece[:-k] == piece[k:]
+
+
+class Shard:
+    """Hashes, languages and room of all words of a shard. The texts are not kept."""
+
+    def __init__(self, blocks: list[pa.RecordBatch]):
+        self.langs = pa.chunked_array([block["lang"] for block in blocks]).unique().to_pylist()
+        codes = {lang: code for code, lang in enumerate(self.langs)}
+        # As long as there can be words. What is not written to takes no memory.
+        most = sum(len(block) + pc.sum(pc.binary_length(block["text"])).as_py() for block in blocks) // 2 + 1
+        found = [np.empty(most, kind) for kind in (np.uint64, np.min_scalar_type(len(codes)), np.uint8)]
+        size = 0
+        for block in map(Block, text_blocks(blocks, limit=_BLOCK_BYTES)):
+            lang = np.array([codes[lang] for lang in block.langs])[block.lang]
+            for whole, part in zip(found, (block.words, lang, block.room), strict=True):
+                whole[size : size + len(part)] = part
+            size += len(lang)
+        self.words, self.lang, self.room = (whole[:size] for whole in found)
+
+
+def _phrases(of: Block | Shard) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length: the hash of so many words from each word on, and whether they form a phrase. The next length
+    overwrites the hashes, to save memory."""
+    hashes = of.words.copy()
+    for k in range(1, LONGEST + 1):
+        last = len(hashes) - k + 1
+        for start in range(0, last if k > 1 else 0, _AT_ONCE):
+            some = slice(start, min(start + _AT_ONCE, last))
+            hashes[some] = mix(hashes[some] * np.uint64(2 * k + 1) + of.words[some.start + k - 1 : some.stop + k - 1])
+        yield k, hashes, of.room >= k
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, limit=_BLOCK_BYTES):
         words = words_of(block["text"], _WORDS)
         yield pa.record_batch([block["lang"], pa.array(words.counts(), pa.int64())], ["lang", "n"])
 
 
-def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values and how often each occurs. Sorts in place, to save memory."""
-    values.sort()
-    at = runs(values)
-    return values[at], np.diff(np.append(at, len(values)))
-
-
 def _bit(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
@@ -120,21 +141,31 @@ def _bit_rows(hashes: np.ndarray) -> pa.RecordBatch:
 _COUNTED = "part int, shard int, hashes binary, few binary, many binary"
 
 
-def _packed(hashes: np.ndarray, counts: np.ndarray, shard: int, parts: int) -> pa.RecordBatch:
-    """Counts of a shard's phrases, one row for each partition that adds them up."""
-    target = (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(parts)
-    order = np.argsort(target, kind="stable")
-    hashes, counts, target = hashes[order], counts[order], target[order]
-    at, rows = runs(target), []
-    for a, b in zip(at, np.append(at, len(target))[1:], strict=True):
-        # One byte a count; the few larger ones follow in full.
-        few = np.minimum(counts[a:b], _FEW).astype(np.uint8)
-        rows.append((int(target[a]), shard, hashes[a:b].tobytes(), few.tobytes(), counts[a:b][few == _FEW].tobytes()))
+def _packed(hashes: np.ndarray, shard: int, parts: int) -> pa.RecordBatch:
+    """How often a shard has each hash, one row for each partition that adds them up. Partitions own ranges of hashes.
+    Sorts in place, to save memory."""
+    hashes.sort()
+    bounds = np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts)
+    rows = []
+    for part, own in enumerate(np.split(hashes, np.searchsorted(hashes, bounds))):
+        if len(own):
+            at = runs(own)
+            counts = np.diff(np.append(at, len(own)))
+            # One byte a count; the few larger ones follow in full.
+            few = np.minimum(counts, _FEW).astype(np.uint8)
+            rows.append((part, shard, own[at].tobytes(), few.tobytes(), counts[few == _FEW].tobytes()))
     part, shards, *binary = zip(*rows, strict=True) if rows else ((), (), (), (), ())
     columns = [pa.array(part, pa.int32()), pa.array(shards, pa.int32()), *(pa.array(x, pa.binary()) for x in binary)]
     return pa.record_batch(columns, ["part", "shard", "hashes", "few", "many"])
 
 
+def _repeats(hashes: np.ndarray, least: int) -> np.ndarray:
+    """Hashes that occur ``least`` times or more, without the first ``least - 1`` of each. Sorts in place."""
+    hashes.sort()
+    later = hashes[least - 1 :]
+    return later[later == hashes[: len(later)]]
+
+
 def _mine(totals: dict[str, int], support: int, parts: int):
     """Phrases that reach a shard's share of three quarters of the support, with the count from there on.
 
@@ -142,17 +173,11 @@ def _mine(totals: dict[str, int], support: int, parts: int):
     """
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _shards(batches):
-            shard, found, above = Shard(block), [], []
-            sizes = np.bincount(shard.lang, minlength=len(shard.langs))
-            local = [-(-3 * support * int(n) // max(1, 4 * totals[lang])) for lang, n in zip(shard.langs, sizes, strict=True)]
-            for _, hashes, real in shard.phrases():
-                for lang, least in enumerate(local):
-                    own, count = _counted(hashes[real & (shard.lang[: len(hashes)] == lang)])
-                    often = count >= least
-                    found.append(own[often])
-                    above.append(count[often] - (least - 1))
-            yield _packed(np.concatenate(found), np.concatenate(above), 0, parts)
+        for shard in map(Shard, _shards(batches)):
+            sizes = np.bincount(shard.lang, minlength=len(shard.langs)).tolist()
+            local = [max(1, -(-3 * support * size // max(1, 4 * totals[lang]))) for lang, size in zip(shard.langs, sizes, strict=True)]
+            for _, hashes, real in _phrases(shard):
+                yield _packed(np.concatenate([_repeats(hashes[real & (shard.lang == code)], least) for code, least in enumerate(local)]), 0, parts)
 
     return mine
 
@@ -185,13 +210,11 @@ def _bit_table(rows: DataFrame) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(table.reshape(-1))
 
 
-def _marked(table: Broadcast | None, hashes: np.ndarray) -> np.ndarray:
-    if table is None:
-        return np.ones(len(hashes), bool)
+def _marked(table: Broadcast, hashes: np.ndarray) -> np.ndarray:
     bit_of = lambda bit: ((table.value[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1).astype(bool)
     marked = np.empty(len(hashes), bool)
-    for start in range(0, len(hashes), 1 << 18):
-        some = hashes[start : start + (1 << 18)]
+    for start in range(0, len(hashes), _AT_ONCE):
+        some = hashes[start : start + _AT_ONCE]
         found = bit_of(_bit(some))
         found[found] = bit_of(_bit(mix(some[found])))
         marked[start : start + len(some)] = found
@@ -199,42 +222,61 @@ def _marked(table: Broadcast | None, hashes: np.ndarray) -> np.ndarray:
 
 
 def _deal(table: Broadcast | None, parts: int):
-    """Counts of all marked phrases of each shard. Single words need no look-up, so they name no shard."""
+    """Counts of all marked phrases of each shard, or of all. Single words need no look-up, so they name no shard."""
+
+    marked = lambda hashes: hashes if table is None else hashes[_marked(table, hashes)]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in map(Shard, _shards(batches)):
-            for k, hashes, real in shard.phrases():
-                hashes = hashes[real]
-                yield _packed(*_counted(hashes[_marked(table, hashes)]), shard.id if k > 1 else 0, parts)
+        for blocks in _shards(batches):
+            own_id = _shard_id(blocks)
+            for k, hashes, real in _phrases(Shard(blocks)):
+                yield _packed(marked(hashes[real]), own_id if k > 1 else 0, parts)
 
     return deal
 
 
+def _merged(columns: list[list[np.ndarray]], least: int = 1) -> list[list[np.ndarray]]:
+    """Distinct hashes with the sum of their counts, if ``least`` or more, and one of their shards. Empties the given
+    lists and takes a sixteenth of the hashes at a time, to save memory."""
+    whole = []
+    for column in columns:
+        whole.append(np.concatenate(column))
+        column.clear()
+    hashes, counts, shards = whole
+    slot = hashes.astype(np.uint8) & 15
+    out = [[column[:0]] for column in whole]
+    for one in range(16):
+        own = np.flatnonzero(slot == one)
+        own = own[np.argsort(hashes[own])]
+        at = runs(hashes[own])
+        if len(at):
+            total = np.add.reduceat(counts[own], at)
+            often = total >= least
+            first = own[at[often]]
+            for column, values in zip(out, (hashes[first], total[often], shards[first]), strict=True):
+                column.append(values)
+    return out
+
+
 def _add(support: int):
     """Phrases of one partition with their exact counts and one of their shards, if frequent."""
 
-    def merged(*found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        h, c, s = (np.concatenate(part) for part in found)
-        order = np.argsort(h)
-        at = runs(h[order])
-        return (h[order[at]], np.add.reduceat(c[order], at), s[order[at]]) if len(at) else (h, c, s)
-
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts, shards, waiting = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], 0
+        columns, known, waiting = [[np.zeros(0, kind)] for kind in (np.uint64, np.int64, np.int32)], 0, 0
         for batch in batches:
-            for shard, h, few, many in zip(*(batch[c].to_pylist() for c in ("shard", "hashes", "few", "many")), strict=True):
-                count = np.frombuffer(few, np.uint8).astype(np.int64)
-                count[count == _FEW] = np.frombuffer(many, np.int64)
-                hashes.append(np.frombuffer(h, np.uint64))
-                counts.append(count)
-                shards.append(np.full(len(count), shard, np.int32))
-                waiting += len(count)
-                if waiting > max(_ADD_AT_ONCE, len(hashes[0])):
-                    hashes, counts, shards = ([part] for part in merged(hashes, counts, shards))
-                    waiting = 0
-        h, c, s = merged(hashes, counts, shards)
-        often = c >= support
-        yield pa.record_batch([pa.array(h[often].view(np.int64)), pa.array(c[often]), pa.array(s[often])], ["id", "f", "shard"])
+            (hashes, at), (few, _), (many, _) = (text_bytes(batch[c]) for c in ("hashes", "few", "many"))
+            count = few.astype(np.int64)
+            count[few == _FEW] = many.view(np.int64)
+            shard = np.repeat(batch["shard"].to_numpy(), np.diff(at) // 8)
+            for column, values in zip(columns, (hashes.view(np.uint64), count, shard), strict=True):
+                column.append(values)
+            waiting += len(count)
+            del hashes, few, many, count, shard, values
+            if waiting > max(_ADD_AT_ONCE, known):
+                columns = _merged(columns)
+                known, waiting = sum(map(len, columns[0])), 0
+        h, c, s = map(np.concatenate, _merged(columns, support))
+        yield pa.record_batch([pa.array(h.view(np.int64)), pa.array(c), pa.array(s)], ["id", "f", "shard"])
 
     return add
 
@@ -244,29 +286,33 @@ _SPELLED = "id long, lang string, phrase string, first array<long>, rest array<l
 
 def _spell(table: Broadcast, anywhere: bool):
     """Words of each phrase of two words or more that is marked for its shard, or ``anywhere``, with the ids of both
-    parts of each cut."""
+    parts of each cut. Takes a few texts at a time, as no phrase goes beyond one."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = np.zeros(0, np.uint64)
-        for block in _shards(batches):
-            shard, hashes_of = Shard(block, spelled=True), {}
-            starts, ends = shard.places
-            for k, hashes, real in shard.phrases():
-                hashes_of[k] = hashes
-                if k == 1:
-                    continue
-                places = np.flatnonzero(real & _marked(table, _in_shard(hashes, 0 if anywhere else shard.id)))
-                new, one = np.unique(hashes[places], return_index=True)
-                fresh = ~np.isin(new, known)
-                places, new = places[one[fresh]], new[fresh]
-                known = np.concatenate([known, new])
-                phrases = [b" ".join(shard.data[starts[i] : ends[i]] for i in range(p, p + k)).lower().decode() for p in places]
-                first = np.stack([hashes_of[cut][places].view(np.int64) for cut in range(1, k)], 1)
-                rest = np.stack([hashes_of[k - cut][places + cut].view(np.int64) for cut in range(1, k)], 1)
-                at = pa.array(np.arange(len(places) + 1) * (k - 1), pa.int32())
-                langs = pa.array(shard.langs, pa.string()).take(pa.array(shard.lang[places]))
-                lists = [pa.ListArray.from_arrays(at, pa.array(part.reshape(-1))) for part in (first, rest)]
-                yield pa.record_batch([pa.array(new.view(np.int64)), langs, pa.array(phrases, pa.string()), *lists], ["id", "lang", "phrase", "first", "rest"])
+        for blocks in _shards(batches):
+            own_id = 0 if anywhere else _shard_id(blocks)
+            for block in map(Block, text_blocks(blocks, limit=_BLOCK_BYTES)):
+                hashes_of, text = {}, block.spelled
+                for k, hashes, real in _phrases(block):
+                    hashes_of[k] = hashes.copy()
+                    if k == 1:
+                        continue
+                    places = np.flatnonzero(real)
+                    places = places[_marked(table, _in_shard(hashes[places], own_id))]
+                    new, one = np.unique(hashes[places], return_index=True)
+                    fresh = ~np.isin(new, known)
+                    places, new = places[one[fresh]], new[fresh]
+                    if not len(new):
+                        continue
+                    known = np.concatenate([known, new])
+                    phrases = [b" ".join(text.data[text.starts[i] : text.ends[i]].tobytes() for i in range(p, p + k)).lower().decode() for p in places]
+                    first = np.stack([hashes_of[cut][places].view(np.int64) for cut in range(1, k)], 1)
+                    rest = np.stack([hashes_of[k - cut][places + cut].view(np.int64) for cut in range(1, k)], 1)
+                    at = pa.array(np.arange(len(places) + 1) * (k - 1), pa.int32())
+                    langs = pa.array(block.langs, pa.string()).take(pa.array(block.lang[places]))
+                    lists = [pa.ListArray.from_arrays(at, pa.array(part.reshape(-1))) for part in (first, rest)]
+                    yield pa.record_batch([pa.array(new.view(np.int64)), langs, pa.array(phrases, pa.string()), *lists], ["id", "lang", "phrase", "first", "rest"])
 
     return spell
 

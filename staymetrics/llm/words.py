@@ -97,8 +97,8 @@ class Words:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a text column and where each row begins; null counts as empty."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    """The UTF-8 bytes of a text column, or those of a binary one, and where each row begins; null counts as empty."""
+    texts = texts.fill_null("").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     whole = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)

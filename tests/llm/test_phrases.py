@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from staymetrics.llm import phrases as P
@@ -97,6 +102,33 @@ def test_texts_that_come_in_other_blocks_each_time(spark):
     assert sorted(map(tuple, P.phrase_scores(df, 9, 40).collect())) == expected(rows, 9, 40)
 
 
+@pytest.mark.parametrize(("step", "most"), [("mine", 11), ("deal", 10), ("spell", 2), ("add", 40)])
+def test_steps_hold_few_arrays_of_a_shard_at_once(step, most):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(9000)}" for _ in range(500)) for _ in range(3000)]  # made up
+    batch = pa.record_batch([pa.array(["en"] * len(texts)), pa.array(texts)], ["lang", "text"])
+    table = SimpleNamespace(value=np.zeros(1 << 24, np.uint8))
+    steps = {"mine": P._mine({"en": 30_000_000}, 100, 50), "deal": P._deal(table, 50), "spell": P._spell(table, False), "add": P._add(100)}
+    given = list(P._deal(None, 1)(iter([batch]))) if step == "add" else [batch]
+    tracemalloc.start()
+    try:
+        for _ in steps[step](iter(given)):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < most * sum(map(len, texts))
+
+
+def test_one_shuffle_partition(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    try:
+        check(spark, made_up(6, 200), 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_copies_and_odd_rows(spark):
     check(spark, [("en", "one two three four five six seven")] * 300 + [("en", None), (None, ""), ("fr", " .,"), ("fr", "a"), ("x", "a b " * 400)], 100)
 
